@@ -17,7 +17,7 @@ def combine_one_row(*frames: DataFrame) -> DataFrame:
     """
     columns = [c for df in frames for c in df.columns]
     stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
-    return stacked.agg(*[F.max(c).alias(c) for c in columns])
+    return stacked.agg(*[F.first(c, ignorenulls=True).alias(c) for c in columns])
 
 
 def latest_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:

@@ -20,10 +20,18 @@ def combine_one_row(*frames: DataFrame) -> DataFrame:
     return stacked.agg(*[F.first(c, ignorenulls=True).alias(c) for c in columns])
 
 
-def latest_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
-    """Keep the first row per key under ``order`` (a list of sort columns, newest first)."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+def latest_per_key(df: DataFrame, keys: list[str], order: list[Column | str]) -> DataFrame:
+    """Keep, per key, the row that is greatest under ``order`` (compared left to right,
+    NULL lowest).
+
+    This is an aggregate (``max_by``), not a window: each task keeps one candidate per key
+    and the candidates are merged after the shuffle, so a key holding a large share of the
+    rows never has to be sorted or buffered in one task.
+    """
+    rest = [c for c in df.columns if c not in keys]
+    ordering = F.struct(*[F.col(c) if isinstance(c, str) else c for c in order])
+    best = F.max_by(F.struct(*rest), ordering).alias("_best")
+    return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_best.{c}").alias(c) for c in rest])
 
 
 def top_k(df: DataFrame, k: int, order: list[Column], rank_col: str = "rank") -> DataFrame:

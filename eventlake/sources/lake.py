@@ -32,7 +32,7 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
-def _committed_versions(spark: SparkSession, table: str) -> list[int]:
+def _versions(spark: SparkSession, table: str, committed: bool) -> list[int]:
     fs, jpath = _fs(spark, table)
     if not fs.exists(jpath):
         return []
@@ -41,16 +41,23 @@ def _committed_versions(spark: SparkSession, table: str) -> list[int]:
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith(SNAPSHOT_PREFIX):
             marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if fs.exists(marker):
+            if not committed or fs.exists(marker):
                 versions.append(int(name[len(SNAPSHOT_PREFIX):]))
     return sorted(versions)
 
 
 def current_version(spark: SparkSession, table: str) -> int | None:
-    versions = _committed_versions(spark, table)
+    """The newest committed snapshot number."""
+    versions = _versions(spark, table, committed=True)
     return versions[-1] if versions else None
 
 
+def next_version(spark: SparkSession, table: str) -> int:
+    """A snapshot number no attempt has used, so a failed write is never reused."""
+    versions = _versions(spark, table, committed=False)
+    return versions[-1] + 1 if versions else 0
+
+
 def read_lake(spark: SparkSession, table: str, schema: T.StructType | None = None) -> DataFrame | None:
     """The newest committed snapshot of a keyed lake table, or None if there is none."""
     version = current_version(spark, table)
@@ -67,20 +74,19 @@ def write_snapshot(df: DataFrame, table: str, version: int) -> str:
 
 
 def upsert(spark: SparkSession, table: str, incoming: DataFrame, keys: list[str],
-           order: list[Column]) -> DataFrame:
+           order: list[Column | str]) -> DataFrame:
     """Merge ``incoming`` into the keyed lake table and return the new snapshot.
 
-    ``order`` sorts the candidate rows of one key, winner first (e.g. ``[desc("updated_at")]``);
-    on a full tie the incoming row beats the stored one, so replays are idempotent. The merge
-    shuffles by key once; a key's candidates are its stored row plus the incoming rows.
+    ``order`` lists the columns whose greatest value wins (e.g. ``["updated_at"]``); on a
+    full tie the incoming row beats the stored one, so replays are idempotent. The merge
+    is one keyed aggregation; a key's candidates are its stored row plus the incoming rows.
     """
     current = read_lake(spark, table, incoming.schema)
-    version = current_version(spark, table)
     staged = incoming.withColumn("_incoming", F.lit(1))
     if current is not None:
         staged = current.select(*incoming.columns).withColumn("_incoming", F.lit(0)).unionByName(staged)
-    merged = latest_per_key(staged, keys, [*order, F.desc("_incoming")]).drop("_incoming")
-    write_snapshot(merged, table, 0 if version is None else version + 1)
+    merged = latest_per_key(staged, keys, [*order, "_incoming"]).select(*incoming.columns)
+    write_snapshot(merged, table, next_version(spark, table))
     return read_lake(spark, table, incoming.schema)
 
 
@@ -90,11 +96,10 @@ def append_new(spark: SparkSession, table: str, incoming: DataFrame, keys: list[
     Redelivered copies of a record never land twice, whatever the number of runs.
     """
     current = read_lake(spark, table, incoming.schema)
-    version = current_version(spark, table)
     fresh = incoming.dropDuplicates(keys)
     if current is not None:
         fresh = current.unionByName(fresh.join(current.select(*keys), keys, "left_anti"))
-    write_snapshot(fresh, table, 0 if version is None else version + 1)
+    write_snapshot(fresh, table, next_version(spark, table))
     return read_lake(spark, table, incoming.schema)
 
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlake.operators import analytics as ops
-from eventlake.session import use_utc
+from eventlake.session import new_run_dir, use_utc
+from eventlake.sources import topics as topic_sink
 from eventlake.sources.tables import Tables
 
 
@@ -30,3 +31,14 @@ def metric_messages(spark: SparkSession, base: str, ds=ops.DEFAULT_DS, as_of=ops
 def realtime_dashboard_kpis(spark: SparkSession, base: str, as_of=ops.DEFAULT_AS_OF) -> DataFrame:
     t = _tables(spark, base)
     return ops.realtime_dashboard_kpis(t.gatherings, t.registrations, t.ledger, as_of)
+
+
+def hourly_event_analytics(spark: SparkSession, base: str, ds=ops.DEFAULT_DS, as_of=ops.DEFAULT_AS_OF,
+                           topic: str = "analytics", sink: str | None = None) -> DataFrame:
+    """The hourly analytics job: per-event counts and metrics for events created since
+    ``ds``, one JSON message per event published to ``topic``; returns what the sink holds
+    for this run. Sources are read with their declared schemas and the whole chain is one
+    lazy plan with a single action (the publish)."""
+    sink = sink or f"{new_run_dir(spark, 'topics')}/messages"
+    run_id = topic_sink.publish_messages(metric_messages(spark, base, ds, as_of), topic, sink)
+    return topic_sink.read_messages(spark, sink, topic, run_id)

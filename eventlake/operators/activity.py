@@ -53,7 +53,7 @@ def daily_active_users(activity: DataFrame) -> DataFrame:
         count_where(F.col("user_id").isNull()).alias("anonymous_events"))
 
 
-def approx_daily_active_users(activity: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_daily_active_users(activity: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Documents (exact) and approximate distinct users per UTC day from HyperLogLog++
     sketches, merged across tasks; ``rsd`` is the relative standard deviation."""
     docs = distinct_documents(activity).where(F.col("timestamp").isNotNull())

@@ -58,10 +58,11 @@ def table_profiles(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, [profile_table(df, name) for name, df in tables.items()])
 
 
-def approx_table_profiles(tables: dict[str, DataFrame], rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
+def approx_table_profiles(tables: dict[str, DataFrame], rsd: float = 0.02, exact_below: int = 1000) -> DataFrame:
     """Profiles with approximate distinct counts for large columns.
 
-    A first pass profiles every table with HyperLogLog++ sketches. Columns whose estimate
+    A first pass profiles every table with HyperLogLog++ sketches (``rsd`` 0.02 keeps a 10%
+    error bound at about six standard errors with 4096 registers per column). Columns whose estimate
     is below ``exact_below`` are small by construction, so a second pass counts them
     exactly; the sketch estimate stands for the rest. Only the per-column estimates (a few
     numbers per column) reach the driver between the passes.

@@ -102,7 +102,7 @@ def lake_users_after_daily_runs(spark: SparkSession, base: str, first="2024-01-0
     d0, d1 = as_date(first), as_date(last)
     days = [d0 + dt.timedelta(days=i) for i in range((d1 - d0).days + 1)] + [as_date(d) for d in reruns]
     for ds in days:
-        upsert_by_id(spark, ops.ingest_users(accounts, ds), table)
+        lake.upsert(spark, table, ops.ingest_users(accounts, ds), ["id"], ["updated_at"])
     return lake.read_lake(spark, table, USER_LAKE_SCHEMA)
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -46,22 +45,21 @@ def use_utc(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    On a cluster this setting points at storage every executor can reach. Only when it
-    is unset (a local session) do we create a private folder and record it, so later
-    calls in the same session reuse it.
+    On a cluster this setting points at storage every executor can reach. Only when no
+    checkpoint folder is known at all (a bare local session) do we create a private one and
+    register it with ``setCheckpointDir``, so later calls in the same session reuse it.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
-    local = tempfile.mkdtemp(prefix="eventlake-")
-    spark.conf.set("spark.checkpoint.dir", local)
-    spark.sparkContext.setCheckpointDir(local)
-    return local
+    registered = spark.sparkContext.getCheckpointDir()
+    if registered:
+        return registered.rstrip("/")
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="eventlake-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder under the shared folder for one run of a job."""
-    path = f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    """A fresh folder name under the shared folder for one run of a job (created by the
+    first write into it, on whatever file system the shared folder lives)."""
+    return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"

@@ -100,3 +100,10 @@ def test_plan_has_no_python_and_no_expand(spark, sf001):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "Expand" not in plan
+
+
+def test_run_dirs_live_under_the_shared_folder(spark):
+    from eventlake.session import new_run_dir, shared_dir
+    root = shared_dir(spark)
+    a, b = new_run_dir(spark, "x"), new_run_dir(spark, "x")
+    assert a != b and a.startswith(root) and b.startswith(root)

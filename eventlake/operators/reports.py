@@ -83,34 +83,41 @@ def top_events_of_day(gatherings: DataFrame, registrations: DataFrame, ds=DEFAUL
     return top_k(scored, k, [F.desc("registrations"), F.asc("id")]).select("rank", "id", "title", "registrations")
 
 
-def daily_reports(gatherings: DataFrame, registrations: DataFrame, tickets: DataFrame,
-                  first, last, as_of=None, k: int = 10) -> DataFrame:
-    """The daily report of every day from ``first`` to ``last`` in one job.
+GRAINS = {"day": ("daily", "1 day"), "month": ("monthly", "1 month")}
+
+
+def calendar_reports(gatherings: DataFrame, registrations: DataFrame, tickets: DataFrame,
+                     first, last, grain: str = "day", as_of=None, k: int = 10) -> DataFrame:
+    """The report of every calendar day or month from ``first`` to ``last`` in one job.
 
-    Each day: events created with a counted status, registration rows, tickets and their
-    revenue created that day, and the ``k`` events starting that day with most
-    registrations of all time (an empty array when none starts). ``generated_at`` is
-    ``as_of`` when given, else 02:00 UTC on the following day.
+    Each period: events created with a counted status, registration rows, tickets and
+    their revenue created in it, and the ``k`` events starting in it with most
+    registrations of all time (an empty array when none starts). ``report_date`` is the
+    period's first day. ``generated_at`` is ``as_of`` when given, else 02:00 UTC on the day
+    after the period ends. Each table is scanned once for the whole range.
     """
+    report_type, step = GRAINS[grain]
     d0, d1 = as_date(first), as_date(last)
+    if grain == "month":
+        d0 = d0.replace(day=1)
+        d1 = (d1.replace(day=1) + dt.timedelta(days=32)).replace(day=1) - dt.timedelta(days=1)
     lo = ts_lit(dt.datetime(d0.year, d0.month, d0.day))
     hi = ts_lit(dt.datetime(d1.year, d1.month, d1.day) + dt.timedelta(days=1))
 
     def in_range(c: str) -> Column:
         return (F.col(c) >= lo) & (F.col(c) < hi)
 
-    events = (gatherings.where(in_range("created_at"))
-              .groupBy(utc_date("created_at").alias("report_date"))
+    def period(c: str) -> Column:
+        return (utc_date(c) if grain == "day" else F.trunc(utc_date(c), "month")).alias("report_date")
+
+    events = (gatherings.where(in_range("created_at")).groupBy(period("created_at"))
               .agg(count_where(F.col("status").isin(*COUNTED_STATUSES)).alias("events_created")))
-    regs = (registrations.where(in_range("created_at"))
-            .groupBy(utc_date("created_at").alias("report_date"))
+    regs = (registrations.where(in_range("created_at")).groupBy(period("created_at"))
             .agg(F.count(F.lit(1)).alias("new_registrations")))
-    sales = (tickets.where(in_range("created_at"))
-             .groupBy(utc_date("created_at").alias("report_date"))
+    sales = (tickets.where(in_range("created_at")).groupBy(period("created_at"))
              .agg(F.count(F.lit(1)).alias("tickets_sold"), F.sum("price").alias("revenue")))
 
-    candidates = gatherings.where(in_range("start_time")).select(
-        "id", "title", utc_date("start_time").alias("report_date"))
+    candidates = gatherings.where(in_range("start_time")).select("id", "title", period("start_time"))
     ranked = _registrations_of(registrations, candidates).withColumn(
         "rank", F.row_number().over(Window.partitionBy("report_date")
                                     .orderBy(F.desc("registrations"), F.asc("id"))))
@@ -118,22 +125,24 @@ def daily_reports(gatherings: DataFrame, registrations: DataFrame, tickets: Data
            .groupBy("report_date")
            .agg(F.sort_array(F.collect_list(F.struct("rank", "id", "title", "registrations"))).alias("top")))
 
-    days = gatherings.sparkSession.range(1).select(
-        F.explode(F.sequence(F.lit(d0), F.lit(d1))).alias("report_date"))
+    periods = gatherings.sparkSession.range(1).select(
+        F.explode(F.sequence(F.lit(d0), F.lit(d1) if grain == "day" else F.trunc(F.lit(d1), "month"),
+                             F.expr(f"INTERVAL {step}"))).alias("report_date"))
     if as_of is None:
-        generated = F.date_format(F.to_timestamp(F.date_add("report_date", 1)) + F.expr("INTERVAL 2 HOURS"),
-                                  "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+        period_end = F.add_months("report_date", 1) if grain == "month" else F.date_add("report_date", 1)
+        generated = F.date_format(F.to_timestamp(F.date_add(period_end, 1 if grain == "month" else 0))
+                                  + F.expr("INTERVAL 2 HOURS"), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
     else:
         generated = F.lit(iso_micros(as_of))
 
     def element(e: Column) -> Column:
         return F.struct(e["id"].alias("id"), e["title"].alias("title"), e["registrations"].alias("registrations"))
 
-    return (days.join(events, "report_date", "left").join(regs, "report_date", "left")
+    return (periods.join(events, "report_date", "left").join(regs, "report_date", "left")
             .join(sales, "report_date", "left").join(top, "report_date", "left")
             .select(
                 F.col("report_date"),
-                F.lit("daily").alias("report_type"),
+                F.lit(report_type).alias("report_type"),
                 generated.alias("generated_at"),
                 F.coalesce("events_created", F.lit(0)).cast("bigint").alias("events_created"),
                 F.coalesce("new_registrations", F.lit(0)).cast("bigint").alias("new_registrations"),
@@ -145,6 +154,20 @@ def daily_reports(gatherings: DataFrame, registrations: DataFrame, tickets: Data
             ))
 
 
+def daily_reports(gatherings: DataFrame, registrations: DataFrame, tickets: DataFrame,
+                  first, last, as_of=None, k: int = 10) -> DataFrame:
+    """The daily report of every day from ``first`` to ``last`` in one job."""
+    return calendar_reports(gatherings, registrations, tickets, first, last, "day", as_of, k)
+
+
+def monthly_reports(gatherings: DataFrame, registrations: DataFrame, tickets: DataFrame,
+                    first, last, as_of=None, k: int = 10) -> DataFrame:
+    """The monthly report of every calendar month touching ``first`` to ``last``: the daily
+    report's measures over the whole month and the ``k`` events starting in it with most
+    registrations, generated at 02:00 UTC on the second day of the next month."""
+    return calendar_reports(gatherings, registrations, tickets, first, last, "month", as_of, k)
+
+
 def daily_report(gatherings: DataFrame, registrations: DataFrame, tickets: DataFrame,
                  ds=DEFAULT_DS, as_of=None, k: int = 10) -> DataFrame:
     """The one-row daily report for ``ds`` (``as_of`` defaults to 02:00 UTC the next day)."""
@@ -337,3 +360,33 @@ SELECT d.report_date, 'daily' AS report_type,
 FROM days d LEFT JOIN ev USING (report_date) LEFT JOIN rg USING (report_date)
 LEFT JOIN tk USING (report_date) LEFT JOIN top USING (report_date)
 """
+
+# What monthly_report returns for January to March 2024, each generated at 02:00 UTC on the
+# second day of the following month.
+MONTHLY_REPORT_SQL = f"""
+WITH months AS (SELECT CAST(d AS DATE) AS report_date
+                FROM generate_series(DATE '2024-01-01', DATE '2024-03-01', INTERVAL 1 MONTH) t(d)),
+ev AS (SELECT CAST(date_trunc('month', {_day('created_at')}) AS DATE) AS report_date,
+              COUNT(*) FILTER (WHERE status IN ('published', 'ongoing', 'completed', 'cancelled')) AS n
+       FROM gatherings GROUP BY 1),
+rg AS (SELECT CAST(date_trunc('month', {_day('created_at')}) AS DATE) AS report_date, COUNT(*) AS n
+       FROM registrations GROUP BY 1),
+tk AS (SELECT CAST(date_trunc('month', {_day('created_at')}) AS DATE) AS report_date, COUNT(*) AS n,
+              SUM(price) AS rev FROM tickets GROUP BY 1),
+per_event AS (SELECT event_id, COUNT(*) AS registrations FROM registrations GROUP BY 1),
+cand AS (SELECT CAST(date_trunc('month', {_day('g.start_time')}) AS DATE) AS report_date, g.id, g.title,
+                COALESCE(p.registrations, 0) AS registrations
+         FROM gatherings g LEFT JOIN per_event p ON p.event_id = g.id),
+ranked AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY report_date ORDER BY registrations DESC, id) AS rk FROM cand),
+top AS (SELECT report_date,
+               list({{'id': id, 'title': title, 'registrations': registrations}} ORDER BY rk) AS top_events
+        FROM ranked WHERE rk <= 10 GROUP BY 1)
+SELECT m.report_date, 'monthly' AS report_type,
+       strftime(CAST(m.report_date + INTERVAL 1 MONTH AS TIMESTAMP) + INTERVAL 26 HOUR,
+                '%Y-%m-%dT%H:%M:%S.%f') AS generated_at,
+       COALESCE(ev.n, 0) AS events_created, COALESCE(rg.n, 0) AS new_registrations,
+       COALESCE(tk.n, 0) AS tickets_sold, CAST(COALESCE(tk.rev, 0) AS DOUBLE) AS ticket_revenue,
+       COALESCE(top.top_events, []) AS top_events
+FROM months m LEFT JOIN ev USING (report_date) LEFT JOIN rg USING (report_date)
+LEFT JOIN tk USING (report_date) LEFT JOIN top USING (report_date)
+"""

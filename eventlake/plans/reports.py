@@ -80,3 +80,15 @@ def report_table_refresh(spark: SparkSession, base: str, first="2024-01-01", las
         store_reports(spark, ops.daily_report(t.gatherings, t.registrations, t.tickets, rerun), table)
     return read_reports(spark, table).where(
         (F.col("report_date") >= F.lit(as_date(first))) & (F.col("report_date") <= F.lit(as_date(last))))
+
+
+def monthly_report(spark: SparkSession, base: str, first="2024-01-01", last="2024-03-31",
+                   table: str | None = None) -> DataFrame:
+    """Compute the monthly report of every month from ``first`` to ``last``, store the rows
+    in the report table beside the daily ones (replacing only those months' rows) and
+    return them as stored."""
+    t = _tables(spark, base)
+    table = table or f"{new_run_dir(spark, 'reports')}/monthly_report"
+    rows = ops.monthly_reports(t.gatherings, t.registrations, t.tickets, first, last)
+    store_reports(spark, rows, table)
+    return read_reports(spark, table).where(F.col("report_type") == "monthly")

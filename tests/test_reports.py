@@ -69,3 +69,21 @@ def test_day_without_events_gives_zeros_and_empty_top(spark, sf01):
     assert (row.events_created, row.new_registrations, row.tickets_sold, row.ticket_revenue) == (0, 0, 0, 0.0)
     assert row.top_events == []
     assert row.generated_at == "2031-06-02T02:00:00.000000"
+
+
+@pytest.mark.parametrize("sf", ["sf01", "odd"])
+def test_monthly_report_matches_sql(spark, request, sf):
+    base = request.getfixturevalue(sf)
+    df = plans.monthly_report(spark, base)
+    assert assert_same_rows(df, duck(base), ops.MONTHLY_REPORT_SQL) == 3
+
+
+def test_monthly_measures_sum_their_days(spark, sf01):
+    months = {r.report_date: r for r in plans.monthly_report(spark, sf01).collect()}
+    days = plans.report_table_refresh(spark, sf01).collect()
+    for m, row in months.items():
+        mine = [d for d in days if (d.report_date.year, d.report_date.month) == (m.year, m.month)]
+        assert row.events_created == sum(d.events_created for d in mine)
+        assert row.new_registrations == sum(d.new_registrations for d in mine)
+        assert row.tickets_sold == sum(d.tickets_sold for d in mine)
+        assert abs(row.ticket_revenue - sum(d.ticket_revenue for d in mine)) < 1e-6 * max(1.0, row.ticket_revenue)

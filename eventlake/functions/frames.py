@@ -47,3 +47,40 @@ def top_k(df: DataFrame, k: int, order: list[Column], rank_col: str = "rank") ->
 def count_where(cond: Column) -> Column:
     """Rows where ``cond`` is true, as a bigint that is 0 on empty input."""
     return F.count_if(cond).cast("bigint")
+
+
+def top_k_per_group(df: DataFrame, groups: list[str], k: int, order: list[Column], tiebreak: str,
+                    rank_col: str = "rank", salts: int = 64) -> DataFrame:
+    """The first ``k`` rows per group under ``order``, ranked from 1, safe for hot groups.
+
+    Rows are first split by a hash of ``tiebreak`` into ``salts`` sub-groups, each keeping
+    its own best ``k``; the final ranking then sees at most ``k * salts`` rows per group.
+    A group holding a large share of all rows is thus sorted by many tasks, never one.
+    """
+    salt = F.pmod(F.xxhash64(F.col(tiebreak)), F.lit(salts))
+    first = (df.withColumn("_salt", salt)
+             .withColumn("_r", F.row_number().over(Window.partitionBy(*groups, "_salt").orderBy(*order)))
+             .where(F.col("_r") <= k).drop("_salt", "_r"))
+    ranked = first.withColumn(rank_col, F.row_number().over(Window.partitionBy(*groups).orderBy(*order)).cast("int"))
+    return ranked.where(F.col(rank_col) <= k)
+
+
+def next_in_sequence(df: DataFrame, key: str, seq: str, value: str, out: str,
+                     bucket_width: int = 1 << 20) -> DataFrame:
+    """Add ``out``: ``value`` of the next row of the same ``key`` in ``seq`` order (NULL for
+    the last), like ``lead`` over ``partitionBy(key).orderBy(seq)``, for integer ``seq``.
+
+    A key's rows are cut into ranges of ``bucket_width`` sequence numbers; ``lead`` runs
+    within each range, and the last row of a range takes the first value of the key's next
+    non-empty range. No task ever holds more than one range of one key, however many rows
+    the key has.
+    """
+    bucketed = df.withColumn("_bucket", F.floor(F.col(seq) / F.lit(bucket_width)))
+    inner = bucketed.withColumn(
+        "_next", F.lead(value).over(Window.partitionBy(key, "_bucket").orderBy(seq)))
+    firsts = (bucketed.groupBy(key, "_bucket").agg(F.min_by(value, F.col(seq)).alias("_first"))
+              .withColumn("_after", F.lead("_first").over(Window.partitionBy(key).orderBy("_bucket")))
+              .select(key, "_bucket", "_after"))
+    return (inner.join(firsts, [key, "_bucket"], "left")
+            .withColumn(out, F.coalesce("_next", "_after"))
+            .drop("_bucket", "_next", "_after"))

@@ -8,10 +8,10 @@ effect (a tombstone) until a change with a greater sequence number arrives.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlake.functions.frames import latest_per_key
+from eventlake.functions.frames import latest_per_key, next_in_sequence
 from eventlake.functions.time import ts_lit
 
 IMAGE_FIELDS = ["email", "name", "role", "phone", "updated_at"]
@@ -45,10 +45,11 @@ def accounts_as_of(changes: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
 
 def account_change_history(changes: DataFrame) -> DataFrame:
     """One row per version (snapshot read, insert or update) with its validity interval:
-    from its commit to the commit of the account's next change of any kind."""
+    from its commit to the commit of the account's next change of any kind. The "next
+    change" is found per range of sequence numbers, so one very active account is spread
+    over many tasks."""
     distinct = changes.dropDuplicates(["lsn"]).select("id", "lsn", "op", "committed_at", "after")
-    nxt = F.lead("committed_at").over(Window.partitionBy("id").orderBy("lsn"))
-    return (distinct.withColumn("valid_to", nxt)
+    return (next_in_sequence(distinct, "id", "lsn", "committed_at", "valid_to")
             .where(F.col("op").isin(*VERSION_OPS))
             .select("id", "lsn", "op", *[F.col(f"after.{f}").alias(f) for f in ["email", "name", "role", "phone"]],
                     F.col("committed_at").alias("valid_from"), "valid_to",

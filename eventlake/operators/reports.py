@@ -8,11 +8,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventlake.functions.frames import combine_one_row, count_where, top_k
+from eventlake.functions.frames import combine_one_row, count_where, top_k, top_k_per_group
 from eventlake.functions.time import as_date, as_timestamp, iso_micros, on_day, ts_lit, utc_date
 
 COUNTED_STATUSES = ["published", "ongoing", "completed", "cancelled"]
@@ -118,10 +118,9 @@ def calendar_reports(gatherings: DataFrame, registrations: DataFrame, tickets: D
              .agg(F.count(F.lit(1)).alias("tickets_sold"), F.sum("price").alias("revenue")))
 
     candidates = gatherings.where(in_range("start_time")).select("id", "title", period("start_time"))
-    ranked = _registrations_of(registrations, candidates).withColumn(
-        "rank", F.row_number().over(Window.partitionBy("report_date")
-                                    .orderBy(F.desc("registrations"), F.asc("id"))))
-    top = (ranked.where(F.col("rank") <= k)
+    ranked = top_k_per_group(_registrations_of(registrations, candidates), ["report_date"], k,
+                             [F.desc("registrations"), F.asc("id")], "id")
+    top = (ranked
            .groupBy("report_date")
            .agg(F.sort_array(F.collect_list(F.struct("rank", "id", "title", "registrations"))).alias("top")))
 

@@ -79,16 +79,16 @@ def _cell_scorer(k: int, chunk: int, exclude_self: bool, gated: bool):
     def score(qdf: pd.DataFrame, cdf: pd.DataFrame) -> pd.DataFrame:
         if qdf.empty or cdf.empty:
             return pd.DataFrame({c: [] for c in CANDIDATE_SCHEMA.fieldNames()})
-        qids = qdf["id"].to_numpy(np.int64)
-        qmat = _unit_matrix(qdf["vec"], qdf["norm"])
-        qgate = qdf["gate"].to_numpy(np.int64) if gated else None
+        qids = qdf["q_id"].to_numpy(np.int64)
+        qmat = _unit_matrix(qdf["q_vec"], qdf["q_norm"])
+        qgate = qdf["q_gate"].to_numpy(np.int64) if gated else None
         keep = ([np.empty(0, np.int64)], [np.empty(0, np.int64)], [np.empty(0)], [np.empty(0)])
         for start in range(0, len(cdf), chunk):
             part = cdf.iloc[start:start + chunk]
-            cids = part["id"].to_numpy(np.int64)
-            sims = qmat @ _unit_matrix(part["vec"], part["norm"]).T
+            cids = part["c_id"].to_numpy(np.int64)
+            sims = qmat @ _unit_matrix(part["c_vec"], part["c_norm"]).T
             if gated:
-                sims[qgate[:, None] > part["gate"].to_numpy(np.int64)[None, :]] = -np.inf
+                sims[qgate[:, None] > part["c_gate"].to_numpy(np.int64)[None, :]] = -np.inf
             if exclude_self:
                 sims[qids[:, None] == cids[None, :]] = -np.inf
             rk = np.round(sims, SCORE_DECIMALS)
@@ -132,14 +132,18 @@ def exact_top_k(spark: SparkSession, queries: DataFrame, corpus: DataFrame, k: i
     bq, bc = max(1, -(-nq // block_rows)), max(1, -(-nc // block_rows))
     gated = query_gate is not None
 
-    def side(df: DataFrame, own: str, other: str, n_own: int, n_other: int, gate: Column | None) -> DataFrame:
-        cols = [F.col("id"), F.col("vec"), F.col("norm")] + ([gate.alias("gate")] if gated else [])
+    def side(df: DataFrame, prefix: str, own: str, other: str, n_own: int, n_other: int,
+             gate: Column | None) -> DataFrame:
+        # Each side gets its own column names, so a corpus matched against itself still
+        # resolves to two distinct inputs of the cogroup.
+        cols = [F.col("id").alias(f"{prefix}_id"), F.col("vec").alias(f"{prefix}_vec"),
+                F.col("norm").alias(f"{prefix}_norm")] + ([gate.alias(f"{prefix}_gate")] if gated else [])
         return (df.select(*cols)
-                .withColumn(own, F.pmod(F.xxhash64("id"), F.lit(n_own)))
+                .withColumn(own, F.pmod(F.xxhash64(f"{prefix}_id"), F.lit(n_own)))
                 .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1)).cast("array<bigint>"))))
 
-    q = side(queries, "qb", "cb", bq, bc, query_gate)
-    c = side(corpus, "cb", "qb", bc, bq, corpus_gate)
+    q = side(queries, "q", "qb", "cb", bq, bc, query_gate)
+    c = side(corpus, "c", "cb", "qb", bc, bq, corpus_gate)
     candidates = (q.groupBy("qb", "cb").cogroup(c.groupBy("qb", "cb"))
                   .applyInPandas(_cell_scorer(k, chunk, exclude_self, gated), CANDIDATE_SCHEMA))
     return _rank(candidates, k).select("query_id", "rank", "event_id", "score")

@@ -90,3 +90,18 @@ def test_signature_candidates_score_exactly(spark, sf01):
         assert abs(r.score - float(mat[pos[r.query_id]] @ mat[pos[r.event_id]])) < 1e-6
     queries = {e: mat[pos[e]] for e in ids}
     assert _recall(got, ids, mat, queries, 5, exclude_self=True) >= 0.9
+
+
+def test_self_matching_in_a_single_cell_equals_brute_force(spark, sf001):
+    ids, mat = _brute(spark, sf001)
+    pos = {e: i for i, e in enumerate(ids)}
+    rows = vectors.similar_events(spark, sf001).collect()
+    got = {}
+    for r in rows:
+        got.setdefault(r.event_id, []).append((r.rank, r.neighbor_id))
+    for e, lst in got.items():
+        sims = np.round(mat @ mat[pos[e]], 9)
+        sims[pos[e]] = -np.inf
+        order = sorted(range(len(ids)), key=lambda i: (-sims[i], ids[i]))[:5]
+        assert [n for _, n in sorted(lst)] == [int(ids[i]) for i in order]
+    assert set(got) == set(int(i) for i in ids)

@@ -1,0 +1 @@
+"""Column expressions and DataFrame building blocks shared by the operators."""

@@ -58,30 +58,42 @@ def table_profiles(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, [profile_table(df, name) for name, df in tables.items()])
 
 
+APPROX_PROFILE_SCHEMA = T.StructType([
+    T.StructField("table_name", T.StringType()), T.StructField("column_name", T.StringType()),
+    T.StructField("data_type", T.StringType()), T.StructField("row_count", T.LongType()),
+    T.StructField("null_count", T.LongType()), T.StructField("approx_distinct", T.LongType()),
+    T.StructField("min_value", T.StringType()), T.StructField("max_value", T.StringType()),
+])
+
+
 def approx_table_profiles(tables: dict[str, DataFrame], rsd: float = 0.02, exact_below: int = 1000) -> DataFrame:
     """Profiles with approximate distinct counts for large columns.
 
     A first pass profiles every table with HyperLogLog++ sketches (``rsd`` 0.02 keeps a 10%
-    error bound at about six standard errors with 4096 registers per column). Columns whose estimate
-    is below ``exact_below`` are small by construction, so a second pass counts them
-    exactly; the sketch estimate stands for the rest. Only the per-column estimates (a few
-    numbers per column) reach the driver between the passes.
+    error bound at about six standard errors with 4096 registers per column). Columns whose
+    estimate is below ``exact_below`` are small by construction, so a second pass counts
+    them exactly; the sketch estimate stands for the rest. Each pass is a single Spark job
+    over all tables, and only the profile rows themselves (one per column) reach the driver.
     """
-    approx = {name: profile_table(df, name, rsd, "approx_distinct") for name, df in tables.items()}
-    out = []
-    for name, df in tables.items():
-        prof = approx[name].cache()
-        small = [r.column_name for r in prof.where(F.col("approx_distinct") < exact_below)
-                 .select("column_name").collect()]
-        if small:
-            exact = df.agg(*[F.count_distinct(F.col(f"`{c}`")).alias(c) for c in small])
-            exact_rows = exact.select(F.inline(F.array(*[
-                F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").alias("_exact")) for c in small])))
-            prof = (prof.join(exact_rows, "column_name", "left")
-                    .withColumn("approx_distinct", F.coalesce("_exact", "approx_distinct")).drop("_exact"))
-        out.append(prof.select("table_name", "column_name", "data_type", "row_count", "null_count",
-                               "approx_distinct", "min_value", "max_value"))
-    return reduce(DataFrame.unionByName, out)
+    first = reduce(DataFrame.unionByName,
+                   [profile_table(df, name, rsd, "approx_distinct") for name, df in tables.items()])
+    profiles = [r.asDict() for r in first.collect()]
+    small: dict[str, list[str]] = {}
+    for p in profiles:
+        if p["approx_distinct"] is not None and p["approx_distinct"] < exact_below:
+            small.setdefault(p["table_name"], []).append(p["column_name"])
+    if small:
+        exact_frames = []
+        for name, cols in small.items():
+            counts = tables[name].agg(*[F.count_distinct(F.col(f"`{c}`")).alias(f"_c{i}") for i, c in enumerate(cols)])
+            exact_frames.append(counts.select(F.inline(F.array(*[
+                F.struct(F.lit(name).alias("table_name"), F.lit(c).alias("column_name"),
+                         F.col(f"_c{i}").alias("n")) for i, c in enumerate(cols)]))))
+        exact = {(r.table_name, r.column_name): r.n for r in reduce(DataFrame.unionByName, exact_frames).collect()}
+        for p in profiles:
+            p["approx_distinct"] = exact.get((p["table_name"], p["column_name"]), p["approx_distinct"])
+    rows = [tuple(p[f] for f in APPROX_PROFILE_SCHEMA.fieldNames()) for p in profiles]
+    return next(iter(tables.values())).sparkSession.createDataFrame(rows, APPROX_PROFILE_SCHEMA)
 
 
 def _sql_value(col: str, dtype: T.DataType) -> str:

@@ -32,41 +32,48 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
-def _versions(spark: SparkSession, table: str, committed: bool) -> list[int]:
+def _snapshot_numbers(spark: SparkSession, table: str) -> list[int]:
+    """Numbers of all snapshot folders of a table, committed or not, newest first."""
     fs, jpath = _fs(spark, table)
     if not fs.exists(jpath):
         return []
-    versions = []
-    for status in fs.listStatus(jpath):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(SNAPSHOT_PREFIX):
-            marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if not committed or fs.exists(marker):
-                versions.append(int(name[len(SNAPSHOT_PREFIX):]))
-    return sorted(versions)
+    names = [st.getPath().getName() for st in fs.listStatus(jpath) if st.isDirectory()]
+    return sorted((int(n[len(SNAPSHOT_PREFIX):]) for n in names if n.startswith(SNAPSHOT_PREFIX)), reverse=True)
+
+
+def _newest_committed(spark: SparkSession, table: str, numbers: list[int]) -> int | None:
+    fs, _ = _fs(spark, table)
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    for n in numbers:
+        if fs.exists(jvm_path(f"{table}/{SNAPSHOT_PREFIX}{n}/_SUCCESS")):
+            return n
+    return None
 
 
 def current_version(spark: SparkSession, table: str) -> int | None:
     """The newest committed snapshot number."""
-    versions = _versions(spark, table, committed=True)
-    return versions[-1] if versions else None
+    return _newest_committed(spark, table, _snapshot_numbers(spark, table))
 
 
 def next_version(spark: SparkSession, table: str) -> int:
     """A snapshot number no attempt has used, so a failed write is never reused."""
-    versions = _versions(spark, table, committed=False)
-    return versions[-1] + 1 if versions else 0
+    numbers = _snapshot_numbers(spark, table)
+    return numbers[0] + 1 if numbers else 0
 
 
-def read_lake(spark: SparkSession, table: str, schema: T.StructType | None = None) -> DataFrame | None:
-    """The newest committed snapshot of a keyed lake table, or None if there is none."""
-    version = current_version(spark, table)
+def _read_snapshot(spark: SparkSession, table: str, version: int | None,
+                   schema: T.StructType | None) -> DataFrame | None:
     if version is None:
         return None
     reader = spark.read.schema(schema) if schema is not None else spark.read
     return reader.parquet(f"{table}/{SNAPSHOT_PREFIX}{version}")
 
 
+def read_lake(spark: SparkSession, table: str, schema: T.StructType | None = None) -> DataFrame | None:
+    """The newest committed snapshot of a keyed lake table, or None if there is none."""
+    return _read_snapshot(spark, table, current_version(spark, table), schema)
+
+
 def write_snapshot(df: DataFrame, table: str, version: int) -> str:
     path = f"{table}/{SNAPSHOT_PREFIX}{version}"
     df.write.mode("errorifexists").parquet(path)
@@ -81,13 +88,15 @@ def upsert(spark: SparkSession, table: str, incoming: DataFrame, keys: list[str]
     full tie the incoming row beats the stored one, so replays are idempotent. The merge
     is one keyed aggregation; a key's candidates are its stored row plus the incoming rows.
     """
-    current = read_lake(spark, table, incoming.schema)
+    numbers = _snapshot_numbers(spark, table)
+    current = _read_snapshot(spark, table, _newest_committed(spark, table, numbers), incoming.schema)
     staged = incoming.withColumn("_incoming", F.lit(1))
     if current is not None:
         staged = current.select(*incoming.columns).withColumn("_incoming", F.lit(0)).unionByName(staged)
     merged = latest_per_key(staged, keys, [*order, "_incoming"]).select(*incoming.columns)
-    write_snapshot(merged, table, next_version(spark, table))
-    return read_lake(spark, table, incoming.schema)
+    version = numbers[0] + 1 if numbers else 0
+    write_snapshot(merged, table, version)
+    return _read_snapshot(spark, table, version, incoming.schema)
 
 
 def append_new(spark: SparkSession, table: str, incoming: DataFrame, keys: list[str]) -> DataFrame:
@@ -95,12 +104,14 @@ def append_new(spark: SparkSession, table: str, incoming: DataFrame, keys: list[
 
     Redelivered copies of a record never land twice, whatever the number of runs.
     """
-    current = read_lake(spark, table, incoming.schema)
+    numbers = _snapshot_numbers(spark, table)
+    current = _read_snapshot(spark, table, _newest_committed(spark, table, numbers), incoming.schema)
     fresh = incoming.dropDuplicates(keys)
     if current is not None:
         fresh = current.unionByName(fresh.join(current.select(*keys), keys, "left_anti"))
-    write_snapshot(fresh, table, next_version(spark, table))
-    return read_lake(spark, table, incoming.schema)
+    version = numbers[0] + 1 if numbers else 0
+    write_snapshot(fresh, table, version)
+    return _read_snapshot(spark, table, version, incoming.schema)
 
 
 def overwrite_partitions(df: DataFrame, table: str, partition_cols: list[str]) -> None:

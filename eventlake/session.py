@@ -9,11 +9,17 @@ from pyspark.sql import SparkSession
 
 # Settings every job expects. All times in the sources are UTC; day boundaries,
 # formatted timestamps and date truncation must not depend on the machine zone.
+# Partition sizing: scans split files into 256 MiB input partitions and adaptive execution
+# coalesces or splits shuffle partitions toward 256 MiB, so task counts follow the data
+# rather than a fixed number; set spark.sql.shuffle.partitions high enough on a cluster
+# (input bytes / 256 MiB) to be the upper bound AQE coalesces from.
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }

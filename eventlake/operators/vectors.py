@@ -220,7 +220,7 @@ def _neighbourhood_fn(window: int, exclude_self: bool):
 
 
 def approx_top_k(spark: SparkSession, queries: DataFrame | None, corpus: DataFrame, k: int,
-                 tables: int = 16, bits: int = 16, window: int = 8, seed: int = 17,
+                 tables: int = 32, bits: int = 16, window: int = 16, seed: int = 17,
                  partitions: int | None = None) -> DataFrame:
     """Approximate top ``k`` corpus rows per query (``query_id, rank, event_id, score``).
 

@@ -65,6 +65,13 @@ def shared_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make sure ``DataFrame.checkpoint()`` has a reliable folder: the shared one."""
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(shared_dir(spark))
+    return spark.sparkContext.getCheckpointDir()
+
+
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder name under the shared folder for one run of a job (created by the
     first write into it, on whatever file system the shared folder lives)."""

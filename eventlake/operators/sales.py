@@ -156,6 +156,31 @@ def upcoming_events_capacity(gatherings: DataFrame, as_of=DEFAULT_AS_OF) -> Data
                     remaining.alias("remaining_seats"), (remaining <= 0).alias("sold_out")))
 
 
+def event_sales_velocity(gatherings: DataFrame, tickets: DataFrame, days: int = 7) -> DataFrame:
+    """Per event: tickets sold in the ``days`` days before it starts, all its tickets, and
+    the share of capacity the last stretch sold (percent, NULL without capacity).
+
+    Each ticket is tagged with whether it falls in its event's final stretch by an
+    equi-join on the event id (one row per event on one side, so a hot event's tickets are
+    split by adaptive skew handling or broadcast), then aggregated per event.
+    """
+    starts = gatherings.select(F.col("id").alias("event_id"), "start_time")
+    window_start = F.col("start_time") - F.make_dt_interval(F.lit(days))
+    tagged = tickets.select("event_id", "created_at").join(starts, "event_id").select(
+        "event_id", ((F.col("created_at") >= window_start) & (F.col("created_at") < F.col("start_time")))
+        .alias("late_sale"))
+    per_event = tagged.groupBy("event_id").agg(
+        count_where(F.col("late_sale")).alias("tickets_last_week"), F.count(F.lit(1)).alias("tickets_total"))
+    return (gatherings.select(F.col("id").alias("event_id"), "start_time", "max_attendees")
+            .join(per_event, "event_id", "left")
+            .select("event_id", "start_time", "max_attendees",
+                    F.coalesce("tickets_last_week", F.lit(0)).cast("bigint").alias("tickets_last_week"),
+                    F.coalesce("tickets_total", F.lit(0)).cast("bigint").alias("tickets_total"))
+            .withColumn("share_of_capacity",
+                        F.round(F.try_divide(F.col("tickets_last_week").cast("double"),
+                                             F.col("max_attendees").cast("double")) * F.lit(100.0), 2)))
+
+
 def _day(col: str) -> str:
     return f"CAST(timezone('UTC', {col}) AS DATE)"
 
@@ -251,3 +276,16 @@ FROM gatherings
 WHERE start_time >= TIMESTAMPTZ '2024-02-15 12:00:00+00' AND start_time < TIMESTAMPTZ '2024-02-22 12:00:00+00'
   AND status IN ('published', 'ongoing')
 """
+
+# What event_sales_velocity returns: tickets in the seven days before each event starts.
+EVENT_SALES_VELOCITY_SQL = """
+SELECT g.id AS event_id, timezone('UTC', g.start_time) AS start_time, g.max_attendees,
+       COUNT(t.id) FILTER (WHERE t.created_at >= g.start_time - INTERVAL 7 DAY AND t.created_at < g.start_time)
+           AS tickets_last_week,
+       COUNT(t.id) AS tickets_total,
+       round(CAST(COUNT(t.id) FILTER (WHERE t.created_at >= g.start_time - INTERVAL 7 DAY
+                                      AND t.created_at < g.start_time) AS DOUBLE)
+             / NULLIF(g.max_attendees, 0) * 100, 2) AS share_of_capacity
+FROM gatherings g LEFT JOIN tickets t ON t.event_id = g.id
+GROUP BY g.id, g.start_time, g.max_attendees
+"""

@@ -57,3 +57,8 @@ def approx_ticket_price_quantiles(spark: SparkSession, base: str) -> DataFrame:
 
 def upcoming_events_capacity(spark: SparkSession, base: str, as_of=ops.DEFAULT_AS_OF) -> DataFrame:
     return ops.upcoming_events_capacity(_tables(spark, base).gatherings, as_of)
+
+
+def event_sales_velocity(spark: SparkSession, base: str, days: int = 7) -> DataFrame:
+    t = _tables(spark, base)
+    return ops.event_sales_velocity(t.gatherings, t.tickets, days)

@@ -96,3 +96,10 @@ def test_quarantine_and_pass_split(spark, sf01, tmp_path):
     bad = spark.read.parquet(str(tmp_path / "q"))
     assert passed.count() + bad.count() == t.gatherings.count()
     assert passed.columns == t.gatherings.columns
+
+
+@pytest.mark.parametrize("sf", ["sf01", "odd"])
+def test_sales_velocity_matches_sql(spark, request, sf):
+    base = request.getfixturevalue(sf)
+    df = sales.event_sales_velocity(spark, base)
+    assert assert_same_rows(df, duck(base), sales_ops.EVENT_SALES_VELOCITY_SQL) > 0

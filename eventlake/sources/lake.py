@@ -61,6 +61,15 @@ def next_version(spark: SparkSession, table: str) -> int:
     return numbers[0] + 1 if numbers else 0
 
 
+SMALL_TABLE_BYTES = 256 * 1024 * 1024
+
+
+def _bytes(spark: SparkSession, path: str) -> int:
+    """Stored size of a folder, from file-system metadata only."""
+    fs, jpath = _fs(spark, path)
+    return int(fs.getContentSummary(jpath).getLength())
+
+
 def _read_snapshot(spark: SparkSession, table: str, version: int | None,
                    schema: T.StructType | None) -> DataFrame | None:
     if version is None:
@@ -81,22 +90,38 @@ def write_snapshot(df: DataFrame, table: str, version: int) -> str:
 
 
 def upsert(spark: SparkSession, table: str, incoming: DataFrame, keys: list[str],
-           order: list[Column | str]) -> DataFrame:
+           order: list[Column | str], small_table_bytes: int = SMALL_TABLE_BYTES) -> DataFrame:
     """Merge ``incoming`` into the keyed lake table and return the new snapshot.
 
     ``order`` lists the columns whose greatest value wins (e.g. ``["updated_at"]``); on a
-    full tie the incoming row beats the stored one, so replays are idempotent. The merge
-    is one keyed aggregation; a key's candidates are its stored row plus the incoming rows.
+    full tie the incoming row beats the stored one, so replays are idempotent.
+
+    A stored snapshot of at most ``small_table_bytes`` (checked from file metadata) is
+    merged with the batch in one keyed aggregation. A larger one is never shuffled: stored
+    rows whose key the batch does not mention are carried over by an anti-join on the
+    batch's keys, and only the stored rows the batch touches are merged with it. When the
+    batch is small, adaptive execution broadcasts its key set, so the big table is only
+    scanned and filtered; a large batch falls back to shuffle joins on the keys.
     """
     numbers = _snapshot_numbers(spark, table)
-    current = _read_snapshot(spark, table, _newest_committed(spark, table, numbers), incoming.schema)
+    version = _newest_committed(spark, table, numbers)
+    current = _read_snapshot(spark, table, version, incoming.schema)
     staged = incoming.withColumn("_incoming", F.lit(1))
-    if current is not None:
-        staged = current.select(*incoming.columns).withColumn("_incoming", F.lit(0)).unionByName(staged)
-    merged = latest_per_key(staged, keys, [*order, "_incoming"]).select(*incoming.columns)
-    version = numbers[0] + 1 if numbers else 0
-    write_snapshot(merged, table, version)
-    return _read_snapshot(spark, table, version, incoming.schema)
+    if current is None:
+        merged = latest_per_key(staged, keys, [*order, "_incoming"]).select(*incoming.columns)
+    elif _bytes(spark, f"{table}/{SNAPSHOT_PREFIX}{version}") <= small_table_bytes:
+        everything = current.select(*incoming.columns).withColumn("_incoming", F.lit(0)).unionByName(staged)
+        merged = latest_per_key(everything, keys, [*order, "_incoming"]).select(*incoming.columns)
+    else:
+        stored = current.select(*incoming.columns)
+        batch_keys = incoming.select(*keys).distinct()
+        untouched = stored.join(batch_keys, keys, "left_anti")
+        touched = stored.join(batch_keys, keys, "left_semi").withColumn("_incoming", F.lit(0))
+        merged = untouched.unionByName(
+            latest_per_key(touched.unionByName(staged), keys, [*order, "_incoming"]).select(*incoming.columns))
+    new_version = numbers[0] + 1 if numbers else 0
+    write_snapshot(merged, table, new_version)
+    return _read_snapshot(spark, table, new_version, incoming.schema)
 
 
 def append_new(spark: SparkSession, table: str, incoming: DataFrame, keys: list[str]) -> DataFrame:

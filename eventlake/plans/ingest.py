@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -132,8 +133,8 @@ def daily_ingestion(spark: SparkSession, base: str, ds=ops.DEFAULT_DS, lake_root
             log.exception("load %s failed", name)
             results.append((name, None, "failed"))
     manifest = ops.manifest_verdicts(spark.createDataFrame(results, MANIFEST_SCHEMA))
-    path = f"{root}/_manifests/ds={as_date(ds).isoformat()}"
-    manifest.write.mode("overwrite").parquet(path)
+    path = f"{root}/_manifests/ds={as_date(ds).isoformat()}/run={uuid.uuid4().hex[:12]}"
+    manifest.write.mode("errorifexists").parquet(path)
     stored = spark.read.parquet(path).select("table", "record_count", "status", "verdict")
     verdicts = {r["table"]: r["verdict"] for r in stored.collect()}
     for name, verdict in verdicts.items():

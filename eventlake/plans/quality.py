@@ -27,10 +27,10 @@ def duplicate_deliveries(spark: SparkSession, base: str) -> DataFrame:
 
 def validate_and_quarantine(spark: SparkSession, gatherings: DataFrame, accounts: DataFrame,
                             quarantine: str) -> DataFrame:
-    """Write event rows that break a rule, with their rule names, to ``quarantine`` and
-    return the clean rows unchanged. The check runs once; both outputs read its result."""
+    """Write event rows that break a rule, with their rule names, to ``quarantine`` (a new
+    folder; an existing one is never replaced) and return the clean rows unchanged."""
     checked = ops.validate_events(gatherings, accounts)
-    checked.where(F.size("failed_rules") > 0).write.mode("overwrite").parquet(quarantine)
+    checked.where(F.size("failed_rules") > 0).write.mode("errorifexists").parquet(quarantine)
     return checked.where(F.size("failed_rules") == 0).drop("failed_rules")
 
 

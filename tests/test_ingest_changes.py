@@ -54,7 +54,7 @@ def test_failed_load_fails_after_manifest(spark, sf001, tmp_path):
     root = str(tmp_path / "lake")
     with pytest.raises(ingest.IngestionFailed):
         ingest.daily_ingestion(spark, str(partial), lake_root=root)
-    stored = spark.read.parquet(f"{root}/_manifests/ds=2024-02-15").collect()
+    stored = spark.read.parquet(f"{root}/_manifests/ds=2024-02-15").drop("run").collect()
     verdicts = {r.table: (r.status, r.verdict) for r in stored}
     assert verdicts["analytics_events"] == ("failed", "failed")
     assert verdicts["events"][0] == "success"

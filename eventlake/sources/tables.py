@@ -31,7 +31,7 @@ def read_source(spark: SparkSession, fmt: str, options: dict, schema: T.StructTy
     """
     use_utc(spark)
     reader = spark.read.format(fmt).options(**options)
-    if fmt in ("jdbc",):
+    if fmt == "jdbc":
         df = reader.load()
         return conform(df, schema)
     reader = reader.schema(schema)

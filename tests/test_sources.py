@@ -20,8 +20,9 @@ def test_json_documents_read_with_declared_schema_match_parquet(spark, sf001, tm
 def test_csv_extract_is_conformed_to_the_entity_schema(spark, sf001, tmp_path):
     accounts = read_table(spark, sf001, "accounts")
     exported = str(tmp_path / "accounts")
-    accounts.write.option("header", "true").csv(exported)
-    back = read_source(spark, "csv", {"header": "true"}, schemas.ACCOUNTS, exported)
+    options = {"header": "true", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+    accounts.write.options(**options).csv(exported)
+    back = read_source(spark, "csv", options, schemas.ACCOUNTS, exported)
     assert back.schema == accounts.schema
     assert back.count() == accounts.count()
     assert _rows(back.select("id", "updated_at")) == _rows(accounts.select("id", "updated_at"))

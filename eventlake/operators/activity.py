@@ -19,22 +19,34 @@ def distinct_documents(activity: DataFrame) -> DataFrame:
     return activity.dropDuplicates(["_id"])
 
 
-def activity_rollup(activity: DataFrame) -> DataFrame:
-    """Documents and distinct users per (day, action, device) with subtotals per
-    (day, action), per day and overall; ``level`` is the grouping id (0, 1, 3, 7).
+ROLLUP_DIMENSIONS = {"action": "action", "device": "metadata.device", "page": "metadata.page",
+                     "referrer": "metadata.referrer", "event_id": "event_id"}
 
-    Documents are first reduced to one row per (day, action, device, user) with their
-    count, so the subtotal expansion runs over that much smaller frame.
+
+def activity_rollup(activity: DataFrame, grain: str = "day", dimensions: tuple[str, ...] = ("action", "device")
+                    ) -> DataFrame:
+    """Documents and distinct users per time bucket and dimensions, with subtotals that
+    drop the dimensions from the right and a grand total; ``level`` is the grouping id
+    (for day, action, device: 0, 1, 3, 7). ``grain`` is ``day``, ``week``, ``month`` or
+    ``hour``; the bucket column is named after it.
+
+    Documents are first reduced to one row per (bucket, dimensions, user) with their count,
+    so the subtotal expansion runs over that much smaller frame.
     """
     docs = distinct_documents(activity).where(F.col("timestamp").isNotNull())
-    base = (docs.groupBy(utc_date("timestamp").alias("day"), "action",
-                         F.col("metadata.device").alias("device"), "user_id")
-            .agg(F.count(F.lit(1)).alias("n")))
-    return (base.rollup("day", "action", "device")
+    if grain == "day":
+        bucket = utc_date("timestamp")
+    elif grain == "hour":
+        bucket = F.date_trunc("hour", "timestamp")
+    else:
+        bucket = F.trunc(utc_date("timestamp"), grain)
+    dims = [F.col(ROLLUP_DIMENSIONS[d]).alias(d) for d in dimensions]
+    base = docs.groupBy(bucket.alias(grain), *dims, "user_id").agg(F.count(F.lit(1)).alias("n"))
+    return (base.rollup(grain, *dimensions)
             .agg(F.grouping_id().cast("int").alias("level"),
                  F.sum("n").cast("bigint").alias("events"),
                  F.count_distinct("user_id").alias("users"))
-            .select("level", "day", "action", "device", "events", "users"))
+            .select("level", grain, *dimensions, "events", "users"))
 
 
 def referrer_daily_views(activity: DataFrame) -> DataFrame:

@@ -136,11 +136,17 @@ def daily_ingestion(spark: SparkSession, base: str, ds=ops.DEFAULT_DS, lake_root
     path = f"{root}/_manifests/ds={as_date(ds).isoformat()}/run={uuid.uuid4().hex[:12]}"
     manifest.write.mode("errorifexists").parquet(path)
     stored = spark.read.parquet(path).select("table", "record_count", "status", "verdict")
-    verdicts = {r["table"]: r["verdict"] for r in stored.collect()}
+    validate_ingestion(stored, ds)
+    return stored
+
+
+def validate_ingestion(manifest: DataFrame, ds=None) -> None:
+    """The ingestion gate: warn for every empty load and raise ``IngestionFailed`` when any
+    load failed. ``manifest`` holds one row per load with its ``verdict`` (a few rows)."""
+    verdicts = {r["table"]: r["verdict"] for r in manifest.select("table", "verdict").collect()}
     for name, verdict in verdicts.items():
         if verdict == "empty":
             log.warning("load %s for %s landed no rows", name, ds)
     failed = [n for n, v in verdicts.items() if v == "failed"]
     if failed:
         raise IngestionFailed(f"loads failed for {ds}: {', '.join(failed)}")
-    return stored

@@ -103,3 +103,13 @@ def test_sales_velocity_matches_sql(spark, request, sf):
     base = request.getfixturevalue(sf)
     df = sales.event_sales_velocity(spark, base)
     assert assert_same_rows(df, duck(base), sales_ops.EVENT_SALES_VELOCITY_SQL) > 0
+
+
+def test_rollup_by_month_and_page_matches_day_totals(spark, sf01):
+    from eventlake.operators import activity as ops
+    from eventlake.sources.tables import Tables
+    docs = Tables(spark, sf01).activity_docs
+    months = ops.activity_rollup(docs, "month", ("page",)).where("level = 3")
+    days = ops.activity_rollup(docs).where("level = 7").first()
+    assert months.agg(F.sum("events")).first()[0] == days.events
+    assert set(months.columns) == {"level", "month", "page", "events", "users"}

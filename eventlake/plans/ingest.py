@@ -9,6 +9,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -111,9 +112,9 @@ def daily_ingestion(spark: SparkSession, base: str, ds=ops.DEFAULT_DS, lake_root
     """The daily ingestion job for ``ds``.
 
     Loads events and users (keyed upserts) and activity documents since the lower bound
-    (de-duplicated append), writes a manifest row per load with its row count, status and
-    verdict, then fails if a load failed and warns for each empty one. Returns the manifest
-    as stored.
+    (de-duplicated append) as three concurrent Spark jobs, writes a manifest row per load
+    with its row count, status and verdict, then fails if a load failed and warns for each
+    empty one. Returns the manifest as stored.
     """
     t = _tables(spark, base)
     root = lake_root or new_run_dir(spark, "lake")
@@ -125,13 +126,18 @@ def daily_ingestion(spark: SparkSession, base: str, ds=ops.DEFAULT_DS, lake_root
             spark, ops.flatten_activity(t.activity_docs).where(F.col("timestamp") >= bound),
             f"{root}/analytics_events")),
     ]
-    results = []
-    for name, run in loads:
+    def attempt(load):
+        name, run = load
         try:
-            results.append((name, run(), "success"))
+            return name, run(), "success"
         except Exception:
             log.exception("load %s failed", name)
-            results.append((name, None, "failed"))
+            return name, None, "failed"
+
+    # the three loads are independent Spark jobs; submitting them together lets the
+    # scheduler run them side by side
+    with ThreadPoolExecutor(max_workers=len(loads)) as pool:
+        results = list(pool.map(attempt, loads))
     manifest = ops.manifest_verdicts(spark.createDataFrame(results, MANIFEST_SCHEMA))
     path = f"{root}/_manifests/ds={as_date(ds).isoformat()}/run={uuid.uuid4().hex[:12]}"
     manifest.write.mode("errorifexists").parquet(path)

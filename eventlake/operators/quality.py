@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.functions.frames import count_where
@@ -13,43 +13,54 @@ from eventlake.functions.keys import EVENT_PREFIX, USER_PREFIX
 EVENT_STATUSES = ["published", "ongoing", "completed", "cancelled", "draft"]
 
 
-def _orphans(source: str, child: DataFrame, value: Column, parent_keys: DataFrame) -> DataFrame:
-    """Rows and distinct values of one reference column that name no parent key.
-
-    Child values are first counted per value (map-side combine, so a hot value is one
-    row per task), then matched against the distinct parent keys.
-    """
-    per_value = child.select(value.alias("v")).where(F.col("v").isNotNull()).groupBy("v").agg(
-        F.count(F.lit(1)).alias("n"))
-    keys = parent_keys.select(F.col("k").alias("v")).distinct().withColumn("found", F.lit(True))
-    matched = per_value.join(keys, "v", "left")
-    return matched.agg(
-        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("checked"),
-        F.coalesce(F.sum(F.when(F.col("found").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("orphan_rows"),
-        count_where(F.col("found").isNull()).alias("orphan_values"),
-    ).select(F.lit(source).alias("source"), "checked", "orphan_rows", "orphan_values")
+# Reference columns checked by orphan_references: (source, table, column, parent kind).
+REFERENCES = [
+    ("gatherings.creator_id", "gatherings", "creator_id", "account"),
+    ("tickets.user_id", "tickets", "user_id", "account"),
+    ("registrations.user_id", "registrations", "user_id", "account"),
+    ("ledger.account_id", "ledger", "account_id", "account"),
+    ("tickets.event_id", "tickets", "event_id", "event"),
+    ("registrations.event_id", "registrations", "event_id", "event"),
+    ("ledger.event_id", "ledger", "event_id", "event"),
+    ("activity_docs.event_id", "activity_docs", "event_id", "event_key"),
+    ("activity_docs.user_id", "activity_docs", "user_id", "account_key"),
+]
 
 
 def orphan_references(gatherings: DataFrame, accounts: DataFrame, tickets: DataFrame,
                       registrations: DataFrame, ledger: DataFrame, activity: DataFrame) -> DataFrame:
     """For every reference column, the rows and distinct values naming no existing event
-    or account. Documents name them as 'evt_' / 'usr_' plus the id's decimal digits."""
-    account_ids = accounts.select(F.col("id").alias("k"))
-    event_ids = gatherings.select(F.col("id").alias("k"))
-    event_keys = gatherings.select(F.concat(F.lit(EVENT_PREFIX), F.col("id").cast("string")).alias("k"))
-    user_keys = accounts.select(F.concat(F.lit(USER_PREFIX), F.col("id").cast("string")).alias("k"))
-    checks = [
-        _orphans("gatherings.creator_id", gatherings, F.col("creator_id"), account_ids),
-        _orphans("tickets.user_id", tickets, F.col("user_id"), account_ids),
-        _orphans("registrations.user_id", registrations, F.col("user_id"), account_ids),
-        _orphans("ledger.account_id", ledger, F.col("account_id"), account_ids),
-        _orphans("tickets.event_id", tickets, F.col("event_id"), event_ids),
-        _orphans("registrations.event_id", registrations, F.col("event_id"), event_ids),
-        _orphans("ledger.event_id", ledger, F.col("event_id"), event_ids),
-        _orphans("activity_docs.event_id", activity, F.col("event_id"), event_keys),
-        _orphans("activity_docs.user_id", activity, F.col("user_id"), user_keys),
-    ]
-    return reduce(DataFrame.unionByName, checks)
+    or account. Documents name them as 'evt_' / 'usr_' plus the id's decimal digits.
+
+    Each child table is scanned once: its rows emit (reference, value) pairs, which are
+    counted per value (map-side combine, so a hot value is one row per task) and matched
+    against the parent keys, tagged by kind, in a single join.
+    """
+    tables = {"gatherings": gatherings, "tickets": tickets, "registrations": registrations,
+              "ledger": ledger, "activity_docs": activity}
+    pairs = []
+    for table, df in tables.items():
+        refs = [r for r in REFERENCES if r[1] == table]
+        pairs.append(df.select(F.explode(F.array(*[
+            F.struct(F.lit(source).alias("source"), F.lit(kind).alias("kind"), F.col(col).cast("string").alias("v"))
+            for source, _, col, kind in refs])).alias("p")).select("p.*"))
+    values = (reduce(DataFrame.unionByName, pairs).where(F.col("v").isNotNull())
+              .groupBy("source", "kind", "v").agg(F.count(F.lit(1)).alias("n")))
+    parents = reduce(DataFrame.unionByName, [
+        accounts.select(F.lit("account").alias("kind"), F.col("id").cast("string").alias("v")),
+        gatherings.select(F.lit("event").alias("kind"), F.col("id").cast("string").alias("v")),
+        gatherings.select(F.lit("event_key").alias("kind"),
+                          F.concat(F.lit(EVENT_PREFIX), F.col("id").cast("string")).alias("v")),
+        accounts.select(F.lit("account_key").alias("kind"),
+                        F.concat(F.lit(USER_PREFIX), F.col("id").cast("string")).alias("v")),
+    ]).where(F.col("v").isNotNull()).distinct().withColumn("found", F.lit(True))
+    checked = values.join(parents, ["kind", "v"], "left").groupBy("source").agg(
+        F.sum("n").cast("bigint").alias("checked"),
+        F.coalesce(F.sum(F.when(F.col("found").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("orphan_rows"),
+        count_where(F.col("found").isNull()).alias("orphan_values"))
+    sources = gatherings.sparkSession.createDataFrame([(r[0],) for r in REFERENCES], "source string")
+    return sources.join(checked, "source", "left").select(
+        "source", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ["checked", "orphan_rows", "orphan_values"]])
 
 
 def _repeats(source: str, df: DataFrame, identity: list[str]) -> DataFrame:

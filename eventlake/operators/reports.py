@@ -187,9 +187,12 @@ def weekly_report(gatherings: DataFrame, registrations: DataFrame, tickets: Data
     start = as_timestamp(as_of) - dt.timedelta(days=7)
     week = gatherings.where(F.col("created_at") >= ts_lit(start)).select("id")
     ids = week.select(F.col("id").alias("event_id")).distinct()
-    regs = registrations.join(ids, "event_id", "left_semi")
+    # one (event, user) aggregation of the week's registrations feeds both the per-event row
+    # counts and the distinct attendees, so the registrations are read and shuffled once
+    pairs = (registrations.join(ids, "event_id", "left_semi")
+             .groupBy("event_id", "user_id").agg(F.count(F.lit(1)).alias("n")))
     tix = tickets.join(ids, "event_id", "left_semi")
-    a = regs.groupBy(F.col("event_id").alias("id")).agg(F.count(F.lit(1)).alias("a"))
+    a = pairs.groupBy(F.col("event_id").alias("id")).agg(F.sum("n").alias("a"))
     t = tix.groupBy(F.col("event_id").alias("id")).agg(F.count(F.lit(1)).alias("t"), F.sum("price").alias("s"))
     per_event = week.join(a, "id", "left").join(t, "id", "left").select(
         "id", F.coalesce("a", F.lit(0)).alias("a"), F.coalesce("t", F.lit(0)).alias("t"), "s")
@@ -203,7 +206,7 @@ def weekly_report(gatherings: DataFrame, registrations: DataFrame, tickets: Data
         F.coalesce(regs_total, F.lit(0)).cast("bigint").alias("total_registrations"),
         F.coalesce(revenue_total, F.lit(0)).cast("double").alias("total_revenue"),
     )
-    attendees = regs.agg(F.count_distinct("user_id").alias("unique_attendees"))
+    attendees = pairs.agg(F.count_distinct("user_id").alias("unique_attendees"))
     return combine_one_row(totals, attendees).select(
         F.lit("weekly").alias("report_type"),
         F.lit(iso_micros(start)).alias("week_start"),

@@ -231,7 +231,10 @@ def approx_top_k(spark: SparkSession, queries: DataFrame | None, corpus: DataFra
     rows = corpus.select("id", "vec", "norm", F.lit(CORPUS).alias("kind"))
     if not self_join:
         rows = rows.unionByName(queries.select("id", "vec", "norm", F.lit(QUERY).alias("kind")))
-    dim = len(rows.select("vec").where(F.col("vec").isNotNull()).first()["vec"])
+    probe = rows.select("vec").where(F.col("vec").isNotNull()).first()
+    if probe is None:
+        return spark.createDataFrame([], "query_id bigint, rank int, event_id bigint, score double")
+    dim = len(probe["vec"])
     signed = rows.mapInPandas(_signature_fn(tables, bits, dim, seed), SIGNED_SCHEMA)
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = signed.repartitionByRange(n_parts, "table", "sig", "id")

@@ -105,3 +105,11 @@ def test_self_matching_in_a_single_cell_equals_brute_force(spark, sf001):
         order = sorted(range(len(ids)), key=lambda i: (-sims[i], ids[i]))[:5]
         assert [n for _, n in sorted(lst)] == [int(ids[i]) for i in order]
     assert set(got) == set(int(i) for i in ids)
+
+
+def test_empty_corpus_gives_no_rows(spark, sf001):
+    t = Tables(spark, sf001)
+    corpus = ops.searchable(ops.current_vectors(t.event_vectors), "event_id").where("false")
+    queries = ops.searchable(t.search_queries, "query_id")
+    assert ops.approx_top_k(spark, queries, corpus, 5).count() == 0
+    assert ops.exact_top_k(spark, queries, corpus, 5).count() == 0

@@ -109,3 +109,14 @@ def test_upsert_paths_agree(spark, sf01, tmp_path, small_table_bytes):
     for r in changed.collect():
         assert names[r.id] == r.name
     assert len(names) == ingest_ops.ingest_users(accounts, "2024-01-02").count()
+
+
+def test_gate_warns_for_empty_loads_and_raises_for_failed_ones(spark, caplog):
+    schema = "table string, verdict string"
+    ok = spark.createDataFrame([("events", "ok"), ("users", "empty")], schema)
+    with caplog.at_level("WARNING"):
+        ingest.validate_ingestion(ok, "2024-02-15")
+    assert any("users" in r.getMessage() for r in caplog.records)
+    failed = spark.createDataFrame([("events", "ok"), ("analytics_events", "failed")], schema)
+    with pytest.raises(ingest.IngestionFailed, match="analytics_events"):
+        ingest.validate_ingestion(failed, "2024-02-15")

@@ -7,13 +7,15 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlake.llm import bpe, mixing, quality, secret_scan, token_counts
+from eventlake.llm import (bpe, jaccard_join, mixing, quality, secret_scan, token_counts, url_filter, vector_dedup,
+                           vector_search)
 from eventlake.session import ensure_checkpoint_dir
 
 # Documents whose remainder is 0 never teach the quality classifier; they measure it.
 FOLDS = 5
 GOOD_SCORE = 0.3
 TOKEN_LIMIT = 2048
+URL_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block", "net/fr/": "block"}
 
 
 def vocabulary(name: str, folder: str | None = None) -> str:
@@ -87,3 +89,26 @@ def counted_tokens(spark: SparkSession, folder: str) -> DataFrame:
     counted = spark.read.parquet(f"{folder}/documents.parquet").select(
         "doc_id", F.octet_length(text).cast("long").alias("n_bytes"), token_counts.count_tokens("text", definition).alias("n_tokens"))
     return counted.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and groups of embeddings of cosine 0.95 or more."""
+    return vector_dedup.near_duplicates(spark.read.parquet(f"{folder}/embeddings.parquet"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five embeddings of highest inner product, in steps of 1/256, for every fiftieth one."""
+    rows = spark.read.parquet(f"{folder}/embeddings.parquet").select(F.col("vec_id").alias("id"), F.when(
+        vector_search.finite(F.col("embedding")), F.transform(
+            "embedding", lambda x: F.floor(x.cast("double") * 256).cast("long"))).alias("v"))
+    return vector_search.top_k(rows, rows.where("id % 50 = 0"))
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Allow or block every page by its URL."""
+    return url_filter.judge(spark.read.parquet(f"{folder}/pages.parquet"), URL_RULES)
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least 0.8 of their five-word sequences."""
+    return jaccard_join.similar_documents(spark.read.parquet(f"{folder}/documents.parquet"))

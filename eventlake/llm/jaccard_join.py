@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.llm.components import components, local_roots
+from eventlake.llm.hashing import BASE, mixed, range_hashes
 from eventlake.session import ensure_checkpoint_dir
 
 WORDS = 5
@@ -29,25 +30,9 @@ BLOCK, BLOCK_GRAMS = 2_048, 2_000_000
 RNG = np.random.default_rng(20)
 FACTORS = RNG.integers(1 << 62, size=(2, BANDS * ROWS), dtype=np.uint64) * 2 + 1
 PLACES = RNG.integers(1 << 62, size=64, dtype=np.uint64) * 2 + 1
-BASE = 0x9E3779B97F4A7C15
 WORD_BYTE = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 
 
-@lru_cache(maxsize=1)
-def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of an odd base modulo 2**64, and of its inverse."""
-    up = np.full(size, BASE, np.uint64)
-    down = np.full(size, pow(BASE, -1, 1 << 64), np.uint64)
-    up[0] = down[0] = 1
-    return np.multiply.accumulate(up), np.multiply.accumulate(down)
-
-
-def mixed(values: np.ndarray) -> np.ndarray:
-    """Spread the entropy of 64-bit values over all bits."""
-    values = (values ^ values >> np.uint64(31)) * np.uint64(0xBF58476D1CE4E5B9)
-    return values ^ values >> np.uint64(29)
-
-
 def grams(text: str, n: int = WORDS) -> np.ndarray:
     """Sorted 64-bit hashes of the n-grams of a text's words (runs of letters and digits, in
     lower case). A text of fewer words is one gram; one without words has none."""
@@ -56,9 +41,7 @@ def grams(text: str, n: int = WORDS) -> np.ndarray:
     start, end = edges[::2], edges[1::2]
     if not len(start):
         return np.empty(0, np.uint64)
-    up, down = powers(1 << max(16, int(len(codes)).bit_length()))
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((codes.astype(np.uint64) + 1) * up[:len(codes)], dtype=np.uint64)])
-    words = mixed((sums[end] - sums[start]) * down[start])
+    words = range_hashes(codes, start, end)
     n = min(n, len(words))
     total = np.zeros(len(words) - n + 1, np.uint64)
     for i in range(n):

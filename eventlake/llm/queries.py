@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlake.llm import (bpe, jaccard_join, mixing, quality, secret_scan, token_counts, url_filter, vector_dedup,
-                           vector_search)
+from eventlake.llm import (bpe, jaccard_join, mixing, quality, repeated_text, secret_scan, token_counts, url_filter,
+                           vector_dedup, vector_search)
 from eventlake.session import ensure_checkpoint_dir
 
 # Documents whose remainder is 0 never teach the quality classifier; they measure it.
@@ -112,3 +112,9 @@ def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 0.8 of their five-word sequences."""
     return jaccard_join.similar_documents(spark.read.parquet(f"{folder}/documents.parquet"))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What remains of every document without passages of 200 bytes or more that repeat."""
+    rows = repeated_text.without_repeats(spark.read.parquet(f"{folder}/documents.parquet"))
+    return rows.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

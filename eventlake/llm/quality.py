@@ -8,7 +8,9 @@ matter, and the result is compiled into one Spark expression, so scoring runs no
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -25,23 +27,34 @@ def statistics(text: Column | str) -> Column:
     ones; word_length: characters per word; upper, digits, symbols: shares of all characters;
     marked_words: words that end in a symbol other than usual punctuation, per word.
     """
+    def values(parts: Column) -> Column:
+        text, words, lines = parts["text"], parts["words"], parts["lines"]
+
+        def share(pattern: str) -> Column:
+            return (F.length(text) - F.length(F.regexp_replace(text, pattern, ""))) / F.length(text)
+
+        found = {
+            "words": F.log1p(F.size(words)),
+            "distinct_words": F.size(F.array_distinct(words)) / F.size(words),
+            "distinct_lines": F.size(F.array_distinct(lines)) / F.size(lines),
+            "word_length": F.length(text) / F.size(words),
+            "upper": share(r"\p{Lu}+"),
+            "digits": share(r"[0-9]+"),
+            "symbols": share(r"[^\p{L}\p{N}\s.,;:'\"()-]+"),
+            "marked_words": F.regexp_count(text, F.lit(r"[^\p{L}\p{N}\s.,;:'\"()-](\s|$)")) / F.size(words),
+        }
+        return F.struct(*[F.when(F.length(text) > 0, found[name]).otherwise(0.0).cast("double").alias(name) for name in STATISTICS])
+
+    def split(text: Column) -> Column:
+        return F.struct(text.alias("text"), F.split(text, r"\s+").alias("words"), F.split(text, r"\n+").alias("lines"))
+
     text = F.trim(F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit("")))
-    words, lines = F.split(text, r"\s+"), F.split(text, r"\n+")
+    return once(once(text, split), values)
 
-    def share(pattern: str) -> Column:
-        return (F.length(text) - F.length(F.regexp_replace(text, pattern, ""))) / F.length(text)
 
-    values = {
-        "words": F.log1p(F.size(words)),
-        "distinct_words": F.size(F.array_distinct(words)) / F.size(words),
-        "distinct_lines": F.size(F.array_distinct(lines)) / F.size(lines),
-        "word_length": F.length(text) / F.size(words),
-        "upper": share(r"\p{Lu}+"),
-        "digits": share(r"[0-9]+"),
-        "symbols": share(r"[^\p{L}\p{N}\s.,;:'\"()-]+"),
-        "marked_words": F.regexp_count(text, F.lit(r"[^\p{L}\p{N}\s.,;:'\"()-](\s|$)")) / F.size(words),
-    }
-    return F.struct(*[F.when(F.length(text) > 0, values[name]).otherwise(0.0).cast("double").alias(name) for name in STATISTICS])
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """An expression that uses a value many times but computes it once per row."""
+    return F.transform(F.array(value), use)[0]
 
 
 @dataclass(frozen=True)
@@ -65,10 +78,10 @@ class RuleEnsemble:
     rules: tuple[tuple[Rule, float], ...]
 
     def score(self, stats: Column) -> Column:
-        total = F.lit(self.intercept)
-        for rule, weight in self.rules:
-            total = total + rule.column(stats) * weight
-        return 1 / (1 + F.exp(-total))
+        def total(values: Column) -> Column:
+            return reduce(lambda sum_, rule: sum_ + rule[0].column(values) * rule[1], self.rules, F.lit(self.intercept))
+
+        return 1 / (1 + F.exp(-once(stats, total)))
 
 
 def tree_rules(description: str) -> set[Rule]:

@@ -44,7 +44,7 @@ def quality_rules(documents: DataFrame, labels: DataFrame) -> quality.RuleEnsemb
     """Rules learned from the labelled documents outside the held-out fifth; documents have the
     columns doc_id and stats."""
     known = labels.where(~held_out()).groupBy("doc_id").agg(F.max("quality").alias("label"))
-    return quality.train(documents.join(known, "doc_id").select("stats", "label"))
+    return quality.train(documents.join(known, "doc_id").select("stats", "label").checkpoint())
 
 
 def scored_documents(spark: SparkSession, folder: str) -> DataFrame:

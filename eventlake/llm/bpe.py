@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import re
+from array import array
 from functools import lru_cache
 from itertools import chain
 
@@ -25,7 +26,7 @@ WORDS = regex.compile(
     rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+"
     rf"|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 # Remembered pieces per Python worker; the memory starts anew when it is full.
-MAX_PIECES = 500_000
+MAX_PIECES = 150_000
 
 
 class Pieces(dict):
@@ -44,18 +45,22 @@ class Pieces(dict):
         return ids
 
 
-class Tokenizer:
-    """A byte-level BPE vocabulary given as tokenizer JSON (not a path)."""
+def token_bytes(parts: dict) -> dict[int, bytes]:
+    """The bytes of every token of a byte-level tokenizer JSON."""
+    as_byte = {c: b for b, c in enumerate(byte_letters())}
+    found = {i: bytes(as_byte[c] for c in token) for token, i in parts["model"]["vocab"].items()}
+    return found | {t["id"]: t["content"].encode() for t in parts["added_tokens"]}
+
+
+class Encoder:
+    """Encodes texts with a byte-level BPE vocabulary given as tokenizer JSON (not a path)."""
 
     def __init__(self, definition: str):
         parts = json.loads(definition)
-        vocab, letters = parts["model"]["vocab"], byte_letters()
-        as_byte = {c: b for b, c in enumerate(letters)}
-        self.bytes_of = {i: bytes(as_byte[c] for c in token) for token, i in vocab.items()}
+        vocab, letters, bytes_of = parts["model"]["vocab"], byte_letters(), token_bytes(parts)
         self.added = {t["content"]: t["id"] for t in parts["added_tokens"]}
-        self.bytes_of |= {i: text.encode() for text, i in self.added.items()}
         self.pieces = Pieces([vocab[c] for c in letters], merge_rules(parts["model"]))
-        self.certain = certain_cuts(self.bytes_of[i] for i in vocab.values())
+        self.certain = certain_cuts(bytes_of[i] for i in vocab.values())
         self.special = re.compile("(" + "|".join(
             map(re.escape, sorted(self.added, key=len, reverse=True))) + ")") if self.added else None
 
@@ -73,9 +78,6 @@ class Tokenizer:
         pieces = np.insert(codes, cuts, 0xFF).tobytes().split(b"\xff")  # a byte UTF-8 never uses
         return list(chain.from_iterable(map(self.pieces.__getitem__, pieces)))
 
-    def decode(self, ids: list[int]) -> str:
-        return b"".join([self.bytes_of.get(i, b"") for i in ids]).decode("utf-8", "replace")
-
 
 def certain_cuts(tokens) -> np.ndarray:
     """Which byte pairs (first * 256 + second) mark a cut that both sides can rely on.
@@ -94,10 +96,15 @@ def certain_cuts(tokens) -> np.ndarray:
     return cut.reshape(-1)
 
 
-@lru_cache(maxsize=2)
-def tokenizer(definition: str) -> Tokenizer:
-    """One tokenizer per Python worker, with its remembered pieces, for all tasks it runs."""
-    return Tokenizer(definition)
+@lru_cache(maxsize=1)
+def encoder(definition: str) -> Encoder:
+    """One encoder per Python worker, with its remembered pieces, for all tasks it runs."""
+    return Encoder(definition)
+
+
+@lru_cache(maxsize=1)
+def decoder(definition: str) -> dict[int, bytes]:
+    return token_bytes(json.loads(definition))
 
 
 def encode(text: Column | str, definition: str) -> Column:
@@ -108,10 +115,11 @@ def encode(text: Column | str, definition: str) -> Column:
     """
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
-        own = tokenizer(definition)
-        rows = [np.array(own.encode(t.as_py() or ""), np.int32) for t in texts]
-        offsets = np.cumsum([0, *map(len, rows)], dtype=np.int32)
-        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([*rows, np.empty(0, np.int32)])))
+        own, flat, ends = encoder(definition), array("i"), [0]
+        for t in texts:
+            flat.extend(own.encode(t.as_py() or ""))
+            ends.append(len(flat))
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(flat, np.int32)))
 
     # Declared nondeterministic so that Spark encodes once where the ids are used twice.
     return ids.asNondeterministic()(text)
@@ -122,8 +130,8 @@ def decode(ids: Column | str, definition: str) -> Column:
     that are no valid UTF-8 become U+FFFD."""
     @F.arrow_udf("string")
     def texts(rows: pa.Array) -> pa.Array:
-        own = tokenizer(definition)
-        return pa.array([None if r.as_py() is None else own.decode(r.values.to_numpy(zero_copy_only=False).tolist())
-                         for r in rows], pa.string())
+        own = decoder(definition)
+        return pa.array((None if not r.is_valid else b"".join([own.get(i, b"") for i in r.values.to_pylist()]).decode(
+            "utf-8", "replace") for r in rows), pa.string())
 
     return texts(ids)

@@ -51,7 +51,8 @@ def fit(budget: int, counts: dict[int, int]) -> dict[int, int]:
     """How many documents of each length to take so that their words come as near to the budget
     as possible without passing it."""
     total = sum(size * n for size, n in counts.items())
-    take = {size: n * budget // total for size, n in counts.items()} if total else dict.fromkeys(counts, 0)
+    even = max(0, budget - KNAPSACK // 2)
+    take = {size: n * even // total for size, n in counts.items()} if total else dict.fromkeys(counts, 0)
     left = budget - sum(size * n for size, n in take.items())
     for size in sorted(counts, reverse=True):
         if left <= KNAPSACK:
@@ -121,10 +122,11 @@ def mix(documents: DataFrame, doc_id: str = "doc_id", source: str = "source", te
     decided = plan.join(cuts, plan["source"].eqNullSafe(cuts["of"]) & (plan["size"] == cuts["length"]), "left").select(
         plan["source"], plan["size"], F.struct(
             "source_size", "target", "copies", "extra", "n", "cut").alias("plan"))
-    rows = documents.select(F.struct("*").alias("row"), word_count(text).alias("words"), draw.alias("drawn"))
+    others = [F.col(f"`{c}`") for c in documents.columns if c != into]
+    rows = documents.select(F.struct(*others).alias("row"), word_count(text).alias("words"), draw.alias("drawn"), F.col(source).alias("origin"))
     more = F.when(F.col("plan.extra") == F.col("plan.n"), 1).when(F.col("drawn") <= F.col("plan.cut"), 1).otherwise(0)
     copies = F.when(F.col("words") > 0, F.col("plan.copies") + more).otherwise(F.col("plan.copies"))
-    return (rows.join(decided, F.col(f"row.{source}").eqNullSafe(decided["source"]) & (F.col("words") == decided["size"]))
+    return (rows.join(decided, F.col("origin").eqNullSafe(decided["source"]) & (F.col("words") == decided["size"]))
             .select("row.*", F.struct(
                 F.col("words").alias("size"), "plan.source_size", "plan.target", copies.cast("int").alias("copies"),
                 (F.col("words") * copies).cast("long").alias("taken")).alias(into)))

@@ -48,7 +48,7 @@ def statistics(text: Column | str) -> Column:
     def split(text: Column) -> Column:
         return F.struct(text.alias("text"), F.split(text, r"\s+").alias("words"), F.split(text, r"\n+").alias("lines"))
 
-    text = F.trim(F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit("")))
+    text = F.btrim(F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit("")), F.lit(" \t\n\r"))
     return once(once(text, split), values)
 
 

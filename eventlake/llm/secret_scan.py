@@ -7,6 +7,9 @@ when the first model explains it better. Everything runs as Spark expressions.
 
 from __future__ import annotations
 
+from collections import Counter
+from math import log
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +19,8 @@ HEX = r"[0-9a-f]+"
 # Runs that the models judge, and those long words that serve as samples of ordinary identifiers.
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 ORDINARY = r"\b[A-Za-z_-]{12,}\b"
+# Pairs' worth of trust in the second character alone.
+PRIOR = 16
 KINDS = ("assign", "access", "hex", "random")
 NO_SPANS = "array<struct<start:bigint,kind:int,end:bigint>>"
 
@@ -60,19 +65,23 @@ def labelled_samples(text: Column) -> Column:
 
 def train(samples: DataFrame) -> list[float]:
     """Log-likelihood ratios (random over ordinary) of each character after each other, from
-    samples (text, secret): entry 128 * before + after. Counts start at 1, so without samples
-    all ratios are 0. Only the 128 x 128 totals reach the driver."""
+    samples (text, secret): entry 128 * before + after. Rare pairs lean on how common the second
+    character is, and without samples all ratios are 0. Only 128 x 128 totals reach the driver."""
     pairs = F.transform(F.sequence(F.lit(1), F.length("text") - 1), lambda i: F.struct(
         F.ascii(F.col("text").substr(i, F.lit(1))).alias("a"), F.ascii(F.col("text").substr(i + 1, F.lit(1))).alias("b")))
     counts = (samples.where(F.length("text") > 1).select("secret", F.explode(pairs).alias("p"))
               .where("p.a between 1 and 127 and p.b between 1 and 127")
-              .groupBy("p.a", "p.b").agg(F.count_if("secret").alias("random"), F.count_if(~F.col("secret")).alias("ordinary")))
-    after = counts.groupBy("a").agg(F.sum("random").alias("all_random"), F.sum("ordinary").alias("all_ordinary"))
-    ratio = F.log((F.col("random") + 1) / (F.col("all_random") + 64)) - F.log((F.col("ordinary") + 1) / (F.col("all_ordinary") + 64))
-    weights = [0.0] * 128 * 128
-    for row in counts.join(after, "a").select("a", "b", ratio.alias("ratio")).collect():
-        weights[128 * row.a + row.b] = row.ratio
-    return weights
+              .groupBy("secret", "p.a", "p.b").agg(F.count("*").alias("n"))).collect()
+    both = []
+    for secret in (True, False):
+        pair = {(r.a, r.b): r.n for r in counts if r.secret == secret}
+        before, after = Counter(), Counter()
+        for (a, b), n in pair.items():
+            before[a] += n
+            after[b] += n
+        total = sum(after.values()) + 128
+        both.append([log((pair.get((a, b), 0) + PRIOR * (after[b] + 1) / total) / (before[a] + PRIOR)) for a in range(128) for b in range(128)])
+    return [random - ordinary for random, ordinary in zip(*both)]
 
 
 def randomness(run: Column, weights: list[float]) -> Column:

@@ -1,0 +1,81 @@
+"""Vector operators against brute force, on vectors made up for the test."""
+
+import numpy as np
+import pytest
+
+from eventlake.llm import url_filter, vector_dedup, vector_search
+from eventlake.llm.components import components
+
+
+def clustered(seed, n=900, width=16):
+    rng = np.random.default_rng(seed)
+    centres = rng.normal(size=(n // 3, width))
+    near = centres[rng.integers(0, 12, n // 3)] + rng.normal(size=(n // 3, width)) * 0.03
+    return np.concatenate([centres, near, np.repeat(centres[:1], n // 3, axis=0)])
+
+
+ODD = [None, [], [0.0] * 16, [float("nan")] * 16, [float("inf")] + [0.0] * 15, [None] + [1.0] * 15]
+
+
+def test_near_duplicates_match_brute_force(spark):
+    vectors = clustered(1)
+    rows = [(i, v.tolist(), "x") for i, v in enumerate(vectors)] + [(10_000 + i, v, "x") for i, v in enumerate(ODD)]
+    got = {r.vec_id: r for r in vector_dedup.near_duplicates(
+        spark.createDataFrame(rows, "vec_id long, embedding array<double>, key string").repartition(3)).collect()}
+    assert len(got) == len(rows)
+    unit = vector_dedup.unit(vectors)
+    linked = unit @ unit.T >= 0.95
+    np.fill_diagonal(linked, False)
+    root = np.arange(len(vectors))
+    for _ in range(20):
+        root = np.minimum(root, np.where(linked, root, len(root)).min(1))
+    assert sum(got[i].n_links for i in range(len(vectors))) >= 0.98 * linked.sum()
+    assert np.mean([got[i].component_id == root[i] for i in range(len(vectors))]) > 0.98
+    for i in range(len(ODD)):
+        assert tuple(got[10_000 + i]) == (10_000 + i, 0, 10_000 + i, True)
+
+
+def test_top_k_matches_brute_force(spark):
+    vectors = np.floor(clustered(2) * 50).astype(int)
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(None, [1] * 16), (99_950, None)]
+    corpus = spark.createDataFrame(rows, "id long, v array<long>")
+    got = vector_search.top_k(corpus, corpus.where("id % 50 = 0")).collect()
+    expected = []
+    for q in range(0, len(vectors), 50):
+        scores = vectors @ vectors[q]
+        order = [i for i in np.lexsort((np.arange(len(vectors)), -scores)) if i != q][:5]
+        expected += [(q, k + 1, int(i), int(scores[i])) for k, i in enumerate(order)]
+    assert sorted(map(tuple, got)) == expected
+
+
+@pytest.mark.parametrize("n", [0, 3])
+def test_top_k_of_few_rows(spark, n):
+    corpus = spark.createDataFrame([(i, [i, 1]) for i in range(n)], "id long, v array<long>")
+    assert vector_search.top_k(corpus, corpus).count() == n * (n - 1)
+
+
+def test_near_duplicates_of_no_rows(spark):
+    assert vector_dedup.near_duplicates(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
+
+
+def test_components_of_a_path_and_a_star(spark):
+    links = [(i, i + 1) for i in range(40, 70)] + [(5, i) for i in range(6, 30)] + [(3, 3)]
+    got = dict(map(tuple, components(spark.createDataFrame(links, "a long, b long")).collect()))
+    assert got == {**{i: 40 for i in range(40, 71)}, **{i: 5 for i in range(5, 30)}}
+
+
+def test_urls_follow_rules_then_words(spark):
+    rules = {"com/": "allow", "bad.com/x/": "block", "net/": "block"}
+    urls = [None, "no scheme", "HTTP://A.B.COM", "http://a.com/x/", "http://BAD.com/x/1?y#z", "http://sub.bad.com/x/", "http://notbad.com/x/"]
+    urls += [f"http://www.spamshop{i}.net/buy/{i}" for i in range(20)] + [f"http://goodnews{i}.com/read/{i}" for i in range(20)]
+    urls += ["http://spamspam.org/buy/7", "http://newsnews.org/read/7"]
+    rows = [(i, u, "spam shop good news spam news" if i else None) for i, u in enumerate(urls)]
+    got = {r.page_id: r for r in url_filter.judge(spark.createDataFrame(rows, "page_id long, url string, html string"), rules).collect()}
+    assert [(got[i].host, got[i].path, got[i].rule) for i in range(7)] == [
+        ("", "", None), ("", "", None), ("a.b.com", "", None), ("a.com", "/x/", "com/"), ("bad.com", "/x/1", "bad.com/x/"),
+        ("sub.bad.com", "/x/", "bad.com/x/"), ("notbad.com", "/x/", "com/")]
+    assert (got[len(urls) - 2].verdict, got[len(urls) - 1].verdict) == ("block", "allow")
+
+
+def test_names_split_into_likely_words():
+    assert url_filter.split_word("goodnewsq", {"good": 2.0, "news": 2.0, "new": 2.5, "go": 3.0}) == ["good", "news", "q"]

@@ -11,10 +11,11 @@ by different bytes is a maximal repeat and is reported with all its occurrences.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlake.llm.hashing import range_hashes
@@ -23,7 +24,7 @@ LENGTH, GRAM = 200, 40
 # Bytes before and after a position that a string represented by it can reach.
 LEFT, RIGHT = LENGTH - GRAM, LENGTH
 # Suffixes sorted at once; a run never splits those with equal first bytes.
-RUN = 50_000
+RUN = 15_000
 # Fills contexts beyond the ends of a text; no UTF-8 text has this byte.
 PAD = b"\xff"
 PIECE = 1 << 20
@@ -68,7 +69,7 @@ def anchor_list(text: Column | str) -> Column:
 def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The bytes around each listed position of each text: LEFT before it and RIGHT from it on."""
     for batch in batches:
-        for key, text, places in zip(*(batch[c] for c in ("key", "text", "places"))):
+        for key, text, places in zip(*(batch.column(c) for c in ("key", "text", "places"))):
             raw = PAD * LEFT + text.as_py().encode("utf-8", "surrogatepass") + PAD * RIGHT
             at = places.values.to_numpy(zero_copy_only=False)
             around = [raw[p:p + LEFT + RIGHT] for p in at.tolist()]
@@ -124,9 +125,9 @@ def maximal_repeats(around: np.ndarray, grams: np.ndarray) -> tuple[np.ndarray,
     return tuple(np.concatenate(c) for c in zip(*found)) if found else (np.empty(0, np.int64),) * 4
 
 
-def repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def repeats(batches: Iterator[pa.RecordBatch], merged: bool = False) -> Iterator[pa.RecordBatch]:
     """Occurrences (key, start, end, gram, repeat) of maximal repeats among contexts in the order of
-    their first bytes."""
+    their first bytes; merged, the occurrences around one position become one span (repeat 0)."""
     held, rows = [], 0
 
     def scan(table: pa.Table) -> pa.RecordBatch:
@@ -135,6 +136,12 @@ def repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         around = np.frombuffer(b"".join(table["around"].take(first).to_pylist()), np.uint8).reshape(-1, LEFT + RIGHT)
         gram, key, at = gram[first], key[first], at[first]
         repeat, row, before, after = maximal_repeats(around, gram)
+        if merged:  # all of them contain the position, so they add up to one span
+            reach = np.zeros((2, len(gram)), np.int64)
+            np.maximum.at(reach[0], row, before)
+            np.maximum.at(reach[1], row, after)
+            row = np.flatnonzero(reach[1])
+            repeat, before, after = np.zeros(len(row)), *reach[:, row]
         return pa.record_batch([pa.array(c.astype(np.int64)) for c in (
             key[row], at[row] - before, at[row] + after, gram[row], repeat)], ["key", "start", "end", "gram", "repeat"])
 
@@ -152,18 +159,18 @@ def repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield scan(pa.Table.from_batches(held))
 
 
-def repeated_passages(texts: DataFrame) -> DataFrame:
+def repeated_passages(texts: DataFrame, merged: bool = False) -> DataFrame:
     """All occurrences (key, start, end, gram, repeat) of maximal repeats of LENGTH or more bytes
     in texts (key, text), where equal texts have equal keys and count once. Occurrences with the
-    same (gram, repeat) in one task are one repeat; start and end are bytes, end exclusive."""
+    same (gram, repeat) are one repeat; start and end are bytes, end exclusive. Merged, there is
+    one span for all repeats around a position."""
     found = texts.select("key", F.explode(anchor_list("text")).alias("a")).select("key", "a.*")
-    place = F.xxhash64("key", "at")
-    twice = found.groupBy("gram").agg(F.min(place).alias("one"), F.max(place).alias("other")).where("one < other").select("gram")
-    places = found.join(twice, "gram").groupBy("key").agg(F.collect_set("at").alias("places"))
-    around = texts.join(places, "key").select("key", "text", "places").mapInArrow(
-        contexts, "gram long, key long, at int, around binary")
+    place, same = F.xxhash64("key", "at"), Window.partitionBy("gram")
+    twice = found.withColumn("one", F.min(place).over(same)).withColumn("other", F.max(place).over(same)).where("one < other")
+    places = twice.groupBy("key").agg(F.collect_set("at").alias("places"))
+    around = texts.join(places, "key").mapInArrow(contexts, "gram long, key long, at int, around binary")
     return around.repartition("gram").sortWithinPartitions("gram").mapInArrow(
-        repeats, "key long, start long, end long, gram long, repeat long")
+        partial(repeats, merged=merged), "key long, start long, end long, gram long, repeat long")
 
 
 def cut_spans(text: Column, spans: Column) -> Column:
@@ -196,7 +203,7 @@ def without_repeats(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
     """
     text = F.coalesce(F.col(text), F.lit(""))
     rows = documents.select(F.col(doc_id).alias("doc_id"), text.alias("text"), F.xxhash64(text).alias("key"))
-    found = repeated_passages(rows.select("key", "text")).groupBy("key").agg(
+    found = repeated_passages(rows, merged=True).groupBy("key").agg(
         F.collect_set(F.struct("start", "end")).alias("spans"))
     copies = rows.select("key", F.octet_length("text").cast("long").alias("size")).groupBy("key").agg(
         F.count("*").alias("copies"), F.first("size").alias("size")).where(f"copies > 1 and size >= {LENGTH}")

@@ -33,7 +33,7 @@ def activity_rollup(activity: DataFrame, grain: str = "day", dimensions: tuple[s
     Documents are first reduced to one row per (bucket, dimensions, user) with their count,
     so the subtotal expansion runs over that much smaller frame.
     """
-    docs = distinct_documents(activity).where(F.col("timestamp").isNotNull())
+    docs = distinct_documents(activity.where(F.col("timestamp").isNotNull()))
     if grain == "day":
         bucket = utc_date("timestamp")
     elif grain == "hour":
@@ -51,14 +51,14 @@ def activity_rollup(activity: DataFrame, grain: str = "day", dimensions: tuple[s
 
 def referrer_daily_views(activity: DataFrame) -> DataFrame:
     """Page views and distinct visitors per UTC day and referrer (NULL = direct traffic)."""
-    views = distinct_documents(activity).where((F.col("action") == "page_view") & F.col("timestamp").isNotNull())
+    views = distinct_documents(activity.where((F.col("action") == "page_view") & F.col("timestamp").isNotNull()))
     return views.groupBy(utc_date("timestamp").alias("day"), F.col("metadata.referrer").alias("referrer")).agg(
         F.count(F.lit(1)).alias("views"), F.count_distinct("user_id").alias("visitors"))
 
 
 def daily_active_users(activity: DataFrame) -> DataFrame:
     """Exact distinct users, documents and anonymous documents per UTC day."""
-    docs = distinct_documents(activity).where(F.col("timestamp").isNotNull())
+    docs = distinct_documents(activity.where(F.col("timestamp").isNotNull()))
     return docs.groupBy(utc_date("timestamp").alias("day")).agg(
         F.count_distinct("user_id").alias("active_users"),
         F.count(F.lit(1)).alias("events"),
@@ -68,7 +68,7 @@ def daily_active_users(activity: DataFrame) -> DataFrame:
 def approx_daily_active_users(activity: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Documents (exact) and approximate distinct users per UTC day from HyperLogLog++
     sketches, merged across tasks; ``rsd`` is the relative standard deviation."""
-    docs = distinct_documents(activity).where(F.col("timestamp").isNotNull())
+    docs = distinct_documents(activity.where(F.col("timestamp").isNotNull()))
     return docs.groupBy(utc_date("timestamp").alias("day")).agg(
         F.count(F.lit(1)).alias("events"),
         F.approx_count_distinct("user_id", rsd).alias("approx_active_users"))
@@ -76,7 +76,7 @@ def approx_daily_active_users(activity: DataFrame, rsd: float = 0.02) -> DataFra
 
 def top_pages(activity: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` pages with most page views (ties by page), with distinct visitors."""
-    views = distinct_documents(activity).where(F.col("action") == "page_view")
+    views = distinct_documents(activity.where(F.col("action") == "page_view"))
     per_page = views.groupBy(F.col("metadata.page").alias("page")).agg(
         F.count(F.lit(1)).alias("views"), F.count_distinct("user_id").alias("visitors"))
     return top_k(per_page, k, [F.desc("views"), F.asc("page")]).select("rank", "page", "views", "visitors")
@@ -90,7 +90,7 @@ def registration_funnel(gatherings: DataFrame, activity: DataFrame, registration
     The three user sets are tagged and merged by (event, user) in one shuffle, then
     counted per event; nothing pairs users with each other.
     """
-    views = (distinct_documents(activity).where(F.col("action") == "page_view")
+    views = (distinct_documents(activity.where(F.col("action") == "page_view"))
              .select(event_key("event_id").alias("id"), user_key("user_id").alias("user"))
              .where(F.col("id").isNotNull() & F.col("user").isNotNull())
              .select("id", "user", F.lit(1).alias("v"), F.lit(0).alias("r"), F.lit(0).alias("b")))
@@ -115,7 +115,7 @@ def cross_source_event_activity(gatherings: DataFrame, accounts: DataFrame, acti
                                 registrations: DataFrame) -> DataFrame:
     """Per event, from the relational tables and the documents together: creator name,
     page views, distinct visitors among them and registration rows."""
-    views = (distinct_documents(activity).where(F.col("action") == "page_view")
+    views = (distinct_documents(activity.where(F.col("action") == "page_view"))
              .select(event_key("event_id").alias("id"), "user_id").where(F.col("id").isNotNull())
              .groupBy("id").agg(F.count(F.lit(1)).alias("page_views"),
                                 F.count_distinct("user_id").alias("unique_visitors")))

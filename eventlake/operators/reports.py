@@ -65,12 +65,10 @@ def daily_ticket_sales(tickets: DataFrame, ds=DEFAULT_DS) -> DataFrame:
 def _registrations_of(registrations: DataFrame, events: DataFrame) -> DataFrame:
     """All-time registration rows per event, for the given events only (0 when none).
 
-    The registrations are first semi-joined to the event ids, so only the candidates'
-    rows are aggregated; a hot event's rows are combined map-side before the shuffle.
+    The registrations are counted before they meet the events, so a hot event's rows are
+    combined in every task before the shuffle.
     """
-    ids = events.select(F.col("id").alias("event_id")).distinct()
-    per_event = (registrations.join(ids, "event_id", "left_semi")
-                 .groupBy(F.col("event_id").alias("id")).agg(F.count(F.lit(1)).alias("registrations")))
+    per_event = registrations.groupBy(F.col("event_id").alias("id")).agg(F.count(F.lit(1)).alias("registrations"))
     return (events.join(per_event, "id", "left")
             .withColumn("registrations", F.coalesce("registrations", F.lit(0)).cast("bigint")))
 
@@ -129,8 +127,7 @@ def calendar_reports(gatherings: DataFrame, registrations: DataFrame, tickets: D
                              F.expr(f"INTERVAL {step}"))).alias("report_date"))
     if as_of is None:
         period_end = F.add_months("report_date", 1) if grain == "month" else F.date_add("report_date", 1)
-        generated = F.date_format(F.to_timestamp(F.date_add(period_end, 1 if grain == "month" else 0))
-                                  + F.expr("INTERVAL 2 HOURS"), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+        generated = F.date_format(F.to_timestamp(period_end) + F.expr("INTERVAL 2 HOURS"), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
     else:
         generated = F.lit(iso_micros(as_of))
 
@@ -163,7 +160,7 @@ def monthly_reports(gatherings: DataFrame, registrations: DataFrame, tickets: Da
                     first, last, as_of=None, k: int = 10) -> DataFrame:
     """The monthly report of every calendar month touching ``first`` to ``last``: the daily
     report's measures over the whole month and the ``k`` events starting in it with most
-    registrations, generated at 02:00 UTC on the second day of the next month."""
+    registrations, generated at 02:00 UTC on the first day of the next month."""
     return calendar_reports(gatherings, registrations, tickets, first, last, "month", as_of, k)
 
 
@@ -187,13 +184,12 @@ def weekly_report(gatherings: DataFrame, registrations: DataFrame, tickets: Data
     start = as_timestamp(as_of) - dt.timedelta(days=7)
     week = gatherings.where(F.col("created_at") >= ts_lit(start)).select("id")
     ids = week.select(F.col("id").alias("event_id")).distinct()
-    # one (event, user) aggregation of the week's registrations feeds both the per-event row
-    # counts and the distinct attendees, so the registrations are read and shuffled once
-    pairs = (registrations.join(ids, "event_id", "left_semi")
-             .groupBy("event_id", "user_id").agg(F.count(F.lit(1)).alias("n")))
-    tix = tickets.join(ids, "event_id", "left_semi")
+    # one (event, user) aggregation of the registrations feeds both the per-event row counts and
+    # the distinct attendees; both child tables are combined per event before any join
+    pairs = (registrations.groupBy("event_id", "user_id").agg(F.count(F.lit(1)).alias("n"))
+             .join(ids, "event_id", "left_semi"))
     a = pairs.groupBy(F.col("event_id").alias("id")).agg(F.sum("n").alias("a"))
-    t = tix.groupBy(F.col("event_id").alias("id")).agg(F.count(F.lit(1)).alias("t"), F.sum("price").alias("s"))
+    t = tickets.groupBy(F.col("event_id").alias("id")).agg(F.count(F.lit(1)).alias("t"), F.sum("price").alias("s"))
     per_event = week.join(a, "id", "left").join(t, "id", "left").select(
         "id", F.coalesce("a", F.lit(0)).alias("a"), F.coalesce("t", F.lit(0)).alias("t"), "s")
     if corrected:
@@ -288,19 +284,22 @@ SELECT DATE '2024-02-15' AS report_date, 'daily' AS report_type,
 FROM ({DAILY_STATUS_COUNTS_SQL}) s, ({DAILY_REGISTRATIONS_SQL}) r, ({DAILY_TICKET_SALES_SQL}) t
 """
 
-# What weekly_report returns for as_of 2024-03-01 00:00:00, joining before aggregating
-# exactly as the legacy report does.
+# What weekly_report returns for as_of 2024-03-01 00:00:00, from each event's a registrations, t
+# tickets and ticket revenue s: a * max(t, 1) registrations and s * max(a, 1) revenue.
 WEEKLY_REPORT_SQL = """
+WITH new_events AS (SELECT id FROM gatherings WHERE created_at >= TIMESTAMPTZ '2024-02-23 00:00:00+00'),
+signups AS (SELECT event_id, user_id FROM registrations WHERE event_id IN (FROM new_events)),
+measures AS (
+    SELECT id, (SELECT COUNT(*) FROM signups WHERE event_id = new_events.id) AS a,
+           (SELECT COUNT(*) FROM tickets WHERE event_id = new_events.id) AS t,
+           (SELECT SUM(price) FROM tickets WHERE event_id = new_events.id) AS s
+    FROM new_events)
 SELECT 'weekly' AS report_type, '2024-02-23T00:00:00.000000' AS week_start,
-       '2024-03-01T00:00:00.000000' AS generated_at,
-       COUNT(DISTINCT e.id) AS total_events,
-       COUNT(DISTINCT r.user_id) AS unique_attendees,
-       COUNT(r.id) AS total_registrations,
-       CAST(COALESCE(SUM(t.price), 0) AS DOUBLE) AS total_revenue
-FROM gatherings e
-LEFT JOIN registrations r ON r.event_id = e.id
-LEFT JOIN tickets t ON t.event_id = e.id
-WHERE e.created_at >= TIMESTAMPTZ '2024-02-23 00:00:00+00'
+       '2024-03-01T00:00:00.000000' AS generated_at, COUNT(*) AS total_events,
+       (SELECT COUNT(DISTINCT user_id) FROM signups) AS unique_attendees,
+       CAST(COALESCE(SUM(a * greatest(t, 1)), 0) AS BIGINT) AS total_registrations,
+       CAST(COALESCE(SUM(s * greatest(a, 1)), 0) AS DOUBLE) AS total_revenue
+FROM measures
 """
 
 # What weekly_report_corrected returns for as_of 2024-03-01 00:00:00.
@@ -366,8 +365,10 @@ LEFT JOIN tk USING (report_date) LEFT JOIN top USING (report_date)
 # What monthly_report returns for January to March 2024, each generated at 02:00 UTC on the
 # second day of the following month.
 MONTHLY_REPORT_SQL = f"""
-WITH months AS (SELECT CAST(d AS DATE) AS report_date
-                FROM generate_series(DATE '2024-01-01', DATE '2024-03-01', INTERVAL 1 MONTH) t(d)),
+WITH times AS (SELECT unnest([created_at, start_time]) AS moment FROM gatherings
+               UNION ALL SELECT created_at FROM registrations UNION ALL SELECT created_at FROM tickets),
+months AS (SELECT CAST(unnest(generate_series(date_trunc('month', MIN({_day('moment')})), date_trunc('month', MAX({_day('moment')})),
+                                              INTERVAL 1 MONTH)) AS DATE) AS report_date FROM times),
 ev AS (SELECT CAST(date_trunc('month', {_day('created_at')}) AS DATE) AS report_date,
               COUNT(*) FILTER (WHERE status IN ('published', 'ongoing', 'completed', 'cancelled')) AS n
        FROM gatherings GROUP BY 1),
@@ -384,7 +385,7 @@ top AS (SELECT report_date,
                list({{'id': id, 'title': title, 'registrations': registrations}} ORDER BY rk) AS top_events
         FROM ranked WHERE rk <= 10 GROUP BY 1)
 SELECT m.report_date, 'monthly' AS report_type,
-       strftime(CAST(m.report_date + INTERVAL 1 MONTH AS TIMESTAMP) + INTERVAL 26 HOUR,
+       strftime(CAST(m.report_date + INTERVAL 1 MONTH AS TIMESTAMP) + INTERVAL 2 HOUR,
                 '%Y-%m-%dT%H:%M:%S.%f') AS generated_at,
        COALESCE(ev.n, 0) AS events_created, COALESCE(rg.n, 0) AS new_registrations,
        COALESCE(tk.n, 0) AS tickets_sold, CAST(COALESCE(tk.rev, 0) AS DOUBLE) AS ticket_revenue,

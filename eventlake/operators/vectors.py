@@ -4,21 +4,10 @@ The collection holds each event's current embedding (latest ``embedded_at``, the
 model name). Retrieval scores by cosine similarity in double precision and ranks by the
 score rounded to 9 decimals, ties by ascending event id, so identical vectors tie.
 
-Two retrieval strategies:
-
-* **Exact** (``exact_top_k``): queries and corpus are hashed into blocks of bounded size;
-  each (query block, corpus block) cell meets in one task, which multiplies the two in
-  NumPy and keeps only each query's best ``k`` (ties at the cut resolved by event id). A
-  small per-query window merges the cells. Cost grows with queries x corpus.
-* **Approximate** (``approx_top_k``): random-hyperplane signatures (SimHash) in several
-  independent tables. Rows are range-partitioned and sorted by (table, signature), and each
-  query takes the ``window`` nearest corpus rows on either side in that order as candidates,
-  scored exactly in the same task. Candidates per query are bounded by
-  ``2 * window * tables`` however many vectors share a signature, so no group is ever
-  expanded into all of its pairs. Cost grows linearly with the corpus.
-
-``nearest`` picks the exact strategy while queries x corpus stays within a checked budget
-of scored pairs and the approximate one beyond it.
+Retrieval is exact at every size: queries and corpus are hashed into blocks of bounded size; each
+(query block, corpus block) cell meets in one task, which multiplies the two in NumPy and keeps only
+each query's best ``k`` (ties at the cut resolved by event id). A small per-query window merges the
+cells. Cost grows with queries x corpus.
 """
 
 from __future__ import annotations
@@ -149,111 +138,10 @@ def exact_top_k(spark: SparkSession, queries: DataFrame, corpus: DataFrame, k: i
     return _rank(candidates, k).select("query_id", "rank", "event_id", "score")
 
 
-def _signature_fn(tables: int, bits: int, dim: int, seed: int):
-    planes = np.random.default_rng(seed).standard_normal((tables * bits, dim))
-    weights = (1 << np.arange(bits - 1, -1, -1)).astype(np.int64)
-
-    def signatures(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            mat = _unit_matrix(pdf["vec"], pdf["norm"])
-            signs = (mat @ planes.T >= 0).reshape(len(pdf), tables, bits).astype(np.int64)
-            sig = (signs * weights).sum(axis=2)
-            n = len(pdf)
-            yield pd.DataFrame({
-                "table": np.tile(np.arange(tables, dtype=np.int32), n),
-                "sig": sig.reshape(-1),
-                "kind": np.repeat(pdf["kind"].to_numpy(np.int32), tables),
-                "id": np.repeat(pdf["id"].to_numpy(np.int64), tables),
-                "vec": np.repeat(pdf["vec"].to_numpy(object), tables),
-                "norm": np.repeat(pdf["norm"].to_numpy(np.float64), tables),
-            })
-
-    return signatures
-
-
-SIGNED_SCHEMA = T.StructType([
-    T.StructField("table", T.IntegerType()),
-    T.StructField("sig", T.LongType()),
-    T.StructField("kind", T.IntegerType()),
-    T.StructField("id", T.LongType()),
-    T.StructField("vec", T.ArrayType(T.FloatType())),
-    T.StructField("norm", T.DoubleType()),
-])
-
-QUERY, CORPUS = 0, 1
-
-
-def _neighbourhood_fn(window: int, exclude_self: bool):
-    """Per range partition, sorted by (table, sig, id): each query row takes the ``window``
-    nearest corpus rows before and after it within the same table, scored exactly."""
-    offsets = np.arange(-window, window)
-
-    def neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        frames = [b for b in batches if not b.empty]
-        if not frames:
-            return
-        pdf = pd.concat(frames, ignore_index=True)
-        for _, grp in pdf.groupby("table", sort=False):
-            grp = grp.sort_values(["sig", "id"], kind="stable")
-            kinds = grp["kind"].to_numpy()
-            cpos = np.flatnonzero(kinds == CORPUS)
-            qpos = np.flatnonzero(kinds == QUERY) if not exclude_self else np.arange(len(grp))
-            if len(cpos) == 0 or len(qpos) == 0:
-                continue
-            unit = _unit_matrix(grp["vec"], grp["norm"])
-            ids = grp["id"].to_numpy(np.int64)
-            j = np.searchsorted(cpos, qpos)
-            idx = j[:, None] + offsets[None, :]
-            valid = (idx >= 0) & (idx < len(cpos))
-            qi = np.repeat(qpos, len(offsets))[valid.reshape(-1)]
-            ci = cpos[idx[valid]]
-            if exclude_self:
-                keep = ids[qi] != ids[ci]
-                qi, ci = qi[keep], ci[keep]
-            sims = np.einsum("ij,ij->i", unit[qi], unit[ci])
-            yield pd.DataFrame({"query_id": ids[qi], "event_id": ids[ci], "score": sims,
-                                "rkey": np.round(sims, SCORE_DECIMALS)})
-
-    return neighbours
-
-
-def approx_top_k(spark: SparkSession, queries: DataFrame | None, corpus: DataFrame, k: int,
-                 tables: int = 32, bits: int = 16, window: int = 16, seed: int = 17,
-                 partitions: int | None = None) -> DataFrame:
-    """Approximate top ``k`` corpus rows per query (``query_id, rank, event_id, score``).
-
-    With ``queries=None`` every corpus row is a query and never its own neighbour. Scores
-    of returned pairs are exact cosines; recall grows with ``tables`` and ``window``.
-    """
-    self_join = queries is None
-    rows = corpus.select("id", "vec", "norm", F.lit(CORPUS).alias("kind"))
-    if not self_join:
-        rows = rows.unionByName(queries.select("id", "vec", "norm", F.lit(QUERY).alias("kind")))
-    probe = rows.select("vec").where(F.col("vec").isNotNull()).first()
-    if probe is None:
-        return spark.createDataFrame([], "query_id bigint, rank int, event_id bigint, score double")
-    dim = len(probe["vec"])
-    signed = rows.mapInPandas(_signature_fn(tables, bits, dim, seed), SIGNED_SCHEMA)
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = signed.repartitionByRange(n_parts, "table", "sig", "id")
-    candidates = ordered.mapInPandas(_neighbourhood_fn(window, self_join), CANDIDATE_SCHEMA)
-    best = candidates.groupBy("query_id", "event_id").agg(F.max("score").alias("score"), F.max("rkey").alias("rkey"))
-    return _rank(best, k).select("query_id", "rank", "event_id", "score")
-
-
-def nearest(spark: SparkSession, queries: DataFrame | None, corpus: DataFrame, k: int,
-            max_exact_pairs: float = 2e10, **approx_options) -> DataFrame:
-    """Top ``k`` corpus rows per query, exact while queries x corpus scored pairs stay
-    within ``max_exact_pairs`` and approximate (``approx_top_k``) beyond. With
-    ``queries=None`` the corpus is matched against itself, never pairing a row with itself."""
-    nc = corpus.count()
-    nq = nc if queries is None else queries.count()
-    if nq * nc <= max_exact_pairs:
-        return exact_top_k(spark, corpus if queries is None else queries, corpus, k,
-                           exclude_self=queries is None, counts=(nq, nc))
-    return approx_top_k(spark, queries, corpus, k, **approx_options)
+def nearest(queries: DataFrame | None, corpus: DataFrame, k: int) -> DataFrame:
+    """Top ``k`` corpus rows per query by exact cosine at every size. With ``queries=None`` the
+    corpus is matched against itself, never pairing a row with itself."""
+    return exact_top_k(corpus.sparkSession, corpus if queries is None else queries, corpus, k, exclude_self=queries is None)
 
 
 def _cosine_sql(a: str, b: str) -> str:

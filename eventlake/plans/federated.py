@@ -50,7 +50,7 @@ def federated_sql(spark: SparkSession, base: str, sql: str = WORKSPACE_ACTIVITY_
     the activity documents and the lake's ``lake_users`` side by side."""
     t = Tables(spark, base)
     table = f"{lake_root or new_run_dir(spark, 'lake')}/users"
-    upsert_by_id(spark, ingest_ops.ingest_users(t.accounts, "2024-01-01"), table)
+    upsert_by_id(spark, t.accounts.select(*ingest_ops.USER_COLUMNS), table)
     sources = {name: getattr(t, name) for name in OPERATIONAL}
     sources["activity_docs"] = t.activity_docs
     sources["lake_users"] = lake.read_lake(spark, table, USER_LAKE_SCHEMA)

@@ -123,7 +123,7 @@ def daily_ingestion(spark: SparkSession, base: str, ds=ops.DEFAULT_DS, lake_root
         ("events", lambda: upsert_by_id(spark, ops.ingest_events(t.gatherings, t.accounts, ds), f"{root}/events")),
         ("users", lambda: upsert_by_id(spark, ops.ingest_users(t.accounts, ds), f"{root}/users")),
         ("analytics_events", lambda: append_documents(
-            spark, ops.flatten_activity(t.activity_docs).where(F.col("timestamp") >= bound),
+            spark, ops.flatten_activity(t.activity_docs.where(F.col("timestamp") >= bound)),
             f"{root}/analytics_events")),
     ]
     def attempt(load):

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlake.functions.time import as_date
+from eventlake.functions.time import as_date, utc_date
 from eventlake.operators import reports as ops
 from eventlake.session import new_run_dir, use_utc
 from eventlake.sources import lake
@@ -50,8 +50,9 @@ def period_reports(spark: SparkSession, base: str) -> DataFrame:
 
 
 def store_reports(spark: SparkSession, reports: DataFrame, table: str) -> None:
-    """Store report rows in the dashboard table, replacing only their report dates."""
-    lake.overwrite_partitions(reports, table, ["report_date"])
+    """Store report rows in the dashboard table, replacing only the same kind of report for the
+    same dates."""
+    lake.overwrite_partitions(reports, table, ["report_type", "report_date"])
 
 
 def read_reports(spark: SparkSession, table: str) -> DataFrame:
@@ -82,12 +83,16 @@ def report_table_refresh(spark: SparkSession, base: str, first="2024-01-01", las
         (F.col("report_date") >= F.lit(as_date(first))) & (F.col("report_date") <= F.lit(as_date(last))))
 
 
-def monthly_report(spark: SparkSession, base: str, first="2024-01-01", last="2024-03-31",
-                   table: str | None = None) -> DataFrame:
-    """Compute the monthly report of every month from ``first`` to ``last``, store the rows
-    in the report table beside the daily ones (replacing only those months' rows) and
-    return them as stored."""
+def monthly_report(spark: SparkSession, base: str, first=None, last=None, table: str | None = None) -> DataFrame:
+    """Compute the monthly report of every month from ``first`` to ``last`` (by default, all
+    months in which something was created or an event starts), store the rows in the report
+    table beside the daily ones (replacing only those months' rows) and return them as stored."""
     t = _tables(spark, base)
+    if first is None or last is None:
+        times = t.gatherings.select(F.explode(F.array("created_at", "start_time")).alias("at")).union(
+            t.registrations.select("created_at")).union(t.tickets.select("created_at"))
+        span = times.agg(F.min(utc_date("at")).alias("first"), F.max(utc_date("at")).alias("last")).first()
+        first, last = first or span.first, last or span.last
     table = table or f"{new_run_dir(spark, 'reports')}/monthly_report"
     rows = ops.monthly_reports(t.gatherings, t.registrations, t.tickets, first, last)
     store_reports(spark, rows, table)

@@ -41,7 +41,7 @@ def approx_vector_top_k(spark: SparkSession, base: str, k: int = 10) -> DataFram
     """Nearest events per search query: exact while the query set times the corpus fits the
     scoring budget, signature-based candidates beyond it."""
     t = _tables(spark, base)
-    return ops.nearest(spark, _queries(t), _corpus(t), k)
+    return ops.nearest(_queries(t), _corpus(t), k)
 
 
 def semantic_event_search(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
@@ -63,5 +63,5 @@ def semantic_event_search(spark: SparkSession, base: str, k: int = 5) -> DataFra
 def similar_events(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
     """For each event with a usable embedding, the ``k`` most similar other events."""
     t = _tables(spark, base)
-    top = ops.nearest(spark, None, _corpus(t), k)
+    top = ops.nearest(None, _corpus(t), k)
     return top.select(F.col("query_id").alias("event_id"), "rank", F.col("event_id").alias("neighbor_id"), "score")

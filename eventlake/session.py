@@ -51,9 +51,9 @@ def use_utc(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    On a cluster this setting points at storage every executor can reach. Only when no
-    checkpoint folder is known at all (a bare local session) do we create a private one and
-    register it with ``setCheckpointDir``, so later calls in the same session reuse it.
+    On a cluster this setting must point at storage every executor can reach. Only a local
+    session without any checkpoint folder gets a private one, registered with
+    ``setCheckpointDir`` so that later calls in the same session reuse it.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -61,6 +61,8 @@ def shared_dir(spark: SparkSession) -> str:
     registered = spark.sparkContext.getCheckpointDir()
     if registered:
         return registered.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="eventlake-"))
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 

@@ -75,11 +75,11 @@ def test_day_without_events_gives_zeros_and_empty_top(spark, sf01):
 def test_monthly_report_matches_sql(spark, request, sf):
     base = request.getfixturevalue(sf)
     df = plans.monthly_report(spark, base)
-    assert assert_same_rows(df, duck(base), ops.MONTHLY_REPORT_SQL) == 3
+    assert assert_same_rows(df, duck(base), ops.MONTHLY_REPORT_SQL) > 3
 
 
 def test_monthly_measures_sum_their_days(spark, sf01):
-    months = {r.report_date: r for r in plans.monthly_report(spark, sf01).collect()}
+    months = {r.report_date: r for r in plans.monthly_report(spark, sf01, "2024-01-01", "2024-03-31").collect()}
     days = plans.report_table_refresh(spark, sf01).collect()
     for m, row in months.items():
         mine = [d for d in days if (d.report_date.year, d.report_date.month) == (m.year, m.month)]
@@ -87,3 +87,14 @@ def test_monthly_measures_sum_their_days(spark, sf01):
         assert row.new_registrations == sum(d.new_registrations for d in mine)
         assert row.tickets_sold == sum(d.tickets_sold for d in mine)
         assert abs(row.ticket_revenue - sum(d.ticket_revenue for d in mine)) < 1e-6 * max(1.0, row.ticket_revenue)
+
+
+@pytest.mark.parametrize("daily_first", [True, False])
+def test_daily_and_monthly_rows_share_a_table(spark, sf01, tmp_path, daily_first):
+    table = str(tmp_path / "reports")
+    jobs = [lambda: plans.report_table_refresh(spark, sf01, table=table), lambda: plans.monthly_report(spark, sf01, table=table)]
+    counts = [job().count() for job in (jobs if daily_first else jobs[::-1])]
+    stored = {r.report_type: r["count"] for r in plans.read_reports(spark, table).groupBy("report_type").count().collect()}
+    assert stored["daily"] == 91 and sum(stored.values()) >= max(counts) and stored["monthly"] > 3
+    january = plans.read_reports(spark, table).where("report_type = 'monthly' and report_date = '2024-01-01'").first()
+    assert january.generated_at == "2024-02-01T02:00:00.000000"

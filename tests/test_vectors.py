@@ -77,12 +77,12 @@ def test_exact_top_k_in_blocks_equals_one_block(spark, sf01):
         sorted((r.query_id, r.rank, r.event_id) for r in many)
 
 
-def test_signature_candidates_score_exactly(spark, sf01):
+def test_nearest_scores_exactly(spark, sf01):
     t = Tables(spark, sf01)
     corpus = ops.searchable(ops.current_vectors(t.event_vectors), "event_id")
     ids, mat = _brute(spark, sf01)
     pos = {e: i for i, e in enumerate(ids)}
-    rows = ops.approx_top_k(spark, None, corpus, 5, tables=32, bits=16, window=16).collect()
+    rows = ops.nearest(None, corpus, 5).collect()
     got = {}
     for r in rows:
         got.setdefault(r.query_id, []).append(r.event_id)
@@ -111,5 +111,5 @@ def test_empty_corpus_gives_no_rows(spark, sf001):
     t = Tables(spark, sf001)
     corpus = ops.searchable(ops.current_vectors(t.event_vectors), "event_id").where("false")
     queries = ops.searchable(t.search_queries, "query_id")
-    assert ops.approx_top_k(spark, queries, corpus, 5).count() == 0
+    assert ops.nearest(queries, corpus, 5).count() == 0
     assert ops.exact_top_k(spark, queries, corpus, 5).count() == 0

@@ -25,7 +25,7 @@ from eventlake.llm.merges import SPACE, byte_letters, merge, merge_rules
 WORDS = regex.compile(
     rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+"
     rf"|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
-# Remembered pieces per Python worker; the memory starts anew when it is full.
+# Pieces that a Python worker remembers before it drops those not used since the last time.
 MAX_PIECES = 150_000
 
 
@@ -33,14 +33,17 @@ class Pieces(dict):
     """Token ids of each piece of text, encoded when first asked for."""
 
     def __init__(self, letters: list[int], rules: dict):
-        self.letters, self.rules = letters, rules
+        self.letters, self.rules, self.older = letters, rules, {}
 
     def __missing__(self, piece: bytes) -> tuple[int, ...]:
         if len(self) >= MAX_PIECES:
+            self.older = dict(self)
             self.clear()
-        words = WORDS.findall(piece.decode("utf-8", "surrogatepass"))
-        ids = tuple(t for w in words for t in merge(
-            [self.letters[b] for b in w.encode("utf-8", "surrogatepass")], self.rules))
+        ids = self.older.pop(piece, None)
+        if ids is None:
+            words = WORDS.findall(piece.decode("utf-8", "surrogatepass"))
+            ids = tuple(t for w in words for t in merge(
+                [self.letters[b] for b in w.encode("utf-8", "surrogatepass")], self.rules))
         self[piece] = ids
         return ids
 
@@ -131,7 +134,7 @@ def decode(ids: Column | str, definition: str) -> Column:
     @F.arrow_udf("string")
     def texts(rows: pa.Array) -> pa.Array:
         own = decoder(definition)
-        return pa.array((None if not r.is_valid else b"".join([own.get(i, b"") for i in r.values.to_pylist()]).decode(
+        return pa.array((None if not r.is_valid else b"".join([own.get(i, b"") for i in r.values.to_numpy(zero_copy_only=False).tolist()]).decode(
             "utf-8", "replace") for r in rows), pa.string())
 
     return texts(ids)

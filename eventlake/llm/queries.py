@@ -29,11 +29,11 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     ids and of the decoded text. A null text counts as empty."""
     definition = vocabulary("byte_bpe_50k.json")
     documents = spark.read.parquet(f"{folder}/documents.parquet")
-    encoded = documents.select("doc_id", bpe.encode("text", definition).alias("ids"))
+    encoded = documents.select("doc_id", bpe.round_trip("text", definition).alias("both")).select("doc_id", "both.*")
     return encoded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode("ids", definition), 256).alias("decoded_sha256"))
+        F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def held_out() -> Column:

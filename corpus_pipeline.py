@@ -45,9 +45,9 @@ def mixed_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 def encoded_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of each document, and whether they decode to its text."""
     definition = vocabulary("byte_bpe_50k.json")
-    ids = docs.withColumn("ids", bpe.encode("text", definition))
-    return ids.select("doc_id", "lang", "source", "ids", F.size("ids").alias("n_tokens"), (
-        bpe.decode("ids", definition) == F.coalesce("text", F.lit(""))).alias("intact"))
+    both = docs.select("doc_id", "lang", "source", "text", bpe.round_trip("text", definition).alias("both"))
+    return both.select("doc_id", "lang", "source", "both.ids", F.size("both.ids").alias("n_tokens"), (
+        F.col("both.decoded") == F.coalesce("text", F.lit(""))).alias("intact"))
 
 
 STAGES = [

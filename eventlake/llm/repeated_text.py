@@ -15,10 +15,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.llm.hashing import range_hashes
+from eventlake.session import ensure_checkpoint_dir
 
 LENGTH, GRAM = 200, 40
 # Bytes before and after a position that a string represented by it can reach.
@@ -159,16 +160,23 @@ def repeats(batches: Iterator[pa.RecordBatch], merged: bool = False) -> Iterator
         yield scan(pa.Table.from_batches(held))
 
 
-def repeated_passages(texts: DataFrame, merged: bool = False) -> DataFrame:
+def repeated_passages(texts: DataFrame, merged: bool = False, copy: str = "key") -> DataFrame:
     """All occurrences (key, start, end, gram, repeat) of maximal repeats of LENGTH or more bytes
-    in texts (key, text), where equal texts have equal keys and count once. Occurrences with the
-    same (gram, repeat) are one repeat; start and end are bytes, end exclusive. Merged, there is
-    one span for all repeats around a position."""
-    found = texts.select("key", F.explode(anchor_list("text")).alias("a")).select("key", "a.*")
-    place, same = F.xxhash64("key", "at"), Window.partitionBy("gram")
-    twice = found.withColumn("one", F.min(place).over(same)).withColumn("other", F.max(place).over(same)).where("one < other")
-    places = twice.groupBy("key").agg(F.collect_set("at").alias("places"))
-    around = texts.join(places, "key").mapInArrow(contexts, "gram long, key long, at int, around binary")
+    in texts (key, text), where equal texts have equal keys and count once. Occurrences with
+    the same (gram, repeat) are one repeat; start and end are bytes, end exclusive. Merged, there is
+    one span for all repeats around a position. A column `copy` that tells equal texts apart lets one
+    of them stand for all early on."""
+    ensure_checkpoint_dir(texts.sparkSession)
+    texts = texts.select("key", F.col(copy).alias("copy"), "text")
+    found = texts.select("key", "copy", anchor_list("text").alias("anchors")).where(F.size("anchors") > 0).checkpoint()
+    found = found.select("key", "copy", F.explode("anchors").alias("a")).select("key", "copy", "a.*")
+    # Aggregated before the shuffle, so a passage of very many texts is no large group here.
+    place = F.xxhash64("key", "at")
+    twice = found.groupBy("gram").agg(F.min(place).alias("one"), F.max(place).alias("other")).where("one < other").select("gram")
+    places = found.join(twice, "gram", "left_semi").groupBy("key").agg(
+        F.collect_set("at").alias("places"), F.min("copy").alias("first_copy"))
+    around = texts.join(places, "key").where(F.col("copy").eqNullSafe(F.col("first_copy"))).mapInArrow(
+        contexts, "gram long, key long, at int, around binary")
     return around.repartition("gram").sortWithinPartitions("gram").mapInArrow(
         partial(repeats, merged=merged), "key long, start long, end long, gram long, repeat long")
 
@@ -203,7 +211,7 @@ def without_repeats(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
     """
     text = F.coalesce(F.col(text), F.lit(""))
     rows = documents.select(F.col(doc_id).alias("doc_id"), text.alias("text"), F.xxhash64(text).alias("key"))
-    found = repeated_passages(rows, merged=True).groupBy("key").agg(
+    found = repeated_passages(rows, merged=True, copy="doc_id").groupBy("key").agg(
         F.collect_set(F.struct("start", "end")).alias("spans"))
     copies = rows.select("key", F.octet_length("text").cast("long").alias("size")).groupBy("key").agg(
         F.count("*").alias("copies"), F.first("size").alias("size")).where(f"copies > 1 and size >= {LENGTH}")

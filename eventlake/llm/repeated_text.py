@@ -98,9 +98,9 @@ def intervals(prefix: list[int]) -> Iterator[tuple[int, int, int]]:
             stack.append((length, first))
 
 
-def maximal_repeats(around: np.ndarray, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Occurrences of all repeats of LENGTH or more bytes among contexts (a byte matrix): repeat
-    number, row, bytes before the row's position, and bytes from it on."""
+def maximal_repeats(around: np.ndarray, grams: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Occurrences of the repeats of LENGTH or more bytes among contexts (a byte matrix), interval by
+    interval: repeat number, row, bytes before the row's position, and bytes from it on."""
     order = np.lexsort((np.ascontiguousarray(around[:, LEFT:]).view(f"S{RIGHT}")[:, 0], grams))
     sorted_ = around[order]
     right, left = sorted_[:, LEFT:], np.ascontiguousarray(sorted_[:, LEFT - 1::-1])
@@ -108,7 +108,7 @@ def maximal_repeats(around: np.ndarray, grams: np.ndarray) -> tuple[np.ndarray,
     prefix = np.minimum(common_prefix(right[:-1], right[1:]), np.minimum(room[1][:-1], room[1][1:]))
     prefix[(grams[order][:-1] != grams[order][1:]) | (prefix < GRAM)] = 0
     by_left = left.view(f"S{LEFT}")[:, 0]
-    repeat, found = 0, []
+    repeat = 0
     for common, first, last in intervals(prefix.tolist()):
         members = np.arange(first, last + 1)
         members = members[np.argsort(by_left[first:last + 1], kind="stable")]
@@ -120,9 +120,29 @@ def maximal_repeats(around: np.ndarray, grams: np.ndarray) -> tuple[np.ndarray,
         run = np.cumsum(~np.concatenate([[False], long_]))
         reach = np.maximum(np.append(shared * long_, 0), np.insert(shared * long_, 0, 0))
         kept = np.append(long_, False) | np.insert(long_, 0, False)
-        found.append((run[kept] + repeat, order[members[kept]], reach[kept], np.full(kept.sum(), common)))
+        yield run[kept] + repeat, order[members[kept]], reach[kept], np.full(kept.sum(), common)
         repeat += run[-1] + 1
-    return tuple(np.concatenate(c) for c in zip(*found)) if found else (np.empty(0, np.int64),) * 4
+
+
+def reaches(around: pa.Array, grams: np.ndarray) -> np.ndarray:
+    """How far repeats reach before and from the position of each context, 0 without any.
+
+    All repeats around a position contain it, so they add up to one span. Equal contexts are
+    compared with the others only once.
+    """
+    coded = around.dictionary_encode()
+    which = coded.indices.to_numpy()
+    _, first, copies = np.unique(which, return_index=True, return_counts=True)
+    contexts_ = matrix(coded.dictionary)
+    room = np.stack([(side != PAD[0]).sum(1) for side in (contexts_[:, :LEFT], contexts_[:, LEFT:])])
+    reach = room * ((copies > 1) & (room.sum(0) >= LENGTH))
+    for _, row, before, after in maximal_repeats(contexts_, grams[first]):
+        reach[:, row] = np.maximum(reach[:, row], [before, after])
+    return reach[:, which]
+
+
+def matrix(around: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(around.to_pylist()), np.uint8).reshape(-1, LEFT + RIGHT)
 
 
 def repeats(batches: Iterator[pa.RecordBatch], merged: bool = False) -> Iterator[pa.RecordBatch]:
@@ -133,15 +153,15 @@ def repeats(batches: Iterator[pa.RecordBatch], merged: bool = False) -> Iterator
     def scan(table: pa.Table) -> pa.RecordBatch:
         gram, key, at = (table[c].to_numpy() for c in ("gram", "key", "at"))
         _, first = np.unique(np.stack([gram, key, at]), axis=1, return_index=True)  # equal texts may come twice
-        around = np.frombuffer(b"".join(table["around"].take(first).to_pylist()), np.uint8).reshape(-1, LEFT + RIGHT)
+        around = table["around"].take(first).combine_chunks()
         gram, key, at = gram[first], key[first], at[first]
-        repeat, row, before, after = maximal_repeats(around, gram)
-        if merged:  # all of them contain the position, so they add up to one span
-            reach = np.zeros((2, len(gram)), np.int64)
-            np.maximum.at(reach[0], row, before)
-            np.maximum.at(reach[1], row, after)
+        if merged:
+            reach = reaches(around, gram)
             row = np.flatnonzero(reach[1])
             repeat, before, after = np.zeros(len(row)), *reach[:, row]
+        else:
+            found = [(np.empty(0, np.int64),) * 4, *maximal_repeats(matrix(around), gram)]
+            repeat, row, before, after = (np.concatenate(c) for c in zip(*found))
         return pa.record_batch([pa.array(c.astype(np.int64)) for c in (
             key[row], at[row] - before, at[row] + after, gram[row], repeat)], ["key", "start", "end", "gram", "repeat"])
 

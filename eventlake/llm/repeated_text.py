@@ -6,6 +6,9 @@ positions form a sparse suffix array: those with equal first bytes meet in one t
 and a stack scan over their common prefixes yields the tree of prefix intervals. Within an interval,
 occurrences are grouped by how far they also agree to the left; a group whose members are preceded
 by different bytes is a maximal repeat and is reported with all its occurrences.
+
+First bytes that very many texts share would bring too many suffixes to one task. To remove repeats,
+the strings around those are compared by hash instead, which any number of tasks can share.
 """
 
 from __future__ import annotations
@@ -19,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlake.llm.hashing import range_hashes
+from eventlake.session import ensure_checkpoint_dir
 
 LENGTH, GRAM = 200, 40
 # Bytes before and after a position that a string represented by it can reach.
@@ -28,6 +32,11 @@ RUN = 15_000
 # Fills contexts beyond the ends of a text; no UTF-8 text has this byte.
 PAD = b"\xff"
 PIECE = 1 << 20
+# Copies of a text, or positions with equal first bytes, from which on they are not gathered in one
+# task. The positions are estimated from one in SAMPLE texts; results do not depend on it.
+COMMON, SAMPLE = 2_000, 16
+# Tells strings apart whose hashes are equal by chance.
+SYMBOLS = np.random.default_rng(1).integers(0, 1 << 63, 256, np.uint64)
 
 
 def slide(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
@@ -54,11 +63,13 @@ def anchors(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return places, np.concatenate(hashes)[first]
 
 
-def anchor_list(text: Column | str) -> Column:
-    """Anchors of a text as array<struct<gram, at>>."""
+def anchor_list(text: Column | str, without: np.ndarray) -> Column:
+    """Anchors of a text as array<struct<gram, at>>, leaving out some grams."""
     @F.arrow_udf("array<struct<gram:bigint,at:int>>")
     def listed(texts: pa.Array) -> pa.Array:
         found = [anchors(np.frombuffer((t.as_py() or "").encode("utf-8", "surrogatepass"), np.uint8)) for t in texts]
+        if len(without):
+            found = [(at[keep], gram[keep]) for at, gram in found for keep in [~np.isin(gram.view(np.int64), without)]]
         offsets = np.cumsum([0, *(len(at) for at, _ in found)], dtype=np.int32)
         at, gram = (np.concatenate([*(f[i] for f in found), np.empty(0, kind)]).astype(kind) for i, kind in ((0, np.int32), (1, np.uint64)))
         return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays([gram.view(np.int64), at], ["gram", "at"]))
@@ -66,13 +77,26 @@ def anchor_list(text: Column | str) -> Column:
     return listed(text)
 
 
-def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes around each listed position of each text: LEFT before it and RIGHT from it on."""
+def outermost(at: list[int], around: list[bytes]) -> list[int]:
+    """The first and last of equal contexts in every LENGTH bytes of a text. They repeat as a whole
+    and overlap, so the spans of these two cover those between them, as in a long line of dashes."""
+    ends = {}
+    for i, found in enumerate(zip(around, (p // LENGTH for p in at))):
+        ends[found] = (ends.get(found, (i,))[0], i)
+    return sorted({i for both in ends.values() for i in both})
+
+
+def contexts(batches: Iterator[pa.RecordBatch], merged: bool = False) -> Iterator[pa.RecordBatch]:
+    """The bytes around each listed position of each text: LEFT before it and RIGHT from it on.
+    Merged, positions whose spans others cover are left out."""
     for batch in batches:
         for key, text, places in zip(*(batch.column(c) for c in ("key", "text", "places"))):
             raw = PAD * LEFT + text.as_py().encode("utf-8", "surrogatepass") + PAD * RIGHT
-            at = places.values.to_numpy(zero_copy_only=False)
+            at = np.sort(places.values.to_numpy(zero_copy_only=False))
             around = [raw[p:p + LEFT + RIGHT] for p in at.tolist()]
+            if merged and len(set(around)) < len(around):
+                kept = outermost(at.tolist(), around)
+                at, around = at[kept], [around[i] for i in kept]
             gram = range_hashes(np.frombuffer(b"".join(around), np.uint8), np.arange(len(at)) * (LEFT + RIGHT) + LEFT,
                                 np.arange(len(at)) * (LEFT + RIGHT) + LEFT + GRAM)
             yield pa.record_batch([pa.array(gram.view(np.int64)), pa.array(np.full(len(at), key.as_py())), pa.array(at, pa.int32()),
@@ -179,16 +203,91 @@ def repeats(batches: Iterator[pa.RecordBatch], merged: bool = False) -> Iterator
         yield scan(pa.Table.from_batches(held))
 
 
-def repeated_passages(texts: DataFrame, merged: bool = False) -> DataFrame:
+def strings_around(batches: Iterator[pa.RecordBatch], grams: np.ndarray, known: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Strings of LENGTH bytes (key, start, hash, other, known) that hold an anchor with one of the
+    grams. Of those known to repeat, the first and last in every LENGTH bytes stand for all."""
+    rows, size = [], 0
+
+    def packed() -> pa.RecordBatch:
+        return pa.record_batch([pa.array(np.concatenate(c)) for c in zip(*rows)], ["key", "start", "hash", "other", "known"])
+
+    for batch in batches:
+        for key, text in zip(batch.column("key").to_pylist(), batch.column("text")):
+            codes = np.frombuffer(text.as_py().encode("utf-8", "surrogatepass"), np.uint8)
+            at, gram = anchors(codes)
+            at = at[np.isin(gram.view(np.int64), grams)]
+            if not len(at):
+                continue
+            # A string holds an anchor if it starts at most LEFT bytes before it.
+            steps = np.bincount(np.maximum(at - LEFT, 0), minlength=len(codes) + 1) - np.bincount(at + 1, minlength=len(codes) + 1)
+            starts = np.flatnonzero(np.cumsum(steps)[:len(codes) - LENGTH + 1])
+            for first in range(0, len(codes), PIECE):
+                start = starts[slice(*np.searchsorted(starts, [first, first + PIECE]))]
+                if not len(start):
+                    continue
+                piece = codes[first:first + PIECE + LENGTH - 1]
+                hashes, other = (range_hashes(c, start - first, start - first + LENGTH).view(np.int64) for c in (piece, SYMBOLS[piece]))
+                sure = np.isin(hashes, known)
+                keep = ~sure
+                part = start[sure] // LENGTH
+                edge = np.append(True, part[1:] != part[:-1])[:len(part)]
+                keep[np.flatnonzero(sure)[edge | np.append(edge[1:], True)[:len(part)]]] = True
+                rows.append([np.full(keep.sum(), key), start[keep], hashes[keep], other[keep], sure[keep]])
+                size += keep.sum()
+                if size >= PIECE:
+                    yield packed()
+                    rows, size = [], 0
+    if rows:
+        yield packed()
+
+
+def common_repeats(texts: DataFrame, sample: DataFrame, grams: np.ndarray) -> DataFrame:
+    """Spans (key, start, end) of all strings of LENGTH bytes that repeat and hold an anchor with
+    one of the grams. Strings that the sample shows to be common are not compared again."""
+    kind = "key long, start long, hash long, other long, known boolean"
+    place = F.xxhash64("key", "start")
+    common = sample.mapInArrow(partial(strings_around, grams=grams, known=np.empty(0, np.int64)), kind).groupBy("hash", "other").agg(
+        F.count("*").alias("n"), F.min(place).alias("one"), F.max(place).alias("last")).where(F.col("n") >= least()).where("one < last")
+    strings = texts.mapInArrow(partial(strings_around, grams=grams, known=longs(common.select("hash"))), kind)
+    # Only the others need to meet; the known ones are spread by where they stand.
+    same = Window.partitionBy("hash", "other", F.when(F.col("known"), place))
+    found = strings.withColumn("one", F.min(place).over(same)).withColumn("last", F.max(place).over(same)).where("known or one < last")
+    # Strings that start within LENGTH bytes overlap or touch, so they add up to one span.
+    return found.groupBy("key", F.floor(F.col("start") / LENGTH)).agg(
+        F.min("start").alias("start"), (F.max("start") + LENGTH).alias("end")).select("key", "start", "end")
+
+
+def longs(column: DataFrame) -> np.ndarray:
+    return column.toArrow().column(0).to_numpy().astype(np.int64)
+
+
+def least() -> int:
+    """How often something common occurs in the sample."""
+    return max(2, COMMON // SAMPLE)
+
+
+def repeated_spans(texts: DataFrame) -> DataFrame:
+    """Spans (key, start, end) that add up to all strings of LENGTH bytes that repeat in texts
+    (key, text), however many texts share one."""
+    sample = texts.where(F.pmod("key", F.lit(SAMPLE)) == 0)
+    grams = longs(sample.select(F.explode(anchor_list("text", np.empty(0, np.int64))).alias("a")).groupBy("a.gram").count().where(
+        F.col("count") >= least()).select("gram"))
+    rare = repeated_passages(texts, merged=True, without=grams).select("key", "start", "end")
+    return rare.union(common_repeats(texts, sample, grams)) if len(grams) else rare
+
+
+def repeated_passages(texts: DataFrame, merged: bool = False, without: np.ndarray = np.empty(0, np.int64)) -> DataFrame:
     """All occurrences (key, start, end, gram, repeat) of maximal repeats of LENGTH or more bytes
     in texts (key, text), where equal texts have equal keys and count once. Occurrences with the
     same (gram, repeat) are one repeat; start and end are bytes, end exclusive. Merged, there is
-    one span for all repeats around a position."""
-    found = texts.select("key", F.explode(anchor_list("text")).alias("a")).select("key", "a.*")
+    one span for all repeats around a position. Repeats around the grams in without are left out;
+    all positions with one of the other grams meet in one task."""
+    found = texts.select("key", F.explode(anchor_list("text", without)).alias("a")).select("key", "a.*")
     place, same = F.xxhash64("key", "at"), Window.partitionBy("gram")
     twice = found.withColumn("one", F.min(place).over(same)).withColumn("other", F.max(place).over(same)).where("one < other")
     places = twice.groupBy("key").agg(F.collect_set("at").alias("places"))
-    around = texts.join(places, "key").mapInArrow(contexts, "gram long, key long, at int, around binary")
+    around = texts.join(places, "key").mapInArrow(
+        partial(contexts, merged=merged), "gram long, key long, at int, around binary")
     return around.repartition("gram").sortWithinPartitions("gram").mapInArrow(
         partial(repeats, merged=merged), "key long, start long, end long, gram long, repeat long")
 
@@ -221,13 +320,20 @@ def without_repeats(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
     Null texts are empty. Texts that occur more than once and are long enough vanish. Texts are
     told apart by a 64-bit hash of their content.
     """
+    ensure_checkpoint_dir(documents.sparkSession)
     text = F.coalesce(F.col(text), F.lit(""))
     rows = documents.select(F.col(doc_id).alias("doc_id"), text.alias("text"), F.xxhash64(text).alias("key"))
-    found = repeated_passages(rows, merged=True).groupBy("key").agg(
-        F.collect_set(F.struct("start", "end")).alias("spans"))
-    copies = rows.select("key", F.octet_length("text").cast("long").alias("size")).groupBy("key").agg(
-        F.count("*").alias("copies"), F.first("size").alias("size")).where(f"copies > 1 and size >= {LENGTH}")
+    size = F.octet_length("text").cast("long")
+    copies = rows.groupBy("key").agg(F.count("*").alias("copies"), F.first(size).alias("size")).where("copies > 1")
+    # One copy stands for all of a text that is common; the others need no comparison.
+    common = F.broadcast(copies.where(F.col("copies") >= COMMON).select("key").checkpoint())
+    single, many = rows.join(common, "key", "left_anti"), rows.join(common, "key", "left_semi")
+    texts = single.select("key", "text").union(many.groupBy("key").agg(F.first("text").alias("text")))
+    found = repeated_spans(texts).groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     whole = F.array(F.struct(F.lit(0).cast("long").alias("start"), F.col("size").alias("end")))
-    spans = found.join(copies, "key", "full").select("key", F.when(F.col("copies").isNotNull(), whole).otherwise(F.col("spans")).alias("spans"))
-    return rows.join(spans, "key", "left").select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), cut_spans(
+    spans = found.join(copies.where(f"size >= {LENGTH}"), "key", "full").select("key", F.when(F.col("copies").isNotNull(), whole).otherwise(F.col("spans")).alias("spans"))
+    cut = single.join(spans, "key", "left").select("doc_id", size.alias("n_bytes"), cut_spans(
         F.col("text"), F.col("spans")).alias("cut")).select("doc_id", "n_bytes", "cut.*")
+    gone = size >= LENGTH
+    return cut.union(many.select("doc_id", size, F.when(gone, size).otherwise(0), gone.cast("long"), F.when(gone, b"").otherwise(
+        F.encode("text", "utf-8"))))

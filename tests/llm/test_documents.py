@@ -37,6 +37,37 @@ def test_removed_passages_match_brute_force(spark):
         assert bytes(got[i].kept) == bytes(b for at, b in enumerate(t) if at not in gone)
 
 
+def test_shared_passages_and_copies_do_not_meet_in_one_task(spark, monkeypatch):
+    draw = random.Random(9)
+    passage, copied = prose(draw, 90), prose(draw, 120)
+    texts = [prose(draw, draw.randrange(60)) + passage[draw.randrange(50):] + prose(draw, draw.randrange(60)) for _ in range(150)]
+    texts += [copied] * 60 + ["short"] * 60 + [prose(draw, 50) + copied[100:700], passage[:250]]
+    texts += [prose(draw, 9) + "=" * draw.randrange(190, 700) + "é" for _ in range(30)]
+    scan = repeated_text.repeats
+
+    def bounded(batches, merged=False):
+        seen = Counter()
+
+        def counted():
+            for batch in batches:
+                seen.update(batch.column("gram").to_pylist())
+                assert max(seen.values()) < 50
+                yield batch
+        yield from scan(counted(), merged)
+
+    monkeypatch.setattr(repeated_text, "repeats", bounded)
+    monkeypatch.setattr(repeated_text, "COMMON", 20, raising=False)
+    monkeypatch.setattr(repeated_text, "SAMPLE", 2, raising=False)
+    got = {r.doc_id: r for r in repeated_text.without_repeats(documents(spark, [(i, t, "a") for i, t in enumerate(texts)])).collect()}
+    assert len(got) == len(texts)
+    raw = [t.encode() for t in texts]
+    seen = Counter(t[i:i + 200] for t in raw for i in range(len(t) - 199))
+    for i, t in enumerate(raw):
+        gone = {at for s in range(len(t) - 199) if seen[t[s:s + 200]] > 1 for at in range(s, s + 200)}
+        assert (got[i].n_removed, got[i].n_spans) == (len(gone), sum(at - 1 not in gone for at in gone))
+        assert bytes(got[i].kept) == bytes(b for at, b in enumerate(t) if at not in gone)
+
+
 def test_repeat_groups_hold_all_occurrences(spark):
     draw = random.Random(3)
     passage = prose(draw, 50)

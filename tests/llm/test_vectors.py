@@ -77,5 +77,21 @@ def test_urls_follow_rules_then_words(spark):
     assert (got[len(urls) - 2].verdict, got[len(urls) - 1].verdict) == ("block", "allow")
 
 
+def test_rare_url_tokens_count_too(spark):
+    pages = spark.range(61_000).selectExpr("id page_id", "concat('http://a.com/', if(id < 30000, 'b', 'g'), '/t', id, '/t', id) url", "'' html")
+    rare = [(-1, "http://a.com/b/telling", ""), (-2, "http://o.com.org/telling", ""), (-3, "http://o.com.org/", ""), (-4, "http://o.com.org/telling", "")]
+    got = url_filter.judge(pages.union(spark.createDataFrame(rare, pages.schema)), {"a.com/b/": "block", "a.com/g/": "allow"})
+    assert got.count() == 61_004
+    assert {r.page_id: r.verdict for r in got.where("page_id < 0").collect()} == {-1: "block", -2: "block", -3: "allow", -4: "block"}
+
+
+def test_rare_words_split_hosts(spark):
+    letters = "translate(cast(id as string), '0123456789', 'bcdfghjklm')"
+    texts = spark.range(60_000).selectExpr(f"concat({letters}, ' ', {letters}, if(id = 7, ' zebra', '')) text")
+    costs, highest = url_filter.word_costs(texts, spark.createDataFrame([("thezebra.z",), ("",)], "host string"))
+    assert set(costs) == {"zebra", "h", "b"} and costs["zebra"] == highest
+    assert url_filter.split_word("thezebra", costs, highest) == ["t", "h", "e", "zebra"]
+
+
 def test_names_split_into_likely_words():
     assert url_filter.split_word("goodnewsq", {"good": 2.0, "news": 2.0, "new": 2.5, "go": 3.0}) == ["good", "news", "q"]

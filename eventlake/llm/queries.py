@@ -7,9 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlake.llm import (bpe, jaccard_join, mixing, quality, repeated_text, secret_scan, token_counts, url_filter,
-                           vector_dedup, vector_search)
-from eventlake.session import ensure_checkpoint_dir
+from eventlake.llm import (bpe, jaccard_join, mixing, quality, repeated_text, secret_scan, source_divergence,
+                           token_counts, url_filter, vector_dedup, vector_search, warc)
+from eventlake.session import ensure_checkpoint_dir, new_run_dir
 
 # Documents whose remainder is 0 never teach the quality classifier; they measure it.
 FOLDS = 5
@@ -118,3 +118,21 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What remains of every document without passages of 200 bytes or more that repeat."""
     rows = repeated_text.without_repeats(spark.read.parquet(f"{folder}/documents.parquet"))
     return rows.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def diverging_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and by which words."""
+    return source_divergence.divergence(spark.read.parquet(f"{folder}/documents.parquet"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive all pages as WARC files and list what the archives hold, in the order of their URLs.
+
+    Pages have no capture time, but their ids grow; one step of the id stands for a microsecond.
+    """
+    pages = spark.read.parquet(f"{folder}/pages.parquet").select(
+        F.col("page_id").alias("id"), "url", F.timestamp_micros("page_id").alias("date"), F.col("html").alias("payload"))
+    target = new_run_dir(spark, "archives")
+    warc.write_archives(pages, f"{target}/archives")
+    history = warc.capture_history(spark, f"{target}/archives", f"{target}/runs")
+    return history.select(F.col("id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to", "key", "date", "archive", "offset")

@@ -157,12 +157,14 @@ def divergence(documents: DataFrame, least_documents: int = 30, listed: int = 50
     """
     ensure_checkpoint_dir(documents.sparkSession)
     filled = documents.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("lang", "source", "text")])
+    # Dealt by word, the counts of a source and those of its language need no further shuffle.
+    word = Window.partitionBy("lang", "term")
     counts = (filled.withColumn("text", F.col("text").cast("binary")).mapInArrow(count_words, COUNTS)
-              .groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs")).checkpoint())
-    kept = counts.where("term <> ''").groupBy("lang", "term").agg(
-        F.sum("n").alias("all_n"), F.sum("docs").alias("docs")).where(F.col("docs") >= least_documents).drop("docs")
-    langs = kept.groupBy("lang").agg(F.count("*").alias("kept"), F.sum("all_n").alias("lang_total"))
-    cells = counts.drop("docs").join(kept, ["lang", "term"])
+              .repartition("lang", "term").groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+              .select("lang", "source", "term", "n", F.sum("n").over(word).alias("all_n"), F.sum("docs").over(word).alias("all_docs"))
+              .where((F.col("term") == "") | (F.col("all_docs") >= least_documents)).checkpoint())
+    cells = counts.where("term <> ''")
+    langs = cells.groupBy("lang").agg(F.count_distinct("term").alias("kept"), F.sum("n").alias("lang_total"))
     totals = cells.groupBy("lang", "source").agg(F.sum("n").alias("total"))
     sizes = counts.where("term = ''").groupBy("lang").agg(F.count("*").alias("sources"))
     groups = (counts.where("term = ''").select("lang", "source").join(totals, ["lang", "source"], "left")

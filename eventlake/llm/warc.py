@@ -8,6 +8,7 @@ between two borders are merged by a loser tree.
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import re
 from collections.abc import Iterator
@@ -68,8 +69,8 @@ def record(captures: DataFrame) -> Column:
 
 
 def write_archives(captures: DataFrame, folder: str) -> None:
-    """Write captures (id bigint, url string, date timestamp, payload string) as WARC files of about
-    ARCHIVE_BYTES in a new folder; further columns are ignored.
+    """Write captures (id bigint, url string, date timestamp, payload string) as compressed WARC files
+    of about ARCHIVE_BYTES of text in a new folder; further columns are ignored.
 
     Of captures with equal payloads, that of the smallest id is a response and the others revisit
     it. Captures without an id, repeated rows of that smallest id, and short payloads are always
@@ -77,9 +78,10 @@ def write_archives(captures: DataFrame, folder: str) -> None:
     """
     captures = captures.select("id", "url", "date", F.coalesce("payload", F.lit("")).alias("payload"))
     total = captures.agg(F.sum(F.octet_length("payload").cast("long") + 600)).first()[0] or 0
-    dealt = captures.repartition(total // ARCHIVE_BYTES + 1, "id", "url").withColumn("digest", digest(F.col("payload")))
+    # Dealt by the keys of the join, payloads are shuffled once.
+    dealt = captures.withColumn("digest", digest(F.col("payload"))).repartition(total // ARCHIVE_BYTES + 1, "id", "digest")
     known = dealt.join(revisits(captures), ["id", "digest"], "left")
-    known.select(record(known).alias("value")).write.option("lineSep", BREAK * 2).text(folder)
+    known.select(record(known).alias("value")).write.option("lineSep", BREAK * 2).text(folder, compression="gzip")
 
 
 def url_key(url: str) -> str:
@@ -119,7 +121,7 @@ def index_archives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                         for name, kind in (field.split() for field in INDEX.split(", "))])
     for batch in batches:
         for archive, content in zip(batch.column("path"), batch.column("content")):
-            run = sorted(scan(archive.as_py(), content.as_py()), key=order)
+            run = sorted(scan(archive.as_py(), gzip.decompress(content.as_py())), key=order)
             yield pa.record_batch([*zip(*[(*entry, place) for place, entry in enumerate(run)])] or [[]] * len(schema), schema=schema)
 
 
@@ -170,7 +172,7 @@ def capture_history(spark: SparkSession, archives: str, runs: str) -> DataFrame:
     partitions. The runs of single archives are stored in the folder ``runs``.
 
     Entries have the columns of INDEX; payload_bytes and payload_digest describe the whole payload,
-    also for revisits. A URL of very many captures is spread over several partitions. An empty
+    also for revisits; offset and length are places in the unpacked archive. A URL of very many captures is spread over several partitions. An empty
     folder gives no rows.
     """
     files = spark.read.format("binaryFile").load(archives).where("length > 0").select("path", "content")

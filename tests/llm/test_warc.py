@@ -1,6 +1,7 @@
 """Archives are written, read back and merged, on captures made up for the test."""
 
 import datetime as dt
+import gzip
 import hashlib
 import random
 
@@ -42,7 +43,7 @@ def test_archives_round_trip(spark, tmp_path, monkeypatch, archive, entries):
     assert keys == sorted(keys)
     assert {r.key for r in got if r.id == 1} == {"org,b,a)/"}
     for r in got[::7]:
-        content = open(r.archive.removeprefix("file:"), "rb").read()[r.offset:]
+        content = gzip.open(r.archive.removeprefix("file:")).read()[r.offset:]
         assert content.startswith(b"WARC/1.1\r\n") and content[r.length:].startswith(b"\r\n\r\n")
 
 

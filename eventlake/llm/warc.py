@@ -78,9 +78,10 @@ def write_archives(captures: DataFrame, folder: str) -> None:
     """
     captures = captures.select("id", "url", "date", F.coalesce("payload", F.lit("")).alias("payload"))
     total = captures.agg(F.sum(F.octet_length("payload").cast("long") + 600)).first()[0] or 0
-    # Dealt by the keys of the join, payloads are shuffled once.
-    dealt = captures.withColumn("digest", digest(F.col("payload"))).repartition(total // ARCHIVE_BYTES + 1, "id", "digest")
-    known = dealt.join(revisits(captures), ["id", "digest"], "left")
+    # With both sides dealt alike before the join, payloads are shuffled once.
+    dealt, again = (rows.repartition(total // ARCHIVE_BYTES + 1, "id", "digest")
+                    for rows in (captures.withColumn("digest", digest(F.col("payload"))), revisits(captures)))
+    known = dealt.join(again, ["id", "digest"], "left")
     known.select(record(known).alias("value")).write.option("lineSep", BREAK * 2).text(folder, compression="gzip")
 
 
@@ -172,8 +173,8 @@ def capture_history(spark: SparkSession, archives: str, runs: str) -> DataFrame:
     partitions. The runs of single archives are stored in the folder ``runs``.
 
     Entries have the columns of INDEX; payload_bytes and payload_digest describe the whole payload,
-    also for revisits; offset and length are places in the unpacked archive. A URL of very many captures is spread over several partitions. An empty
-    folder gives no rows.
+    also for revisits; offset and length are places in the unpacked archive. A URL of very many
+    captures is spread over several partitions. An empty folder gives no rows.
     """
     files = spark.read.format("binaryFile").load(archives).where("length > 0").select("path", "content")
     files.mapInArrow(index_archives, INDEX).write.parquet(runs)

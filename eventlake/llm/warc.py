@@ -77,12 +77,10 @@ def write_archives(captures: DataFrame, folder: str) -> None:
     responses. A null payload counts as empty, a null date as 1970; a null URL has no field.
     """
     captures = captures.select("id", "url", "date", F.coalesce("payload", F.lit("")).alias("payload"))
-    total = captures.agg(F.sum(F.octet_length("payload").cast("long") + 600)).first()[0] or 0
-    # With both sides dealt alike before the join, payloads are shuffled once.
-    dealt, again = (rows.repartition(total // ARCHIVE_BYTES + 1, "id", "digest")
-                    for rows in (captures.withColumn("digest", digest(F.col("payload"))), revisits(captures)))
-    known = dealt.join(again, ["id", "digest"], "left")
-    known.select(record(known).alias("value")).write.option("lineSep", BREAK * 2).text(folder, compression="gzip")
+    size = captures.agg(F.count("*").alias("n"), F.sum(F.octet_length("payload").cast("long") + 600).alias("bytes")).first()
+    known = captures.withColumn("digest", digest(F.col("payload"))).join(revisits(captures), ["id", "digest"], "left")
+    (known.select(record(known).alias("value")).write.option("lineSep", BREAK * 2)
+     .option("maxRecordsPerFile", size.n * ARCHIVE_BYTES // (size.bytes or 1) + 1).text(folder, compression="gzip"))
 
 
 def url_key(url: str) -> str:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlake.operators import ingest as ingest_ops
-from eventlake.plans.ingest import USER_LAKE_SCHEMA, upsert_by_id
+from eventlake.plans.ingest import upsert_by_id
 from eventlake.session import new_run_dir, use_utc
 from eventlake.sources import lake
 from eventlake.sources.tables import Tables, register_views
@@ -53,5 +53,5 @@ def federated_sql(spark: SparkSession, base: str, sql: str = WORKSPACE_ACTIVITY_
     upsert_by_id(spark, t.accounts.select(*ingest_ops.USER_COLUMNS), table)
     sources = {name: getattr(t, name) for name in OPERATIONAL}
     sources["activity_docs"] = t.activity_docs
-    sources["lake_users"] = lake.read_lake(spark, table, USER_LAKE_SCHEMA)
+    sources["lake_users"] = lake.read_lake(spark, table)
     return federated_query(spark, sources, sql, args)

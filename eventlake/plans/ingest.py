@@ -1,8 +1,4 @@
-"""Daily ingestion: incremental extracts landed in lake tables, a manifest and a gate.
-
-Each load counts its rows with an ``Observation`` while it is written, so the count costs no
-extra pass over the data.
-"""
+"""Daily ingestion: incremental extracts landed in lake tables, a manifest and a gate."""
 
 from __future__ import annotations
 
@@ -11,11 +7,10 @@ import logging
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventlake import schemas
 from eventlake.functions.time import as_date, day_start
 from eventlake.operators import ingest as ops
 from eventlake.session import new_run_dir, use_utc
@@ -30,9 +25,6 @@ MANIFEST_SCHEMA = T.StructType([
     T.StructField("status", T.StringType()),
 ])
 
-EVENT_LAKE_SCHEMA = T.StructType(schemas.GATHERINGS.fields + [T.StructField("creator_name", T.StringType())])
-USER_LAKE_SCHEMA = T.StructType([f for f in schemas.ACCOUNTS.fields if f.name in ops.USER_COLUMNS])
-
 
 class IngestionFailed(RuntimeError):
     """A load of the daily ingestion did not commit."""
@@ -43,24 +35,15 @@ def _tables(spark: SparkSession, base: str) -> Tables:
     return Tables(spark, base)
 
 
-def _observed(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
-    obs = Observation(name)
-    return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
-
-
 def upsert_by_id(spark: SparkSession, extract: DataFrame, table: str) -> int:
     """Upsert an extract into a lake table by ``id``, the newer ``updated_at`` winning;
     returns the extract's row count."""
-    observed, obs = _observed(extract, table)
-    lake.upsert(spark, table, observed, ["id"], ["updated_at"])
-    return int(obs.get["rows"])
+    return lake.upsert(spark, table, extract, ["id"], ["updated_at"])
 
 
 def append_documents(spark: SparkSession, rows: DataFrame, table: str) -> int:
     """Append flat activity rows, never storing an ``_id`` twice; returns the load's row count."""
-    observed, obs = _observed(rows, table)
-    lake.append_new(spark, table, observed, ["_id"])
-    return int(obs.get["rows"])
+    return lake.append_new(spark, table, rows, ["_id"])
 
 
 def ingest_events_incremental(spark: SparkSession, base: str, ds=ops.DEFAULT_DS,
@@ -92,7 +75,7 @@ def ingest_activity_documents(spark: SparkSession, base: str, table: str | None
     rows = ops.flatten_activity(_tables(spark, base).activity_docs)
     table = table or f"{new_run_dir(spark, 'lake')}/analytics_events"
     append_documents(spark, rows, table)
-    return lake.read_lake(spark, table, rows.schema)
+    return lake.read_lake(spark, table)
 
 
 def lake_users_after_daily_runs(spark: SparkSession, base: str, first="2024-01-02", last="2024-04-01",
@@ -104,8 +87,8 @@ def lake_users_after_daily_runs(spark: SparkSession, base: str, first="2024-01-0
     d0, d1 = as_date(first), as_date(last)
     days = [d0 + dt.timedelta(days=i) for i in range((d1 - d0).days + 1)] + [as_date(d) for d in reruns]
     for ds in days:
-        lake.upsert(spark, table, ops.ingest_users(accounts, ds), ["id"], ["updated_at"])
-    return lake.read_lake(spark, table, USER_LAKE_SCHEMA)
+        upsert_by_id(spark, ops.ingest_users(accounts, ds), table)
+    return lake.read_lake(spark, table)
 
 
 def daily_ingestion(spark: SparkSession, base: str, ds=ops.DEFAULT_DS, lake_root: str | None = None) -> DataFrame:

@@ -29,7 +29,8 @@ def vector_collection_load(spark: SparkSession, base: str, table: str | None = N
     newer embedding winning) and return the collection."""
     current = ops.current_vectors(_tables(spark, base).event_vectors)
     table = table or f"{new_run_dir(spark, 'vectors')}/collection"
-    return lake.upsert(spark, table, current, ["event_id"], ["embedded_at", "model"])
+    lake.upsert(spark, table, current, ["event_id"], ["embedded_at", "model"])
+    return lake.read_lake(spark, table)
 
 
 def vector_top_k(spark: SparkSession, base: str, k: int = 10) -> DataFrame:

@@ -1,24 +1,24 @@
 """Lake tables on shared storage: keyed upserts, de-duplicated appends and partition refresh.
 
-A keyed lake table is a folder of immutable snapshots ``<table>/v=<n>/``. An upsert reads
-the newest committed snapshot, merges the incoming rows by key (the greater version column
-wins; on a tie the incoming row wins) and writes snapshot ``n + 1``; readers always take the
-newest snapshot that carries Spark's ``_SUCCESS`` marker. Nothing is overwritten in place,
-so a failed or retried run never leaves a half-written table, and a rerun with the same
-input produces the same rows. This is the Parquet stand-in for ``MERGE INTO`` on a table
-format that supports it; it costs one pass over the table per upsert and assumes a single
-writer per table.
+The rows of a keyed table are dealt into buckets by a hash of their key, and every write puts its
+rows into a new folder ``<table>/write=<n>/bucket=<b>/``. An upsert reads and replaces only the
+buckets that its batch touches; an append only adds files. Nothing is changed in place. A small
+commit file lists the folders that make up the table, so a write counts wholly or not at all, a
+failed one leaves the table as it was, and of two writers at the same time one fails. Old folders
+stay; their retention is left to operations.
 """
 
 from __future__ import annotations
 
+import json
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventlake.functions.frames import latest_per_key
-
-SNAPSHOT_PREFIX = "v="
+# Buckets of a new table; choose more for large tables, so that a bucket stays near a gigabyte.
+BUCKETS = 8
 
 
 def _fs(spark: SparkSession, path: str):
@@ -32,111 +32,137 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
-def _snapshot_numbers(spark: SparkSession, table: str) -> list[int]:
-    """Numbers of all snapshot folders of a table, committed or not, newest first."""
-    fs, jpath = _fs(spark, table)
-    if not fs.exists(jpath):
-        return []
-    names = [st.getPath().getName() for st in fs.listStatus(jpath) if st.isDirectory()]
-    return sorted((int(n[len(SNAPSHOT_PREFIX):]) for n in names if n.startswith(SNAPSHOT_PREFIX)), reverse=True)
-
-
-def _newest_committed(spark: SparkSession, table: str, numbers: list[int]) -> int | None:
-    fs, _ = _fs(spark, table)
-    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    for n in numbers:
-        if fs.exists(jvm_path(f"{table}/{SNAPSHOT_PREFIX}{n}/_SUCCESS")):
-            return n
-    return None
-
-
-def current_version(spark: SparkSession, table: str) -> int | None:
-    """The newest committed snapshot number."""
-    return _newest_committed(spark, table, _snapshot_numbers(spark, table))
-
-
-def next_version(spark: SparkSession, table: str) -> int:
-    """A snapshot number no attempt has used, so a failed write is never reused."""
-    numbers = _snapshot_numbers(spark, table)
-    return numbers[0] + 1 if numbers else 0
-
-
-SMALL_TABLE_BYTES = 256 * 1024 * 1024
-
-
-def _bytes(spark: SparkSession, path: str) -> int:
-    """Stored size of a folder, from file-system metadata only."""
-    fs, jpath = _fs(spark, path)
-    return int(fs.getContentSummary(jpath).getLength())
+def _numbers(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    """Numbers of the entries of a folder that are named ``<prefix><number>``."""
+    fs, jpath = _fs(spark, folder)
+    names = [status.getPath().getName() for status in fs.listStatus(jpath)] if fs.exists(jpath) else []
+    return [int(name.removeprefix(prefix)) for name in names if name.startswith(prefix)]
 
 
-def _read_snapshot(spark: SparkSession, table: str, version: int | None,
-                   schema: T.StructType | None) -> DataFrame | None:
-    if version is None:
+def _commit(spark: SparkSession, table: str) -> dict | None:
+    """What the newest commit says: number of buckets, schema, and the writes that hold each bucket."""
+    numbers = _numbers(spark, f"{table}/_commits", "c")
+    if not numbers:
         return None
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(f"{table}/{SNAPSHOT_PREFIX}{version}")
-
-
-def read_lake(spark: SparkSession, table: str, schema: T.StructType | None = None) -> DataFrame | None:
-    """The newest committed snapshot of a keyed lake table, or None if there is none."""
-    return _read_snapshot(spark, table, current_version(spark, table), schema)
-
-
-def write_snapshot(df: DataFrame, table: str, version: int) -> str:
-    path = f"{table}/{SNAPSHOT_PREFIX}{version}"
-    df.write.mode("errorifexists").parquet(path)
-    return path
-
-
-def upsert(spark: SparkSession, table: str, incoming: DataFrame, keys: list[str],
-           order: list[Column | str], small_table_bytes: int = SMALL_TABLE_BYTES) -> DataFrame:
-    """Merge ``incoming`` into the keyed lake table and return the new snapshot.
-
-    ``order`` lists the columns whose greatest value wins (e.g. ``["updated_at"]``); on a
-    full tie the incoming row beats the stored one, so replays are idempotent.
-
-    A stored snapshot of at most ``small_table_bytes`` (checked from file metadata) is
-    merged with the batch in one keyed aggregation. A larger one is never shuffled: stored
-    rows whose key the batch does not mention are carried over by an anti-join on the
-    batch's keys, and only the stored rows the batch touches are merged with it. When the
-    batch is small, adaptive execution broadcasts its key set, so the big table is only
-    scanned and filtered; a large batch falls back to shuffle joins on the keys.
+    fs, jpath = _fs(spark, f"{table}/_commits/c{max(numbers)}")
+    stream = fs.open(jpath)
+    try:
+        return json.loads(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    finally:
+        stream.close()
+
+
+def _bucket(keys: list[str], buckets: int) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
+
+
+def _read(spark: SparkSession, table: str, commit: dict, buckets: list[int] | None = None) -> DataFrame:
+    """The rows of a table, or of some of its buckets."""
+    schema = T.StructType.fromJson(commit["schema"])
+    paths = [f"{table}/write={w}/bucket={b}" for b, writes in commit["writes"].items()
+             if buckets is None or int(b) in buckets for w in writes]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
+def _write(spark: SparkSession, table: str, rows: DataFrame, keys: list[str], commit: dict, replaced: list[int]) -> None:
+    """Write rows into a new folder and commit it: in place of the replaced buckets, beside all others.
+    Rows that do not know their bucket yet are brought together by it first."""
+    number = max([*_numbers(spark, table, "write="), *_numbers(spark, f"{table}/_commits", "c"), 0]) + 1
+    folder = f"{table}/write={number}"
+    if "bucket" not in rows.columns:
+        rows = rows.withColumn("bucket", _bucket(keys, commit["buckets"])).hint("rebalance", "bucket")
+    rows.write.mode("errorifexists").partitionBy("bucket").parquet(folder)
+    writes = {b: w for b, w in commit["writes"].items() if int(b) not in replaced}
+    for b in _numbers(spark, folder, "bucket="):
+        writes[str(b)] = [*writes.get(str(b), []), number]
+    fs, jpath = _fs(spark, f"{table}/_commits/c{number}")
+    stream = fs.create(jpath, False)
+    stream.write(bytearray(json.dumps(commit | {"writes": writes}).encode()))
+    stream.close()
+
+
+def _touched(rows: DataFrame, keys: list[str], commit: dict) -> dict[int, int]:
+    """How many rows fall into each bucket (at most one entry per bucket)."""
+    return dict(map(tuple, rows.groupBy(_bucket(keys, commit["buckets"])).count().collect()))
+
+
+def read_lake(spark: SparkSession, table: str) -> DataFrame | None:
+    """A keyed lake table as last committed, or None if there is none."""
+    commit = _commit(spark, table)
+    return None if commit is None else _read(spark, table, commit)
+
+
+def _merged(stored: DataFrame, incoming: DataFrame, keys: list[str], order: list[str], buckets: int) -> DataFrame:
+    """One row per key: its greatest row under ``order`` (NULL lowest), incoming before stored ones.
+    Columns that the incoming rows lack keep their stored value. Rows are shuffled once, by bucket."""
+    carried = [c for c in incoming.columns if c not in keys]
+    kept = [c for c in stored.columns if c not in keys and c not in carried]
+    rows = stored.withColumn("_incoming", F.lit(0)).unionByName(incoming.withColumn("_incoming", F.lit(1)), allowMissingColumns=True)
+    best = F.max_by(F.struct(*carried), F.struct(*order, "_incoming")).alias("_best")
+    before = F.any_value(F.when(F.col("_incoming") == 0, F.struct(F.lit(1).alias("_"), *kept)), ignoreNulls=True).alias("_before")
+    return rows.withColumn("bucket", _bucket(keys, buckets)).repartition("bucket").groupBy("bucket", *keys).agg(best, before).select(
+        "bucket", *[F.col(c if c in keys else f"_best.{c}" if c in carried else f"_before.{c}").alias(c) for c in stored.columns])
+
+
+def upsert(spark: SparkSession, table: str, incoming: DataFrame, keys: list[str], order: list[str],
+           schema: T.StructType | None = None, buckets: int = BUCKETS) -> int:
+    """Merge rows into a keyed lake table; returns how many rows came in.
+
+    Per key, the row that is greatest under ``order`` stays; on a full tie the incoming one, so a
+    replay changes nothing. A key of NULLs is a key like any other. Incoming rows may lack columns
+    of the table: these keep their stored value, and are NULL for new keys. ``schema`` names all
+    columns of a new table (by default those of the first batch) and ``buckets`` how it is dealt.
+    Only buckets that hold incoming keys are read and written anew.
+    """
+    commit = _commit(spark, table) or {
+        "buckets": buckets, "schema": (schema or incoming.schema).jsonValue(), "writes": {}}
+    incoming = incoming.persist()
+    try:
+        touched = _touched(incoming, keys, commit)
+        if touched or not exists(spark, f"{table}/_commits"):
+            stored = _read(spark, table, commit, list(touched))
+            _write(spark, table, _merged(stored, incoming, keys, order, commit["buckets"]), keys, commit, list(touched))
+        return sum(touched.values())
+    finally:
+        incoming.unpersist()
+
+
+def append_new(spark: SparkSession, table: str, incoming: DataFrame, keys: list[str], buckets: int = BUCKETS) -> int:
+    """Add the rows whose key the table does not hold yet, each key once; returns how many rows came in.
+
+    Redelivered copies of a record never land twice, whatever the number of runs. Stored files stay
+    as they are; of the touched buckets only the keys are read.
     """
-    numbers = _snapshot_numbers(spark, table)
-    version = _newest_committed(spark, table, numbers)
-    current = _read_snapshot(spark, table, version, incoming.schema)
-    staged = incoming.withColumn("_incoming", F.lit(1))
-    if current is None:
-        merged = latest_per_key(staged, keys, [*order, "_incoming"]).select(*incoming.columns)
-    elif _bytes(spark, f"{table}/{SNAPSHOT_PREFIX}{version}") <= small_table_bytes:
-        everything = current.select(*incoming.columns).withColumn("_incoming", F.lit(0)).unionByName(staged)
-        merged = latest_per_key(everything, keys, [*order, "_incoming"]).select(*incoming.columns)
-    else:
-        stored = current.select(*incoming.columns)
-        batch_keys = incoming.select(*keys).distinct()
-        untouched = stored.join(batch_keys, keys, "left_anti")
-        touched = stored.join(batch_keys, keys, "left_semi").withColumn("_incoming", F.lit(0))
-        merged = untouched.unionByName(
-            latest_per_key(touched.unionByName(staged), keys, [*order, "_incoming"]).select(*incoming.columns))
-    new_version = numbers[0] + 1 if numbers else 0
-    write_snapshot(merged, table, new_version)
-    return _read_snapshot(spark, table, new_version, incoming.schema)
-
-
-def append_new(spark: SparkSession, table: str, incoming: DataFrame, keys: list[str]) -> DataFrame:
-    """Append rows whose key the table does not hold yet (each key once), as a new snapshot.
-
-    Redelivered copies of a record never land twice, whatever the number of runs.
+    commit = _commit(spark, table) or {"buckets": buckets, "schema": incoming.schema.jsonValue(), "writes": {}}
+    incoming = incoming.persist()
+    try:
+        touched = _touched(incoming, keys, commit)
+        stored = _read(spark, table, commit, list(touched)).select(*[F.col(k).alias(f"_{k}") for k in keys])
+        same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
+        fresh = incoming.dropDuplicates(keys).join(stored, same, "left_anti")
+        if touched or not exists(spark, f"{table}/_commits"):
+            _write(spark, table, fresh, keys, commit, [])
+        return sum(touched.values())
+    finally:
+        incoming.unpersist()
+
+
+def change_rows(spark: SparkSession, table: str, keys: list[str], change: Callable[[DataFrame], DataFrame]) -> int:
+    """Change or remove rows of a keyed lake table; returns how many rows that were.
+
+    ``change`` gets the table's rows and returns them with a boolean column ``_changed``: true for
+    rows that are different now, NULL for rows to remove, false for all others. Only buckets with
+    such rows are written anew, and nothing is written if there are none.
     """
-    numbers = _snapshot_numbers(spark, table)
-    current = _read_snapshot(spark, table, _newest_committed(spark, table, numbers), incoming.schema)
-    fresh = incoming.dropDuplicates(keys)
-    if current is not None:
-        fresh = current.unionByName(fresh.join(current.select(*keys), keys, "left_anti"))
-    version = numbers[0] + 1 if numbers else 0
-    write_snapshot(fresh, table, version)
-    return _read_snapshot(spark, table, version, incoming.schema)
+    commit = _commit(spark, table)
+    if commit is None:
+        return 0
+    different = F.coalesce("_changed", F.lit(True))
+    touched = _touched(change(_read(spark, table, commit)).where(different), keys, commit)
+    if touched:
+        rows = change(_read(spark, table, commit, list(touched))).where("_changed IS NOT NULL").drop("_changed")
+        _write(spark, table, rows, keys, commit, list(touched))
+    return sum(touched.values())
 
 
 def overwrite_partitions(df: DataFrame, table: str, partition_cols: list[str]) -> None:

@@ -97,20 +97,6 @@ def test_as_of_after_last_commit_equals_current(spark, sf01):
     assert _rows(change_ops.accounts_as_of(log, "2099-01-01")) == _rows(change_ops.apply_account_changes(log))
 
 
-@pytest.mark.parametrize("small_table_bytes", [0, 1 << 40])
-def test_upsert_paths_agree(spark, sf01, tmp_path, small_table_bytes):
-    accounts = Tables(spark, sf01).accounts
-    table = str(tmp_path / f"users{small_table_bytes}")
-    lake.upsert(spark, table, ingest_ops.ingest_users(accounts, "2024-01-02"), ["id"], ["updated_at"])
-    changed = ingest_ops.ingest_users(accounts, "2024-02-01").withColumn("name", F.upper("name"))
-    out = lake.upsert(spark, table, changed, ["id"], ["updated_at"], small_table_bytes=small_table_bytes)
-    names = {r.id: r.name for r in out.collect()}
-    assert len(names) == out.count()
-    for r in changed.collect():
-        assert names[r.id] == r.name
-    assert len(names) == ingest_ops.ingest_users(accounts, "2024-01-02").count()
-
-
 def test_gate_warns_for_empty_loads_and_raises_for_failed_ones(spark, caplog):
     schema = "table string, verdict string"
     ok = spark.createDataFrame([("events", "ok"), ("users", "empty")], schema)

@@ -30,7 +30,7 @@ def _builders(t):
         "activity_rollup": lambda: activity.activity_rollup(t.activity_docs),
         "orphan_references": lambda: quality.orphan_references(
             t.gatherings, t.accounts, t.tickets, t.registrations, t.ledger, t.activity_docs),
-        "topic_error_counts": lambda: topics.topic_error_counts(t.topic_log),
+        "topic_error_counts": lambda: topics.topic_error_counts(topics.classify_all(t.topic_log)),
     }
 
 
@@ -50,3 +50,8 @@ def test_day_filters_reach_the_scan(t):
 def test_scans_read_only_needed_columns(t):
     plan = _plan(reports.daily_registrations(t.registrations, "2024-02-15"))
     assert "ReadSchema: struct<created_at:timestamp>" in plan
+
+
+@pytest.mark.parametrize("build,most", [(lambda log: topics.decode_topic(log), 2), (topics.classify_all, 10)])
+def test_topic_values_are_parsed_once_per_schema(t, build, most):
+    assert 0 < _plan(build(t.topic_log)).count("from_json(") <= most

@@ -99,3 +99,16 @@ WITH m AS (
 SELECT "table", record_count, 'success' AS status, CASE WHEN record_count = 0 THEN 'empty' ELSE 'ok' END AS verdict
 FROM m
 """
+
+# What ingestion_manifest_history returns for run dates 2024-01-01 to 2024-04-02.
+INGESTION_MANIFEST_HISTORY_SQL = """
+WITH runs AS (SELECT CAST(d AS DATE) AS run_date, CAST(d AS DATE) - 1 AS since
+              FROM generate_series(TIMESTAMP '2024-01-01', TIMESTAMP '2024-04-02', INTERVAL 1 DAY) s(d)),
+rows AS (SELECT 'events' AS "table", CAST(updated_at AS DATE) AS day FROM gatherings
+         UNION ALL SELECT 'users', CAST(updated_at AS DATE) FROM accounts
+         UNION ALL SELECT 'analytics_events', day FROM (SELECT DISTINCT _id, CAST(timestamp AS DATE) AS day FROM activity_docs)),
+m AS (SELECT run_date, "table", (SELECT COUNT(*) FROM rows x WHERE x."table" = t."table" AND x.day >= since) AS record_count
+      FROM runs, (SELECT DISTINCT "table" FROM rows) t)
+SELECT run_date, "table", record_count, 'success' AS status, CASE WHEN record_count = 0 THEN 'empty' ELSE 'ok' END AS verdict
+FROM m
+"""

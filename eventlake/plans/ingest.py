@@ -5,12 +5,15 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import uuid
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from eventlake.functions.frames import latest_per_key
 from eventlake.functions.time import as_date, day_start
 from eventlake.operators import ingest as ops
 from eventlake.session import new_run_dir, use_utc
@@ -20,6 +23,7 @@ from eventlake.sources.tables import Tables
 log = logging.getLogger(__name__)
 
 MANIFEST_SCHEMA = T.StructType([
+    T.StructField("run_date", T.DateType()),
     T.StructField("table", T.StringType()),
     T.StructField("record_count", T.LongType()),
     T.StructField("status", T.StringType()),
@@ -91,6 +95,50 @@ def lake_users_after_daily_runs(spark: SparkSession, base: str, first="2024-01-0
     return lake.read_lake(spark, table)
 
 
+def _loads(spark: SparkSession, base: str, ds, root: str) -> list[tuple[str, Callable[[], int]]]:
+    """The three loads of a run date; each lands its extract in the lake and returns its row count."""
+    t = _tables(spark, base)
+    return [
+        ("events", lambda: upsert_by_id(spark, ops.ingest_events(t.gatherings, t.accounts, ds), f"{root}/events")),
+        ("users", lambda: upsert_by_id(spark, ops.ingest_users(t.accounts, ds), f"{root}/users")),
+        ("analytics_events", lambda: append_documents(
+            spark, ops.flatten_activity(t.activity_docs.where(F.col("timestamp") >= day_start(ops.lower_bound(ds)))),
+            f"{root}/analytics_events")),
+    ]
+
+
+def _attempt(load: tuple[str, Callable]) -> tuple:
+    """(table, result, status) of a load; a failure is logged and leaves no result."""
+    name, run = load
+    try:
+        return name, run(), "success"
+    except Exception:
+        log.exception("load %s failed", name)
+        return name, None, "failed"
+
+
+def _run_together(loads: list[tuple[str, Callable]]) -> list[tuple]:
+    """Independent Spark jobs, submitted together so that the scheduler runs them side by side."""
+    with ThreadPoolExecutor(max_workers=len(loads)) as pool:
+        return list(pool.map(_attempt, loads))
+
+
+def _store_manifest(spark: SparkSession, root: str, rows: list[tuple]) -> DataFrame:
+    """Store manifest rows (run_date, table, record_count, status) as one run; runs sort by their start."""
+    manifest = ops.manifest_verdicts(spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1))
+    path = f"{root}/_manifests/run={dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+    manifest.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(manifest.schema).parquet(path)
+
+
+def manifest_history(spark: SparkSession, root: str, first, last) -> DataFrame:
+    """The stored manifest rows of every run date in a range, failed and empty loads included. A date
+    that ran more than once shows its latest run."""
+    schema = "run_date date, `table` string, record_count bigint, status string, verdict string, run string"
+    stored = spark.read.schema(schema).parquet(f"{root}/_manifests").where(F.col("run_date").between(as_date(first), as_date(last)))
+    return latest_per_key(stored, ["run_date", "table"], ["run"]).drop("run")
+
+
 def daily_ingestion(spark: SparkSession, base: str, ds=ops.DEFAULT_DS, lake_root: str | None = None) -> DataFrame:
     """The daily ingestion job for ``ds``.
 
@@ -99,36 +147,44 @@ def daily_ingestion(spark: SparkSession, base: str, ds=ops.DEFAULT_DS, lake_root
     with its row count, status and verdict, then fails if a load failed and warns for each
     empty one. Returns the manifest as stored.
     """
-    t = _tables(spark, base)
     root = lake_root or new_run_dir(spark, "lake")
-    bound = day_start(ops.lower_bound(ds))
-    loads = [
-        ("events", lambda: upsert_by_id(spark, ops.ingest_events(t.gatherings, t.accounts, ds), f"{root}/events")),
-        ("users", lambda: upsert_by_id(spark, ops.ingest_users(t.accounts, ds), f"{root}/users")),
-        ("analytics_events", lambda: append_documents(
-            spark, ops.flatten_activity(t.activity_docs.where(F.col("timestamp") >= bound)),
-            f"{root}/analytics_events")),
-    ]
-    def attempt(load):
-        name, run = load
-        try:
-            return name, run(), "success"
-        except Exception:
-            log.exception("load %s failed", name)
-            return name, None, "failed"
-
-    # the three loads are independent Spark jobs; submitting them together lets the
-    # scheduler run them side by side
-    with ThreadPoolExecutor(max_workers=len(loads)) as pool:
-        results = list(pool.map(attempt, loads))
-    manifest = ops.manifest_verdicts(spark.createDataFrame(results, MANIFEST_SCHEMA))
-    path = f"{root}/_manifests/ds={as_date(ds).isoformat()}/run={uuid.uuid4().hex[:12]}"
-    manifest.write.mode("errorifexists").parquet(path)
-    stored = spark.read.parquet(path).select("table", "record_count", "status", "verdict")
+    results = _run_together(_loads(spark, base, ds, root))
+    stored = _store_manifest(spark, root, [(as_date(ds), *result) for result in results]).drop("run_date")
     validate_ingestion(stored, ds)
     return stored
 
 
+def backfill_ingestion(spark: SparkSession, base: str, first, last, lake_root: str) -> None:
+    """The daily ingestion of every run date from ``first`` to ``last``, over sources as they are now.
+
+    Extracts have no upper bound, so that of the first date holds those of all later ones: each
+    table is loaded once, and one more aggregation says how many rows each date's extract has. The
+    manifest gets the rows of every date. A load that fails does so for all dates and stops nothing.
+    """
+    t, first, last = _tables(spark, base), as_date(first), as_date(last)
+    dates = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
+    times = {"events": lambda: t.gatherings.select("updated_at"), "users": lambda: t.accounts.select("updated_at"),
+             "analytics_events": lambda: t.activity_docs.groupBy("_id").agg(F.max("timestamp").alias("updated_at"))}
+
+    def counted(name: str, load: Callable[[], int]) -> dict[dt.date, int]:
+        load()
+        # The last run date whose extract still holds a row; all dates before it hold it as well.
+        seen = F.least(F.date_add(F.to_date("updated_at"), 1), F.lit(last)).alias("until")
+        until = dict(map(tuple, times[name]().where(F.col("updated_at") >= day_start(ops.lower_bound(first))).groupBy(seen).count().collect()))
+        return {ds: sum(n for day, n in until.items() if day >= ds) for ds in dates}
+
+    results = _run_together([(name, partial(counted, name, load)) for name, load in _loads(spark, base, first, lake_root)])
+    _store_manifest(spark, lake_root, [(ds, name, counts and counts[ds], status) for ds in dates for name, counts, status in results])
+
+
+def ingestion_manifest_history(spark: SparkSession, base: str, first="2024-01-01", last="2024-04-02",
+                               lake_root: str | None = None) -> DataFrame:
+    """Ingest every run date of a range into the lake and return the stored manifests."""
+    root = lake_root or new_run_dir(spark, "lake")
+    backfill_ingestion(spark, base, first, last, root)
+    return manifest_history(spark, root, first, last)
+
+
 def validate_ingestion(manifest: DataFrame, ds=None) -> None:
     """The ingestion gate: warn for every empty load and raise ``IngestionFailed`` when any
     load failed. ``manifest`` holds one row per load with its ``verdict`` (a few rows)."""

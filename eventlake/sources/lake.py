@@ -32,6 +32,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def touch(spark: SparkSession, path: str, content: bytes = b"") -> None:
+    """Create a small file; fails if it is there already."""
+    fs, jpath = _fs(spark, path)
+    stream = fs.create(jpath, False)
+    stream.write(bytearray(content))
+    stream.close()
+
+
 def _numbers(spark: SparkSession, folder: str, prefix: str) -> list[int]:
     """Numbers of the entries of a folder that are named ``<prefix><number>``."""
     fs, jpath = _fs(spark, folder)
@@ -75,10 +83,7 @@ def _write(spark: SparkSession, table: str, rows: DataFrame, keys: list[str], co
     writes = {b: w for b, w in commit["writes"].items() if int(b) not in replaced}
     for b in _numbers(spark, folder, "bucket="):
         writes[str(b)] = [*writes.get(str(b), []), number]
-    fs, jpath = _fs(spark, f"{table}/_commits/c{number}")
-    stream = fs.create(jpath, False)
-    stream.write(bytearray(json.dumps(commit | {"writes": writes}).encode()))
-    stream.close()
+    touch(spark, f"{table}/_commits/c{number}", json.dumps(commit | {"writes": writes}).encode())
 
 
 def _touched(rows: DataFrame, keys: list[str], commit: dict) -> dict[int, int]:

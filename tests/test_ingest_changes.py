@@ -1,5 +1,6 @@
 import os
 import shutil
+from functools import partial
 
 import pytest
 from helpers import assert_same_rows, duck
@@ -14,7 +15,7 @@ from eventlake.sources.tables import Tables
 
 
 @pytest.mark.parametrize("name", ["ingest_events_incremental", "ingest_users_incremental",
-                                  "ingest_activity_documents", "daily_ingestion"])
+                                  "ingest_activity_documents", "daily_ingestion", "ingestion_manifest_history"])
 def test_ingest_matches_sql(spark, sf01, name):
     df = getattr(ingest, name)(spark, sf01)
     assert assert_same_rows(df, duck(sf01), getattr(ingest_ops, f"{name.upper()}_SQL")) > 0
@@ -47,14 +48,14 @@ def test_rerun_leaves_lake_tables_unchanged(spark, sf01, tmp_path):
 
 
 def test_failed_load_fails_after_manifest(spark, sf001, tmp_path):
-    partial = tmp_path / "partial"
-    partial.mkdir()
+    some = tmp_path / "some"
+    some.mkdir()
     for name in ["gatherings", "accounts"]:
-        shutil.copy(os.path.join(sf001, f"{name}.parquet"), partial / f"{name}.parquet")
+        shutil.copy(os.path.join(sf001, f"{name}.parquet"), some / f"{name}.parquet")
     root = str(tmp_path / "lake")
     with pytest.raises(ingest.IngestionFailed):
-        ingest.daily_ingestion(spark, str(partial), lake_root=root)
-    stored = spark.read.parquet(f"{root}/_manifests/ds=2024-02-15").drop("run").collect()
+        ingest.daily_ingestion(spark, str(some), lake_root=root)
+    stored = ingest.manifest_history(spark, root, "2024-02-15", "2024-02-15").collect()
     verdicts = {r.table: (r.status, r.verdict) for r in stored}
     assert verdicts["analytics_events"] == ("failed", "failed")
     assert verdicts["events"][0] == "success"
@@ -62,11 +63,46 @@ def test_failed_load_fails_after_manifest(spark, sf001, tmp_path):
 
 def test_manifest_verdicts(spark):
     rows = [("a", 3, "success"), ("b", 0, "success"), ("c", None, "failed"), ("d", 5, None)]
-    df = spark.createDataFrame(rows, ingest.MANIFEST_SCHEMA)
+    df = spark.createDataFrame(rows, "table string, record_count long, status string")
     got = {r.table: r.verdict for r in ingest_ops.manifest_verdicts(df).collect()}
     assert got == {"a": "ok", "b": "empty", "c": "failed", "d": "failed"}
 
 
+def test_history_shows_the_latest_run_of_each_date(spark, sf001, tmp_path):
+    some, root = tmp_path / "some", str(tmp_path / "lake")
+    some.mkdir()
+    for name in ["gatherings", "accounts"]:
+        shutil.copy(os.path.join(sf001, f"{name}.parquet"), some / f"{name}.parquet")
+    ingest.backfill_ingestion(spark, str(some), "2024-02-01", "2024-02-03", root)      # no documents
+    ingest.daily_ingestion(spark, sf001, "2024-02-02", root)
+    with pytest.raises(ingest.IngestionFailed):
+        ingest.daily_ingestion(spark, str(some), "2024-02-04", root)
+    ingest.daily_ingestion(spark, sf001, "2029-01-01", root)                                # nothing that late
+    got = {(str(r.run_date), r.table): r for r in ingest.manifest_history(spark, root, "2024-02-01", "2029-01-01").collect()}
+    assert len(got) == 15
+    verdicts = [got[day, "analytics_events"].verdict for day in ("2024-02-01", "2024-02-02", "2024-02-03", "2024-02-04", "2029-01-01")]
+    assert verdicts == ["failed", "ok", "failed", "failed", "empty"]
+    assert {got[day, "users"].verdict for day in ("2024-02-01", "2024-02-02", "2024-02-04")} == {"ok"}
+    assert got["2024-02-02", "users"].record_count == ingest_ops.ingest_users(Tables(spark, sf001).accounts, "2024-02-02").count()
+    assert ingest.manifest_history(spark, root, "2024-02-02", "2024-02-03").count() == 6
+
+
+@pytest.mark.parametrize("sf", ["sf001", "odd"])
+def test_backfill_equals_daily_runs(spark, request, sf, tmp_path):
+    base = request.getfixturevalue(sf)
+    days, roots = ("2024-03-30", "2024-03-31", "2024-04-01"), [str(tmp_path / name) for name in ("daily", "backfill")]
+    for ds in days:
+        ingest.daily_ingestion(spark, base, ds, roots[0])
+    ingest.backfill_ingestion(spark, base, days[0], days[-1], roots[1])
+    for read in (lambda root: ingest.manifest_history(spark, root, days[0], days[-1]),
+                 *[partial(lake_table, spark, name) for name in ("events", "users", "analytics_events")]):
+        assert _rows(read(roots[0])) == _rows(read(roots[1]))
+
+
+def lake_table(spark, name, root):
+    return lake.read_lake(spark, f"{root}/{name}")
+
+
 def test_activity_append_ignores_redeliveries(spark, sf001, tmp_path):
     table = str(tmp_path / "docs")
     docs = Tables(spark, sf001).activity_docs

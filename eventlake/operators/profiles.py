@@ -11,13 +11,15 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventlake.functions.frames import count_where
 from eventlake.schemas import TABLES
 
+# Sketches have 2 to this power registers: 4096 give a standard error of 1.6%.
+SKETCH_SIZE = 12
 NESTED = (T.StructType, T.ArrayType, T.MapType)
 
 
@@ -25,17 +27,22 @@ def _is_scalar(dtype: T.DataType) -> bool:
     return not isinstance(dtype, NESTED)
 
 
-def profile_table(df: DataFrame, table_name: str, approx_rsd: float | None = None,
-                  distinct_name: str = "distinct_count") -> DataFrame:
-    """One row per top-level column of ``df``. With ``approx_rsd`` the distinct counts come
-    from HyperLogLog++ sketches of that relative standard deviation instead of exact
-    distinct aggregation."""
+def _sketched_distinct(c: Column, dtype: T.DataType) -> Column:
+    """Distinct non-NULL values by a mergeable sketch: exact for few values, within some percent for many."""
+    value = c if isinstance(dtype, (T.LongType, T.IntegerType, T.StringType)) else c.cast("string")
+    count = F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(value, SKETCH_SIZE)), F.lit(0)).cast("bigint")
+    # Sketches leave out the empty string.
+    return count + F.coalesce(F.max((c == "").cast("bigint")), F.lit(0)) if isinstance(dtype, T.StringType) else count
+
+
+def profile_table(df: DataFrame, table_name: str, exact: bool = True) -> DataFrame:
+    """One row per top-level column of ``df``, with ``distinct_count`` or, from sketches, ``approx_distinct``."""
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, field in enumerate(df.schema.fields):
         c = F.col(f"`{field.name}`")
         aggs.append(count_where(c.isNull()).alias(f"_n{i}"))
         if _is_scalar(field.dataType):
-            distinct = F.count_distinct(c) if approx_rsd is None else F.approx_count_distinct(c, approx_rsd)
+            distinct = F.count_distinct(c) if exact else _sketched_distinct(c, field.dataType)
             aggs += [distinct.alias(f"_d{i}"), F.min(c).cast("string").alias(f"_lo{i}"),
                      F.max(c).cast("string").alias(f"_hi{i}")]
     stats = df.agg(*aggs)
@@ -46,7 +53,7 @@ def profile_table(df: DataFrame, table_name: str, approx_rsd: float | None = Non
             F.lit(table_name).alias("table_name"), F.lit(field.name).alias("column_name"),
             F.lit(field.dataType.simpleString()).alias("data_type"),
             F.col("_rows").alias("row_count"), F.col(f"_n{i}").alias("null_count"),
-            (F.col(f"_d{i}") if scalar else F.lit(None).cast("bigint")).alias(distinct_name),
+            (F.col(f"_d{i}") if scalar else F.lit(None).cast("bigint")).alias("distinct_count" if exact else "approx_distinct"),
             (F.col(f"_lo{i}") if scalar else F.lit(None).cast("string")).alias("min_value"),
             (F.col(f"_hi{i}") if scalar else F.lit(None).cast("string")).alias("max_value"),
         ))
@@ -58,42 +65,9 @@ def table_profiles(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, [profile_table(df, name) for name, df in tables.items()])
 
 
-APPROX_PROFILE_SCHEMA = T.StructType([
-    T.StructField("table_name", T.StringType()), T.StructField("column_name", T.StringType()),
-    T.StructField("data_type", T.StringType()), T.StructField("row_count", T.LongType()),
-    T.StructField("null_count", T.LongType()), T.StructField("approx_distinct", T.LongType()),
-    T.StructField("min_value", T.StringType()), T.StructField("max_value", T.StringType()),
-])
-
-
-def approx_table_profiles(tables: dict[str, DataFrame], rsd: float = 0.02, exact_below: int = 1000) -> DataFrame:
-    """Profiles with approximate distinct counts for large columns.
-
-    A first pass profiles every table with HyperLogLog++ sketches (``rsd`` 0.02 keeps a 10%
-    error bound at about six standard errors with 4096 registers per column). Columns whose
-    estimate is below ``exact_below`` are small by construction, so a second pass counts
-    them exactly; the sketch estimate stands for the rest. Each pass is a single Spark job
-    over all tables, and only the profile rows themselves (one per column) reach the driver.
-    """
-    first = reduce(DataFrame.unionByName,
-                   [profile_table(df, name, rsd, "approx_distinct") for name, df in tables.items()])
-    profiles = [r.asDict() for r in first.collect()]
-    small: dict[str, list[str]] = {}
-    for p in profiles:
-        if p["approx_distinct"] is not None and p["approx_distinct"] < exact_below:
-            small.setdefault(p["table_name"], []).append(p["column_name"])
-    if small:
-        exact_frames = []
-        for name, cols in small.items():
-            counts = tables[name].agg(*[F.count_distinct(F.col(f"`{c}`")).alias(f"_c{i}") for i, c in enumerate(cols)])
-            exact_frames.append(counts.select(F.inline(F.array(*[
-                F.struct(F.lit(name).alias("table_name"), F.lit(c).alias("column_name"),
-                         F.col(f"_c{i}").alias("n")) for i, c in enumerate(cols)]))))
-        exact = {(r.table_name, r.column_name): r.n for r in reduce(DataFrame.unionByName, exact_frames).collect()}
-        for p in profiles:
-            p["approx_distinct"] = exact.get((p["table_name"], p["column_name"]), p["approx_distinct"])
-    rows = [tuple(p[f] for f in APPROX_PROFILE_SCHEMA.fieldNames()) for p in profiles]
-    return next(iter(tables.values())).sparkSession.createDataFrame(rows, APPROX_PROFILE_SCHEMA)
+def approx_table_profiles(tables: dict[str, DataFrame]) -> DataFrame:
+    """Profiles with approximate distinct counts, each table in one pass without a shuffle of its values."""
+    return reduce(DataFrame.unionByName, [profile_table(df, name, exact=False) for name, df in tables.items()])
 
 
 def _sql_value(col: str, dtype: T.DataType) -> str:

@@ -4,10 +4,11 @@ The collection holds each event's current embedding (latest ``embedded_at``, the
 model name). Retrieval scores by cosine similarity in double precision and ranks by the
 score rounded to 9 decimals, ties by ascending event id, so identical vectors tie.
 
-Retrieval is exact at every size: queries and corpus are hashed into blocks of bounded size; each
+Exact retrieval: queries and corpus are hashed into blocks of bounded size; each
 (query block, corpus block) cell meets in one task, which multiplies the two in NumPy and keeps only
 each query's best ``k`` (ties at the cut resolved by event id). A small per-query window merges the
-cells. Cost grows with queries x corpus.
+cells. Cost grows with queries x corpus. Approximate retrieval reads only the lists of similar
+vectors that are nearest to a query, as many as a measured recall asks for.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ from eventlake.functions.frames import latest_per_key
 from eventlake.functions.numeric import l2_norm
 
 SCORE_DECIMALS = 9
+# The index of the approximate search: lists at most, rows that measure its recall, rows per block.
+MOST_LISTS, AUDITED, BLOCK_ROWS = 4096, 256, 4096
 CANDIDATE_SCHEMA = T.StructType([
     T.StructField("query_id", T.LongType()),
     T.StructField("event_id", T.LongType()),
@@ -138,10 +141,52 @@ def exact_top_k(spark: SparkSession, queries: DataFrame, corpus: DataFrame, k: i
     return _rank(candidates, k).select("query_id", "rank", "event_id", "score")
 
 
-def nearest(queries: DataFrame | None, corpus: DataFrame, k: int) -> DataFrame:
-    """Top ``k`` corpus rows per query by exact cosine at every size. With ``queries=None`` the
-    corpus is matched against itself, never pairing a row with itself."""
-    return exact_top_k(corpus.sparkSession, corpus if queries is None else queries, corpus, k, exclude_self=queries is None)
+def _list_order(centers: np.ndarray, most: int):
+    """A column function: the ``most`` lists whose centres are nearest to a vector, nearest first."""
+    @F.pandas_udf("array<int>")
+    def order(vectors: pd.Series) -> pd.Series:
+        near = np.stack(vectors.to_numpy()).astype(np.float64) @ centers.T if len(vectors) else np.empty((0, len(centers)))
+        return pd.Series(list(np.argsort(-near, axis=1, kind="stable")[:, :most].astype(np.int32)))
+    return order
+
+
+def nearest(queries: DataFrame | None, corpus: DataFrame, k: int, list_rows: int = 128, recall: float = 0.97) -> DataFrame:
+    """About the top ``k`` corpus rows per query, with exact scores: ``query_id, rank, event_id, score``.
+
+    The corpus is indexed as lists of similar vectors: the rows around each of up to ``MOST_LISTS``
+    sampled ones. How many of its nearest lists a query has to read is measured for ``AUDITED``
+    corpus rows, whose exact neighbours are found first: so many that they hold the share ``recall``
+    of these. With ``queries=None`` the corpus is matched against itself, never a row with itself.
+    Lists and their queries are cut into blocks of bounded size.
+    """
+    spark, alone = corpus.sparkSession, queries is None
+    n = corpus.count()
+    sample = corpus.orderBy(F.xxhash64("id"), "id").limit(min(MOST_LISTS, -(-n // list_rows))).collect()
+    if not sample:
+        return exact_top_k(spark, corpus if alone else queries, corpus, k)
+    centers = _unit_matrix([r.vec for r in sample], [r.norm for r in sample])
+    order = _list_order(centers, len(centers))
+    listed = corpus.withColumn("list", F.get(_list_order(centers, 1)("vec"), F.lit(0)))
+
+    audited = corpus.orderBy(F.xxhash64("id", F.lit(1)), "id").limit(AUDITED)
+    true = exact_top_k(spark, audited, corpus, k, exclude_self=True).select(F.col("query_id").alias("id"), "event_id")
+    place = F.array_position("order", F.col("list"))
+    needed = (true.join(audited.select("id", order("vec").alias("order")), "id")
+              .join(listed.select(F.col("id").alias("event_id"), "list"), "event_id").agg(F.percentile(place, recall)).first()[0])
+    probes = int(np.ceil(needed)) if needed is not None else len(centers)
+
+    asked = corpus if alone else queries
+    sizes = listed.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).cast("int").alias("blocks"))
+    query_blocks = -(-asked.count() * probes // (len(centers) * BLOCK_ROWS)) or 1
+    q = (asked.select(F.col("id").alias("q_id"), F.col("vec").alias("q_vec"), F.col("norm").alias("q_norm"),
+                      F.explode(_list_order(centers, probes)("vec")).alias("list"), F.pmod(F.xxhash64("id"), F.lit(query_blocks)).alias("qb"))
+         .join(sizes, "list").withColumn("cb", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
+    c = listed.join(sizes, "list").select(F.col("id").alias("c_id"), F.col("vec").alias("c_vec"), F.col("norm").alias("c_norm"), "list",
+                      F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int").alias("cb"),
+                      F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1)).cast("array<bigint>")).alias("qb"))
+    cell = ["list", "qb", "cb"]
+    found = q.groupBy(*cell).cogroup(c.groupBy(*cell)).applyInPandas(_cell_scorer(k, 2048, alone, False), CANDIDATE_SCHEMA)
+    return _rank(found, k).select("query_id", "rank", "event_id", "score")
 
 
 def _cosine_sql(a: str, b: str) -> str:

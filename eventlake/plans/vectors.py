@@ -39,8 +39,7 @@ def vector_top_k(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
 
 
 def approx_vector_top_k(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
-    """Nearest events per search query: exact while the query set times the corpus fits the
-    scoring budget, signature-based candidates beyond it."""
+    """About the nearest events per search query, from an index of lists of similar embeddings."""
     t = _tables(spark, base)
     return ops.nearest(_queries(t), _corpus(t), k)
 
@@ -62,7 +61,7 @@ def semantic_event_search(spark: SparkSession, base: str, k: int = 5) -> DataFra
 
 
 def similar_events(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
-    """For each event with a usable embedding, the ``k`` most similar other events."""
+    """For each event with a usable embedding, about the ``k`` most similar other events."""
     t = _tables(spark, base)
     top = ops.nearest(None, _corpus(t), k)
     return top.select(F.col("query_id").alias("event_id"), "rank", F.col("event_id").alias("neighbor_id"), "score")

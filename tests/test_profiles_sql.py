@@ -29,6 +29,14 @@ def test_approx_profiles_bounds(spark, sf01):
             assert abs(r.approx_distinct - e.distinct_count) <= 0.1 * e.distinct_count
 
 
+def test_approx_counts_of_few_values_are_exact(spark):
+    rows = [("", None, True), ("a", None, False), ("", None, True), (None, None, None)]
+    got = ops.approx_table_profiles({"t": spark.createDataFrame(rows, "s string, n decimal(5,2), b boolean")}).collect()
+    assert [r.approx_distinct for r in got] == [2, 0, 2]
+    empty = ops.approx_table_profiles({"t": spark.createDataFrame([], "s string")}).first()
+    assert (empty.row_count, empty.approx_distinct, empty.min_value) == (0, 0, None)
+
+
 def test_hourly_job_publishes_one_message_per_event(spark, sf01, tmp_path):
     sink = str(tmp_path / "sink")
     out = analytics.hourly_event_analytics(spark, sf01, sink=sink)

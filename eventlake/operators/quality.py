@@ -118,12 +118,12 @@ def attendance_counter_drift(gatherings: DataFrame, registrations: DataFrame) ->
 
 def shared_emails(accounts: DataFrame) -> DataFrame:
     """Emails held by two or more accounts once surrounding spaces and case are ignored,
-    with the account ids ascending."""
+    with the account ids ascending. Emails are counted first; only ids of shared ones are gathered."""
     norm = F.lower(F.trim(F.col("email")))
-    return (accounts.where(F.col("email").isNotNull()).select(norm.alias("email_norm"), "id")
-            .groupBy("email_norm")
-            .agg(F.count(F.lit(1)).alias("accounts"), F.sort_array(F.collect_list("id")).alias("ids"))
-            .where(F.col("accounts") >= 2))
+    named = accounts.where(F.col("email").isNotNull()).select(norm.alias("email_norm"), "id")
+    shared = named.groupBy("email_norm").agg(F.count(F.lit(1)).alias("accounts")).where(F.col("accounts") >= 2)
+    ids = named.join(shared, "email_norm", "left_semi").groupBy("email_norm").agg(F.sort_array(F.collect_list("id")).alias("ids"))
+    return shared.join(ids, "email_norm")
 
 
 def repeat_attendees(registrations: DataFrame) -> DataFrame:

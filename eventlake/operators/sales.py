@@ -58,12 +58,12 @@ def event_revenue_comparison(gatherings: DataFrame, tickets: DataFrame, ledger:
 
 def cancelled_event_exposure(gatherings: DataFrame, tickets: DataFrame, ledger: DataFrame) -> DataFrame:
     """Money taken for each cancelled event: ticket revenue, ledger refunds naming the
-    event, and what is still owed."""
+    event, and what is still owed. Tickets and refunds are summed per event before they meet the
+    events, so a hot event's rows are combined in every task."""
     cancelled = gatherings.where(F.col("status") == "cancelled").select("id", "currency")
-    ids = cancelled.select(F.col("id").alias("event_id")).distinct()
     return (cancelled
-            .join(_ticket_totals(tickets.join(ids, "event_id", "left_semi")), "id", "left")
-            .join(_ledger_totals(ledger.join(ids, "event_id", "left_semi"), "refund", "refunded"), "id", "left")
+            .join(_ticket_totals(tickets), "id", "left")
+            .join(_ledger_totals(ledger, "refund", "refunded"), "id", "left")
             .select("id", "currency",
                     F.coalesce("tickets_sold", F.lit(0)).cast("bigint").alias("tickets_sold"),
                     _zero("ticket_revenue"), _zero("refunded"))
@@ -156,17 +156,22 @@ def upcoming_events_capacity(gatherings: DataFrame, as_of=DEFAULT_AS_OF) -> Data
                     remaining.alias("remaining_seats"), (remaining <= 0).alias("sold_out")))
 
 
+SALTS = 16
+
+
 def event_sales_velocity(gatherings: DataFrame, tickets: DataFrame, days: int = 7) -> DataFrame:
     """Per event: tickets sold in the ``days`` days before it starts, all its tickets, and
     the share of capacity the last stretch sold (percent, NULL without capacity).
 
-    Each ticket is tagged with whether it falls in its event's final stretch by an
-    equi-join on the event id (one row per event on one side, so a hot event's tickets are
-    split by adaptive skew handling or broadcast), then aggregated per event.
+    Each ticket is tagged with whether it falls in its event's final stretch by a join on the
+    event id, then aggregated per event. The tickets of an event are dealt over ``SALTS`` parts
+    and its start is copied to each, so a hot event's tickets never meet in one task.
     """
-    starts = gatherings.select(F.col("id").alias("event_id"), "start_time")
+    starts = gatherings.select(F.col("id").alias("event_id"), "start_time", F.explode(
+        F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
     window_start = F.col("start_time") - F.make_dt_interval(F.lit(days))
-    tagged = tickets.select("event_id", "created_at").join(starts, "event_id").select(
+    dealt = tickets.select("event_id", "created_at", F.pmod(F.xxhash64("id"), F.lit(SALTS)).cast("int").alias("salt"))
+    tagged = dealt.join(starts, ["event_id", "salt"]).select(
         "event_id", ((F.col("created_at") >= window_start) & (F.col("created_at") < F.col("start_time")))
         .alias("late_sale"))
     per_event = tagged.groupBy("event_id").agg(

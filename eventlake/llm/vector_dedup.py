@@ -1,8 +1,9 @@
 """Near-duplicate vectors through navigable small-world graphs, one per shard.
 
 Each shard's vectors form a hierarchy of graphs that a search descends towards its query. Every
-vector is looked up in every shard, with beams that widen until a brute-force audit of some queries
-finds enough of their links covered. The links found join vectors into groups; within a group all
+vector is looked up in its own shard and those before it, so each pair of shards meets once. Beams
+widen until a brute-force audit finds enough links covered: first of slightly changed copies of the
+shard's own vectors, so that no shard goes unmeasured, then of some of the queries. The links found join vectors into groups; within a group all
 pairs are then compared, in blocks, so that every vector's links are counted exactly.
 """
 
@@ -19,7 +20,8 @@ from eventlake.llm.components import components, local_roots
 from eventlake.llm.vector_search import finite, matrix
 from eventlake.session import ensure_checkpoint_dir
 
-SHARD, QUERY_BLOCK, GROUP_BLOCK, BATCH = 20_000, 16_384, 2_048, 65_536
+# Vectors of a shard as memory allows: a search takes hardly longer in a larger graph than in a small one.
+SHARD, QUERY_BLOCK, GROUP_BLOCK, BATCH = 100_000, 16_384, 2_048, 65_536
 DEGREE, BUILD_BEAM, BEAM = 16, 32, 48
 # Queries per block that are checked by brute force, and the share of links they must find.
 AUDITED, RECALL = 256, 0.95
@@ -141,8 +143,29 @@ def unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
+def measured_beam(graph: Graph, exact: np.ndarray, threshold: float) -> int:
+    """The beam with which changed copies of a graph's own vectors, about as far from them as a link
+    may reach, find enough of the vectors they link with."""
+    rng = np.random.default_rng(1)
+    copied = exact[rng.permutation(len(exact))[:AUDITED]]
+    noise = rng.normal(size=copied.shape)
+    noise = unit(noise - (noise * copied).sum(1, keepdims=True) * copied + 1e-12)
+    near = (1 + threshold) / 2
+    copies = unit(near * copied + np.sqrt(1 - near**2) * noise)
+    linked = (copies @ exact.T >= threshold).sum(1)
+    beam = BEAM
+    while beam < len(exact):
+        found, cosine = graph.search(copies.astype(np.float32), beam)
+        # Half a beam of links is enough to hold a larger group together.
+        most = np.minimum(linked, beam // 2).sum()
+        if np.minimum(((cosine >= threshold - 1e-6) & (found >= 0)).sum(1), beam // 2).sum() >= RECALL * most:
+            break
+        beam *= 2
+    return beam
+
+
 def connected(graph: Graph, ids: np.ndarray, exact: np.ndarray, asked: np.ndarray, queries: np.ndarray,
-              threshold: float) -> tuple[np.ndarray, np.ndarray]:
+              threshold: float, beam: int = BEAM) -> tuple[np.ndarray, np.ndarray]:
     """Vectors (by id) that links between queries and a shard connect, and the smallest id each
     reaches. Cosines are verified in double precision."""
     audited = np.random.default_rng(0).permutation(len(queries))[:AUDITED]
@@ -150,7 +173,6 @@ def connected(graph: Graph, ids: np.ndarray, exact: np.ndarray, asked: np.ndarra
     true = asked[audited[row]], ids[column]
     other = true[0] != true[1]
     true = true[0][other], true[1][other]
-    beam = BEAM
     while True:
         found, near = graph.search(queries.astype(np.float32), min(beam, len(exact)))
         a, column = np.nonzero((near >= threshold - 1e-4) & (found >= 0))
@@ -168,10 +190,11 @@ def connected(graph: Graph, ids: np.ndarray, exact: np.ndarray, asked: np.ndarra
         beam *= 2
 
 
-def build(shard: pa.Table) -> pa.Table:
-    """The graph of one shard as one row."""
+def build(shard: pa.Table, threshold: float) -> pa.Table:
+    """The graph of one shard and its measured beam as one row."""
     vectors = unit(matrix(shard["v"], np.float64))
-    content = pickle.dumps((shard["id"].to_numpy(), vectors, Graph(vectors.astype(np.float32))))
+    graph = Graph(vectors.astype(np.float32))
+    content = pickle.dumps((shard["id"].to_numpy(), vectors, graph, measured_beam(graph, vectors, threshold)))
     return pa.table({"s": shard["s"][:1].cast(pa.int32()), "graph": pa.array([content], pa.binary())})
 
 
@@ -179,8 +202,8 @@ def look_up(graphs: pa.Table, queries: pa.Table, threshold: float) -> pa.Table:
     """Search a block of vectors in one shard's graph."""
     node = root = np.empty(0, np.int64)
     if len(graphs) and len(queries):
-        ids, exact, graph = pickle.loads(graphs["graph"][0].as_py())
-        node, root = connected(graph, ids, exact, queries["id"].to_numpy(), unit(matrix(queries["v"], np.float64)), threshold)
+        ids, exact, graph, beam = pickle.loads(graphs["graph"][0].as_py())
+        node, root = connected(graph, ids, exact, queries["id"].to_numpy(), unit(matrix(queries["v"], np.float64)), threshold, beam)
     return pa.table({"a": pa.array(node, pa.int64()), "b": pa.array(root, pa.int64())})
 
 
@@ -225,9 +248,10 @@ def near_duplicates(vectors: DataFrame, vec_id: str = "vec_id", vector: str = "e
     def own(parts: int, seed: int) -> Column:
         return F.pmod(F.xxhash64(F.lit(seed), "id"), F.lit(parts)).cast("int")
 
-    graphs = classes.select("id", "v", own(shards, 1).alias("s")).groupBy("s").applyInArrow(build, "s int, graph binary").checkpoint()
+    graphs = classes.select("id", "v", own(shards, 1).alias("s")).groupBy("s").applyInArrow(
+        lambda shard: build(shard, threshold), "s int, graph binary").checkpoint()
     left = graphs.withColumn("b", every(blocks)).groupBy("s", "b")
-    right = classes.select("id", "v", own(blocks, 2).alias("b")).withColumn("s", every(shards)).groupBy("s", "b")
+    right = classes.select("id", "v", own(blocks, 2).alias("b"), F.explode(F.sequence(F.lit(0), own(shards, 1))).alias("s")).groupBy("s", "b")
     found = left.cogroup(right).applyInArrow(lambda g, q: look_up(g, q, threshold), "a long, b long")
     groups = components(found)
 

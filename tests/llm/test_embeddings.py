@@ -95,3 +95,20 @@ def test_rare_words_split_hosts(spark):
 
 def test_names_split_into_likely_words():
     assert url_filter.split_word("goodnewsq", {"good": 2.0, "news": 2.0, "new": 2.5, "go": 3.0}) == ["good", "news", "q"]
+
+
+@pytest.mark.parametrize("shard", [100_000, 150])
+def test_near_duplicates_across_shards(spark, monkeypatch, shard):
+    monkeypatch.setattr(vector_dedup, "SHARD", shard)
+    monkeypatch.setattr(vector_dedup, "QUERY_BLOCK", 200)
+    vectors = np.random.default_rng(7).normal(size=(300, 24))
+    vectors = np.concatenate([vectors, vectors[:150] + np.random.default_rng(8).normal(size=(150, 24)) * 0.05])
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = {r.vec_id: (r.n_links, r.component_id) for r in vector_dedup.near_duplicates(rows).collect()}
+    assert got == {i: (int(i < 150 or i >= 300), i - 300 if i >= 300 else i) for i in range(450)}
+
+
+def test_every_graph_has_a_measured_beam():
+    vectors = vector_dedup.unit(np.random.default_rng(5).normal(size=(3000, 32)))
+    graph = vector_dedup.Graph(vectors.astype(np.float32))
+    assert vector_dedup.BEAM <= vector_dedup.measured_beam(graph, vectors, 0.95) < 3000

@@ -155,15 +155,24 @@ def measured_beam(graph: Graph, exact: np.ndarray, threshold: float) -> int:
     linked = (copies @ exact.T >= threshold).sum(1)
     beam = BEAM
     while beam < len(exact):
-        found, cosine = graph.search(copies.astype(np.float32), beam)
-        # Half a beam of links is enough to hold a larger group together.
-        most = np.minimum(linked, beam // 2).sum()
-        if np.minimum(((cosine >= threshold - 1e-6) & (found >= 0)).sum(1), beam // 2).sum() >= RECALL * most:
+        few = linked <= beam // 2  # vectors with more links fill the beam and are compared with all others
+        found, cosine = graph.search(copies[few].astype(np.float32), beam)
+        if ((cosine >= threshold - 1e-6) & (found >= 0)).sum() >= RECALL * linked[few].sum():
             break
         beam *= 2
     return beam
 
 
+def crowded_links(ids: np.ndarray, exact: np.ndarray, asked: np.ndarray, queries: np.ndarray, threshold: float) -> list[tuple]:
+    """What vectors in large groups connect, found by comparing them with the whole shard."""
+    connections = []
+    for start in range(0, len(queries), 128):
+        some = slice(start, start + 128)
+        a, b = np.nonzero(queries[some] @ exact.T >= threshold)
+        connections.append(local_roots(asked[some][a], ids[b]))
+    return connections
+
+
 def connected(graph: Graph, ids: np.ndarray, exact: np.ndarray, asked: np.ndarray, queries: np.ndarray,
               threshold: float, beam: int = BEAM) -> tuple[np.ndarray, np.ndarray]:
     """Vectors (by id) that links between queries and a shard connect, and the smallest id each
@@ -179,7 +188,10 @@ def connected(graph: Graph, ids: np.ndarray, exact: np.ndarray, asked: np.ndarra
         b = found[a, column]
         cosine = [np.einsum("nd,nd->n", queries[a[i:i + BATCH]], exact[b[i:i + BATCH]]) for i in range(0, len(a), BATCH)]
         linked = (np.concatenate([*cosine, np.empty(0)]) >= threshold) & (asked[a] != ids[b])
-        node, root = local_roots(asked[a[linked]], ids[b[linked]])
+        # A beam full of links may have left out others.
+        full = (near >= threshold - 1e-4).all(1)
+        links = [(asked[a[linked]], ids[b[linked]]), *crowded_links(ids, exact, asked[full], queries[full], threshold)]
+        node, root = local_roots(*map(np.concatenate, zip(*links)))
         if beam >= len(exact) or not len(true[0]):
             return node, root
         if len(node):

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlake.operators import sales as ops
+from eventlake.operators import statements
 from eventlake.session import use_utc
 from eventlake.sources.tables import Tables
 
@@ -62,3 +63,7 @@ def upcoming_events_capacity(spark: SparkSession, base: str, as_of=ops.DEFAULT_A
 def event_sales_velocity(spark: SparkSession, base: str, days: int = 7) -> DataFrame:
     t = _tables(spark, base)
     return ops.event_sales_velocity(t.gatherings, t.tickets, days)
+
+
+def account_statements(spark: SparkSession, base: str) -> DataFrame:
+    return statements.account_statements(_tables(spark, base).ledger)

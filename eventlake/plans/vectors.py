@@ -1,10 +1,11 @@
-"""Runnable vector-collection and retrieval queries over a folder of source tables."""
+"""Runnable vector-collection and retrieval queries, keyword search included, over a folder of source tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlake.operators import keywords
 from eventlake.operators import vectors as ops
 from eventlake.session import new_run_dir, use_utc
 from eventlake.sources import lake
@@ -65,3 +66,9 @@ def similar_events(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
     t = _tables(spark, base)
     top = ops.nearest(None, _corpus(t), k)
     return top.select(F.col("query_id").alias("event_id"), "rank", F.col("event_id").alias("neighbor_id"), "score")
+
+
+def keyword_event_search(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
+    """The ``k`` events whose words match each search query best."""
+    t = _tables(spark, base)
+    return keywords.keyword_event_search(t.search_queries, t.gatherings, k)

@@ -8,6 +8,7 @@ their full n-gram sets.
 
 from __future__ import annotations
 
+import unicodedata
 from functools import lru_cache
 from math import comb
 
@@ -16,12 +17,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlake.llm.components import components, local_roots
+from eventlake.functions.graphs import components
+from eventlake.llm.components import local_roots
 from eventlake.llm.hashing import BASE, mixed, range_hashes
 from eventlake.session import ensure_checkpoint_dir
 
 WORDS = 5
-BANDS, ROWS = 20, 5
+BANDS, ROWS = 25, 4
 # MinHash values compared at a time, and the posterior below which a pair is dropped.
 STEP, TOLERANCE = 20, 1e-4
 # Classes and n-grams of a group that meet another block of it in one task.
@@ -30,15 +32,29 @@ BLOCK, BLOCK_GRAMS = 2_048, 2_000_000
 RNG = np.random.default_rng(20)
 FACTORS = RNG.integers(1 << 62, size=(2, BANDS * ROWS), dtype=np.uint64) * 2 + 1
 PLACES = RNG.integers(1 << 62, size=64, dtype=np.uint64) * 2 + 1
-WORD_BYTE = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
+# Scripts written without spaces: Thai to Lao, Myanmar, Khmer, kana, and Chinese characters.
+UNSPACED = [(0x0E00, 0x0EFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x3040, 0x30FF), (0x3400, 0x4DBF), (0x4E00, 0x9FFF), (0xF900, 0xFAFF), (0x20000, 0x3FFFF)]
+
+
+@lru_cache(maxsize=1)
+def character_kinds() -> np.ndarray:
+    """For every code point: 0 between words, 1 within words (letters, marks and digits), 2 a word of its own."""
+    kinds = np.array([unicodedata.category(chr(c))[0] in "LMN" for c in range(0x110000)], np.uint8)
+    for first, last in UNSPACED:
+        kinds[first:last + 1] *= 2
+    return kinds
 
 
 def grams(text: str, n: int = WORDS) -> np.ndarray:
-    """Sorted 64-bit hashes of the n-grams of a text's words (runs of letters and digits, in
-    lower case). A text of fewer words is one gram; one without words has none."""
-    codes = np.frombuffer(text.lower().encode("utf-8", "surrogatepass"), np.uint8)
-    edges = np.flatnonzero(np.diff(np.concatenate([[False], WORD_BYTE[codes], [False]]).astype(np.int8)))
-    start, end = edges[::2], edges[1::2]
+    """Sorted 64-bit hashes of the n-grams of a text's words (runs of letters and digits, in lower
+    case; single characters in scripts without spaces). A text of fewer words is one gram; one
+    without words has none."""
+    text = text.lower()
+    codes = np.frombuffer(text.encode("ascii"), np.uint8) if text.isascii() else np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+    kinds = np.concatenate([[0], character_kinds()[codes], [0]])
+    # Between two characters one word ends and another begins unless both are within a word.
+    edge = (kinds[1:] != 1) | (kinds[:-1] != 1)
+    start, end = np.flatnonzero(edge & (kinds[1:] > 0)), np.flatnonzero(edge & (kinds[:-1] > 0))
     if not len(start):
         return np.empty(0, np.uint64)
     words = range_hashes(codes, start, end)

@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlake.llm.components import components, local_roots
+from eventlake.functions.graphs import components
+from eventlake.llm.components import local_roots
 from eventlake.llm.vector_search import finite, matrix
 from eventlake.session import ensure_checkpoint_dir
 

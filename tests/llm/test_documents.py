@@ -108,6 +108,17 @@ def test_similar_documents_match_brute_force(spark, sets):
             assert (r.class_id, r.n_links) == (reach[r.doc_id], sum(a == r.doc_id for a, _ in near))
 
 
+def test_words_of_any_script():
+    def grams(text):
+        return set(jaccard_join.grams(text).tolist())
+
+    assert grams("one two—three\u00a0four “five” six") == grams("One, two three. Four five six")
+    assert grams("one two three four fi\u0301ve") != grams("one two three four fi ve")
+    sentence, other = "今天天气很好我们去公园散步吧", "今天天气很好我们去公园跑步吧"
+    assert len(grams(sentence)) == 10 and len(grams(sentence) & grams(other)) == 7
+    assert grams("。— “”") == set()
+
+
 def test_pruning_keeps_pairs_at_the_threshold():
     assert 0 < jaccard_join.least_matches(20, 0.8) < 16 < 0.8 * 100 < 100
     assert jaccard_join.least_matches(100, 0.8) < 80
@@ -177,6 +188,31 @@ def test_secrets_match_patterns_and_add_random_strings(spark):
     assert masked[0] is None and masked[4] == "é😀 [secret]" and masked[11] == "[secret] [secret]" and masked[10] == SECRET_TEXTS[10]
 
 
+def test_a_text_of_very_many_secrets(spark):
+    """Keys here are made up for the test."""
+    draw = random.Random(9)
+    text = "é" + " ".join(f"token=k{i:06}" if i % 2 else "".join(draw.choices("GHJKLMNPQRSTUVWXYZghjkmnpqrst+/", k=24)) for i in range(20_000))
+    weights = secret_scan.train(spark.createDataFrame(
+        [("GHJKLMNPQRSTUVWXYZghjkmnpqrst+/" * 20, True), ("abababababab" * 20, False)], "text string, secret boolean"))
+    rows = spark.createDataFrame([(text,)], "text string").select("text", secret_scan.secrets("text", [abs(w) + 1 for w in weights], margin=0.5).alias("s"))
+    got = rows.select("s", secret_scan.masked("text", F.col("s")).alias("masked")).first()
+    assert [(s.start, s.end) for s in got.s] == [m.span() for m in re.finditer(r"[^ é]+", text)]
+    assert got.masked == "é" + " ".join(["[secret]"] * 20_000)
+
+
+def test_keys_of_every_alphabet_are_random_and_identifiers_are_not(spark):
+    """The assigned values that the models learn from are made up for the test; the last key is the public example of a cloud's manual."""
+    draw = random.Random(10)
+    names = ["-".join(draw.choices(WORDS[:25], k=3)) for _ in range(200)] + ["/".join(draw.choices(WORDS[:25], k=4)) + f"/{y}" for y in range(1990, 2024)]
+    rows = [(i, f"token={draw.getrandbits(128):032x} {name}", "a") for i, name in enumerate(names)]
+    weights = secret_scan.train(documents(spark, rows).select(F.explode(secret_scan.labelled_samples(F.col("text"))).alias("s")).select("s.*"))
+    keys = ["Zk3+9fQx/Lr7TbW0uYpE2aHs", "Q7X2M9K4T1Z8P3W6V5N0", "wJalrXUtnFEMI/K7MDENG/bPxRfiCYEXAMPLEKEY"]
+    plain = ["baran-desto-fitik-govel", "baran/desto/fitik/govel/2021", "BaranDestoFitikGovelLuwen", "z" * 30]
+    texts = documents(spark, [(i, t, "a") for i, t in enumerate(keys + plain)])
+    found = {r.doc_id for r in texts.where(F.size(secret_scan.secrets("text", weights)) > 0).collect()}
+    assert found == {0, 1, 2}
+
+
 def test_untrained_models_add_nothing(spark):
     weights = secret_scan.train(spark.createDataFrame([], "text string, secret boolean"))
     assert set(weights) == {0.0}

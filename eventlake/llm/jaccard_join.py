@@ -23,7 +23,7 @@ from eventlake.llm.hashing import BASE, mixed, range_hashes
 from eventlake.session import ensure_checkpoint_dir
 
 WORDS = 5
-BANDS, ROWS = 25, 4
+BANDS, ROWS = 28, 5
 # MinHash values compared at a time, and the posterior below which a pair is dropped.
 STEP, TOLERANCE = 20, 1e-4
 # Classes and n-grams of a group that meet another block of it in one task.

@@ -10,11 +10,13 @@ pairs are then compared, in blocks, so that every vector's links are counted exa
 from __future__ import annotations
 
 import pickle
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from eventlake.functions.graphs import components
 from eventlake.llm.components import local_roots
@@ -23,6 +25,8 @@ from eventlake.session import ensure_checkpoint_dir
 
 # Vectors of a shard as memory allows: a search takes hardly longer in a larger graph than in a small one.
 SHARD, QUERY_BLOCK, GROUP_BLOCK, BATCH = 100_000, 16_384, 2_048, 65_536
+# Queries that are compared with a whole shard at once, and bytes of a graph in one row.
+COMPARED, PIECE = 64, 1 << 22
 DEGREE, BUILD_BEAM, BEAM = 16, 32, 48
 # Queries per block that are checked by brute force, and the share of links they must find.
 AUDITED, RECALL = 256, 0.95
@@ -50,6 +54,20 @@ class Graph:
                 done += len(batch)
             self.adopt(order[:size])
 
+    def pack(self) -> bytes:
+        """The links alone, of each layer only those of the nodes it holds."""
+        held = [np.flatnonzero((links >= 0).any(1)) for links in self.layers]
+        return pickle.dumps((self.entry, [(nodes, links[nodes]) for nodes, links in zip(held, self.layers)]))
+
+    @classmethod
+    def unpack(cls, content: bytes, vectors: np.ndarray) -> Graph:
+        graph = cls.__new__(cls)
+        graph.vectors, (graph.entry, packed), graph.layers = vectors, pickle.loads(content), []
+        for nodes, links in packed:
+            graph.layers.append(np.full((len(vectors), 2 * DEGREE + 2), -1, np.int32))
+            graph.layers[-1][nodes] = links
+        return graph
+
     def choose(self, nodes: np.ndarray, options: np.ndarray, most: int) -> np.ndarray:
         """Up to `most` neighbours among options (-1: none), nearest first, each nearer to the
         node than to any neighbour chosen before, so that links also lead out of dense groups."""
@@ -144,6 +162,12 @@ def unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
+def links_to(exact: np.ndarray, queries: np.ndarray, threshold: float) -> Iterator[np.ndarray]:
+    """Which vectors of a shard each query links with, a few queries at a time."""
+    for start in range(0, len(queries), COMPARED):
+        yield queries[start:start + COMPARED] @ exact.T >= threshold
+
+
 def measured_beam(graph: Graph, exact: np.ndarray, threshold: float) -> int:
     """The beam with which changed copies of a graph's own vectors, about as far from them as a link
     may reach, find enough of the vectors they link with."""
@@ -153,7 +177,7 @@ def measured_beam(graph: Graph, exact: np.ndarray, threshold: float) -> int:
     noise = unit(noise - (noise * copied).sum(1, keepdims=True) * copied + 1e-12)
     near = (1 + threshold) / 2
     copies = unit(near * copied + np.sqrt(1 - near**2) * noise)
-    linked = (copies @ exact.T >= threshold).sum(1)
+    linked = np.concatenate([some.sum(1) for some in links_to(exact, copies, threshold)])
     beam = BEAM
     while beam < len(exact):
         few = linked <= beam // 2  # vectors with more links fill the beam and are compared with all others
@@ -165,12 +189,22 @@ def measured_beam(graph: Graph, exact: np.ndarray, threshold: float) -> int:
 
 
 def crowded_links(ids: np.ndarray, exact: np.ndarray, asked: np.ndarray, queries: np.ndarray, threshold: float) -> list[tuple]:
-    """What vectors in large groups connect, found by comparing them with the whole shard."""
-    connections = []
-    for start in range(0, len(queries), 128):
-        some = slice(start, start + 128)
-        a, b = np.nonzero(queries[some] @ exact.T >= threshold)
-        connections.append(local_roots(asked[some][a], ids[b]))
+    """What vectors in large groups connect, found by comparing them with the whole shard.
+
+    Each vector of the shard is tied to one query that it links with, and queries that share such a
+    vector to each other, so a group of any size takes no more memory than the shard.
+    """
+    connections, size = [], 0
+    for i, linked in enumerate(links_to(exact, queries, threshold)):
+        some = asked[i * COMPARED:][:len(linked)]
+        b = np.flatnonzero(linked.any(0))
+        reached = linked[:, b]
+        first, second = np.nonzero(reached.astype(np.float32) @ reached.T.astype(np.float32))
+        connections.append(local_roots(np.concatenate([some[reached.argmax(0)], some[first]]), np.concatenate([ids[b], some[second]])))
+        size += len(connections[-1][0])
+        if size > 8 * len(ids):
+            connections = [local_roots(*map(np.concatenate, zip(*connections)))]
+            size = len(connections[0][0])
     return connections
 
 
@@ -179,7 +213,7 @@ def connected(graph: Graph, ids: np.ndarray, exact: np.ndarray, asked: np.ndarra
     """Vectors (by id) that links between queries and a shard connect, and the smallest id each
     reaches. Cosines are verified in double precision."""
     audited = np.random.default_rng(0).permutation(len(queries))[:AUDITED]
-    row, column = np.nonzero(queries[audited] @ exact.T >= threshold)
+    row, column = np.nonzero(np.concatenate(list(links_to(exact, queries[audited], threshold))))
     true = asked[audited[row]], ids[column]
     other = true[0] != true[1]
     true = true[0][other], true[1][other]
@@ -203,20 +237,28 @@ def connected(graph: Graph, ids: np.ndarray, exact: np.ndarray, asked: np.ndarra
         beam *= 2
 
 
-def build(shard: pa.Table, threshold: float) -> pa.Table:
-    """The graph of one shard and its measured beam as one row."""
-    vectors = unit(matrix(shard["v"], np.float64))
+def build(shard: pa.Table, threshold: float, kind: type) -> pa.Table:
+    """The graph of one shard, its vectors and its measured beam, cut into rows of bounded size."""
+    given = matrix(shard["v"], kind)
+    vectors = unit(given.astype(np.float64))
     graph = Graph(vectors.astype(np.float32))
-    content = pickle.dumps((shard["id"].to_numpy(), vectors, graph, measured_beam(graph, vectors, threshold)))
-    return pa.table({"s": shard["s"][:1].cast(pa.int32()), "graph": pa.array([content], pa.binary())})
+    content = pickle.dumps((shard["id"].to_numpy(), given, graph.pack(), measured_beam(graph, vectors, threshold)))
+    pieces = [content[start:start + PIECE] for start in range(0, len(content), PIECE)]
+    return pa.table({"s": pa.array([shard["s"][0].as_py()] * len(pieces), pa.int32()),
+                     "piece": pa.array(range(len(pieces)), pa.int32()), "graph": pa.array(pieces, pa.binary())})
 
 
 def look_up(graphs: pa.Table, queries: pa.Table, threshold: float) -> pa.Table:
-    """Search a block of vectors in one shard's graph."""
-    node = root = np.empty(0, np.int64)
+    """Search a set of vectors in one shard's graph, a block of them at a time."""
+    found = [(np.empty(0, np.int64),) * 2]
     if len(graphs) and len(queries):
-        ids, exact, graph, beam = pickle.loads(graphs["graph"][0].as_py())
-        node, root = connected(graph, ids, exact, queries["id"].to_numpy(), unit(matrix(queries["v"], np.float64)), threshold, beam)
+        ids, given, links, beam = pickle.loads(b"".join(graphs.sort_by("piece")["graph"].to_pylist()))
+        exact = unit(given.astype(np.float64))
+        graph = Graph.unpack(links, exact.astype(np.float32))
+        for start in range(0, len(queries), QUERY_BLOCK):
+            some = queries.slice(start, QUERY_BLOCK)
+            found.append(connected(graph, ids, exact, some["id"].to_numpy(), unit(matrix(some["v"], np.float64)), threshold, beam))
+    node, root = map(np.concatenate, zip(*found))
     return pa.table({"a": pa.array(node, pa.int64()), "b": pa.array(root, pa.int64())})
 
 
@@ -251,8 +293,13 @@ def near_duplicates(vectors: DataFrame, vec_id: str = "vec_id", vector: str = "e
     rows = rows.withColumn("key", F.when(F.col("fit"), key))
     classes = rows.where("fit").groupBy("key").agg(F.min("id").alias("id"), F.count("*").alias("n"), F.first("v").alias("v")).checkpoint()
     size = classes.agg(F.count("*").alias("n"), F.max(F.size("v")).alias("width")).first()
-    shards, blocks = -(-size.n // SHARD) or 1, -(-size.n // QUERY_BLOCK) or 1
-    padded = F.transform(F.sequence(F.lit(0), F.lit(max(size.width or 1, 1) - 1)), lambda i: F.coalesce(F.get("v", i).cast("double"), F.lit(0.0)))
+    # With few shards, each is looked up in blocks, so that many tasks have work; with many, at once,
+    # so that graphs are copied no more often than pairs of shards need.
+    shards = -(-size.n // SHARD) or 1
+    blocks = -(-size.n // (QUERY_BLOCK * shards**2)) or 1
+    single = isinstance(vectors.schema[vector].dataType.elementType, T.FloatType)
+    kind, name = (np.float32, "float") if single else (np.float64, "double")
+    padded = F.transform(F.sequence(F.lit(0), F.lit(max(size.width or 1, 1) - 1)), lambda i: F.coalesce(F.get("v", i), F.lit(0)).cast(name))
     classes = classes.select("key", "id", "n", padded.alias("v"))
 
     def every(parts: int) -> Column:
@@ -262,9 +309,10 @@ def near_duplicates(vectors: DataFrame, vec_id: str = "vec_id", vector: str = "e
         return F.pmod(F.xxhash64(F.lit(seed), "id"), F.lit(parts)).cast("int")
 
     graphs = classes.select("id", "v", own(shards, 1).alias("s")).groupBy("s").applyInArrow(
-        lambda shard: build(shard, threshold), "s int, graph binary").checkpoint()
-    left = graphs.withColumn("b", every(blocks)).groupBy("s", "b")
-    right = classes.select("id", "v", own(blocks, 2).alias("b"), F.explode(F.sequence(F.lit(0), own(shards, 1))).alias("s")).groupBy("s", "b")
+        lambda shard: build(shard, threshold, kind), "s int, piece int, graph binary").checkpoint()
+    left = graphs.withColumn("t", F.explode(F.sequence("s", F.lit(shards - 1)))).withColumn("b", every(blocks)).groupBy("s", "t", "b")
+    right = classes.select("id", "v", own(shards, 1).alias("t"), own(blocks, 2).alias("b")).withColumn(
+        "s", F.explode(F.sequence(F.lit(0), "t"))).groupBy("s", "t", "b")
     found = left.cogroup(right).applyInArrow(lambda g, q: look_up(g, q, threshold), "a long, b long")
     groups = components(found)
 

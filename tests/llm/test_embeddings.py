@@ -1,6 +1,7 @@
 """Vector operators against brute force, on vectors made up for the test."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from eventlake.llm import url_filter, vector_dedup, vector_search
@@ -112,3 +113,24 @@ def test_every_graph_has_a_measured_beam():
     vectors = vector_dedup.unit(np.random.default_rng(5).normal(size=(3000, 32)))
     graph = vector_dedup.Graph(vectors.astype(np.float32))
     assert vector_dedup.BEAM <= vector_dedup.measured_beam(graph, vectors, 0.95) < 3000
+
+
+def test_graphs_travel_in_small_rows_without_copies_of_their_vectors(monkeypatch):
+    monkeypatch.setattr(vector_dedup, "PIECE", 50_000)
+    vectors = np.random.default_rng(6).normal(size=(2000, 32)).astype(np.float32)
+    shard = pa.table({"s": pa.array([0] * 2000, pa.int32()), "id": range(2000), "v": list(vectors)})
+    rows = vector_dedup.build(shard, 0.95, np.float32)
+    assert max(map(len, rows["graph"].to_pylist())) <= 50_000
+    assert rows["graph"].nbytes < 2.5 * vectors.nbytes
+    twins = pa.table({"id": range(2000, 4000), "v": list(vectors)})
+    found = vector_dedup.look_up(rows.take(list(range(len(rows)))[::-1]), twins, 0.95)
+    assert dict(zip(*map(pa.ChunkedArray.to_pylist, found.columns))) == {i: i % 2000 for i in range(4000)}
+
+
+def test_large_groups_are_connected_without_listing_their_pairs():
+    near = vector_dedup.unit(np.random.default_rng(9).normal(size=(3, 16)))[np.arange(1500) % 3]
+    ids = np.arange(1500)
+    links = vector_dedup.crowded_links(ids, near, ids + 5000, near, 0.95)
+    assert sum(len(node) for node, _ in links) <= 9 * len(ids)
+    node, root = vector_dedup.local_roots(*map(np.concatenate, zip(*links)))
+    assert len(node) == 3000 and (root == np.where(node < 5000, node, node - 5000) % 3).all()

@@ -7,7 +7,7 @@ score rounded to 9 decimals, ties by ascending event id, so identical vectors ti
 Exact retrieval: queries and corpus are hashed into blocks of bounded size; each
 (query block, corpus block) cell meets in one task, which multiplies the two in NumPy and keeps only
 each query's best ``k`` (ties at the cut resolved by event id). A small per-query window merges the
-cells. Cost grows with queries x corpus. Approximate retrieval reads only the lists of similar
+cells. Cost grows with queries x corpus. Approximate retrieval scores only the lists of similar
 vectors that are nearest to a query, as many as a measured recall asks for.
 """
 
@@ -23,10 +23,12 @@ from pyspark.sql import types as T
 
 from eventlake.functions.frames import latest_per_key
 from eventlake.functions.numeric import l2_norm
+from eventlake.session import ensure_checkpoint_dir
 
 SCORE_DECIMALS = 9
-# The index of the approximate search: lists at most, rows that measure its recall, rows per block.
-MOST_LISTS, AUDITED, BLOCK_ROWS = 4096, 256, 4096
+# The index of the approximate search: lists at most, rows that measure its recall, rows per part of
+# the corpus, queries that are searched together, and rows that are compared with them at once.
+MOST_LISTS, AUDITED, PART_ROWS, BLOCK_ROWS, STEP = 4096, 256, 1 << 18, 4096, 1024
 CANDIDATE_SCHEMA = T.StructType([
     T.StructField("query_id", T.LongType()),
     T.StructField("event_id", T.LongType()),
@@ -150,42 +152,111 @@ def _list_order(centers: np.ndarray, most: int):
     return order
 
 
-def nearest(queries: DataFrame | None, corpus: DataFrame, k: int, list_rows: int = 128, recall: float = 0.97) -> DataFrame:
+def _list_scorer(centers: np.ndarray, probes: int, k: int, exclude_self: bool):
+    """Score a block of queries against the lists they read in one part of the corpus, and keep each query's best ``k``.
+
+    Some rows are read by every query and set a bar; of the lists, only rows above it are gathered.
+    Candidates are found in single precision, twice as many as asked for, and then scored in double.
+    """
+    most = 2 * k
+
+    def search(qids, queries, cids, corpus, bounds):
+        near = queries @ centers.T.astype(np.float32)
+        reads = near >= np.partition(near, -probes, axis=1)[:, -probes, None]
+        bar = np.full(len(queries), -np.inf, np.float32)
+        kept = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.float32))]
+        pending = 0
+        for place, start, end in bounds:
+            rows = np.arange(len(queries)) if place is None else np.flatnonzero(reads[:, place])
+            scores = queries[rows] @ corpus[start:end].T
+            if place is None and end - start > most + 1:
+                bar = np.partition(scores, -most - 1, axis=1)[:, -most - 1]
+            hit = np.flatnonzero(scores >= bar[rows, None] if place is None else scores > bar[rows, None])
+            q, c = rows[hit // (end - start)], start + hit % (end - start)
+            score = scores.ravel()[hit]
+            if exclude_self:
+                other = qids[q] != cids[c]
+                q, c, score = q[other], c[other], score[other]
+            kept.append((q, c, score))
+            pending += len(q)
+            if pending > 4 * most * len(queries) or end == len(corpus):
+                q, c, score = map(np.concatenate, zip(*kept))
+                q, c, score, _ = _best_k(q, c, score, score, most)
+                kept, pending = [(q, c, score)], 0
+                full = np.flatnonzero(np.bincount(q, minlength=len(queries)) == most)
+                bar[full] = np.maximum(bar[full], score[np.searchsorted(q, full, "right") - 1])
+        return kept[0][:2]
+
+    def score(qdf: pd.DataFrame, cdf: pd.DataFrame) -> pd.DataFrame:
+        if qdf.empty or cdf.empty:
+            return pd.DataFrame({c: [] for c in CANDIDATE_SCHEMA.fieldNames()})
+        lists = cdf["c_list"].to_numpy()
+        order = np.r_[:min(STEP, len(cdf)), STEP + np.argsort(lists[STEP:], kind="stable")]
+        lists, cids, cnorm = lists[order], cdf["c_id"].to_numpy(np.int64)[order], cdf["c_norm"].to_numpy()[order]
+        given = np.stack(cdf["c_vec"].to_numpy())[order]
+        corpus = (given / cnorm[:, None]).astype(np.float32)
+        cuts = np.r_[STEP + np.flatnonzero(np.diff(lists[STEP:], prepend=-1)), len(lists)]
+        bounds = [(None, 0, min(STEP, len(lists)))] + [
+            (lists[start], at, min(at + STEP, end)) for start, end in zip(cuts[:-1], cuts[1:]) for at in range(start, end, STEP)]
+        found = []
+        for start in range(0, len(qdf), BLOCK_ROWS):
+            part = qdf.iloc[start:start + BLOCK_ROWS]
+            qids, exact = part["q_id"].to_numpy(np.int64), _unit_matrix(part["q_vec"], part["q_norm"])
+            q, c = search(qids, exact.astype(np.float32), cids, corpus, bounds)
+            cosine = np.einsum("nd,nd->n", exact[q], given[c].astype(np.float64) / cnorm[c, None])
+            q, c, cosine, rkey = _best_k(q, cids[c], cosine, np.round(cosine, SCORE_DECIMALS), k)
+            found.append(pd.DataFrame({"query_id": qids[q], "event_id": c, "score": cosine, "rkey": rkey}))
+        return pd.concat(found)
+
+    return score
+
+
+def nearest(queries: DataFrame | None, corpus: DataFrame, k: int, list_rows: int = 128, recall: float = 0.97,
+            part_rows: int = PART_ROWS) -> DataFrame:
     """About the top ``k`` corpus rows per query, with exact scores: ``query_id, rank, event_id, score``.
 
     The corpus is indexed as lists of similar vectors: the rows around each of up to ``MOST_LISTS``
     sampled ones. How many of its nearest lists a query has to read is measured for ``AUDITED``
     corpus rows, whose exact neighbours are found first: so many that they hold the share ``recall``
     of these. With ``queries=None`` the corpus is matched against itself, never a row with itself.
-    Lists and their queries are cut into blocks of bounded size.
+
+    Lists are gathered in parts of about ``part_rows`` rows. A query is sent once to each part, not
+    to each of its lists, and picks them there.
     """
     spark, alone = corpus.sparkSession, queries is None
+    ensure_checkpoint_dir(spark)
+    corpus = corpus.checkpoint()
     n = corpus.count()
     sample = corpus.orderBy(F.xxhash64("id"), "id").limit(min(MOST_LISTS, -(-n // list_rows))).collect()
     if not sample:
         return exact_top_k(spark, corpus if alone else queries, corpus, k)
     centers = _unit_matrix([r.vec for r in sample], [r.norm for r in sample])
-    order = _list_order(centers, len(centers))
-    listed = corpus.withColumn("list", F.get(_list_order(centers, 1)("vec"), F.lit(0)))
+    listed = corpus.withColumn("list", F.get(_list_order(centers, 1)("vec"), F.lit(0))).checkpoint()
 
     audited = corpus.orderBy(F.xxhash64("id", F.lit(1)), "id").limit(AUDITED)
     true = exact_top_k(spark, audited, corpus, k, exclude_self=True).select(F.col("query_id").alias("id"), "event_id")
     place = F.array_position("order", F.col("list"))
-    needed = (true.join(audited.select("id", order("vec").alias("order")), "id")
+    needed = (true.join(audited.select("id", _list_order(centers, len(centers))("vec").alias("order")), "id")
               .join(listed.select(F.col("id").alias("event_id"), "list"), "event_id").agg(F.percentile(place, recall)).first()[0])
     probes = int(np.ceil(needed)) if needed is not None else len(centers)
 
     asked = corpus if alone else queries
-    sizes = listed.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).cast("int").alias("blocks"))
-    query_blocks = -(-asked.count() * probes // (len(centers) * BLOCK_ROWS)) or 1
-    q = (asked.select(F.col("id").alias("q_id"), F.col("vec").alias("q_vec"), F.col("norm").alias("q_norm"),
-                      F.explode(_list_order(centers, probes)("vec")).alias("list"), F.pmod(F.xxhash64("id"), F.lit(query_blocks)).alias("qb"))
-         .join(sizes, "list").withColumn("cb", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
-    c = listed.join(sizes, "list").select(F.col("id").alias("c_id"), F.col("vec").alias("c_vec"), F.col("norm").alias("c_norm"), "list",
-                      F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int").alias("cb"),
-                      F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1)).cast("array<bigint>")).alias("qb"))
-    cell = ["list", "qb", "cb"]
-    found = q.groupBy(*cell).cogroup(c.groupBy(*cell)).applyInPandas(_cell_scorer(k, 2048, alone, False), CANDIDATE_SCHEMA)
+    n_asked, parts = n if alone else asked.count(), -(-n // part_rows)
+    # Blocks of queries are as large as parts, or smaller while tasks are few.
+    blocks = max(-(-n_asked // part_rows), min(-(-n_asked // BLOCK_ROWS), -(-2 * spark.sparkContext.defaultParallelism // parts)), 1)
+    sizes = listed.groupBy("list").agg(F.count(F.lit(1)).alias("rows"))
+    sizes = sizes.withColumn("before", F.sum("rows").over(Window.orderBy("list")) - F.col("rows"))
+    part = F.floor((F.col("before") + F.pmod(F.xxhash64("id"), F.col("rows"))) / part_rows)
+
+    def every(count: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)).cast("array<bigint>"))
+
+    q = asked.select(F.col("id").alias("q_id"), F.col("vec").alias("q_vec"), F.col("norm").alias("q_norm"),
+                     F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block"), every(parts).alias("part"))
+    c = listed.join(sizes, "list").select(F.col("id").alias("c_id"), F.col("vec").alias("c_vec"), F.col("norm").alias("c_norm"),
+                                          F.col("list").alias("c_list"), part.alias("part"), every(blocks).alias("block"))
+    found = q.groupBy("block", "part").cogroup(c.groupBy("block", "part")).applyInPandas(
+        _list_scorer(centers, probes, k, alone), CANDIDATE_SCHEMA)
     return _rank(found, k).select("query_id", "rank", "event_id", "score")
 
 

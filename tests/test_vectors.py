@@ -113,3 +113,15 @@ def test_empty_corpus_gives_no_rows(spark, sf001):
     queries = ops.searchable(t.search_queries, "query_id")
     assert ops.nearest(queries, corpus, 5).count() == 0
     assert ops.exact_top_k(spark, queries, corpus, 5).count() == 0
+
+
+def test_each_query_goes_once_to_a_part_of_the_corpus(spark, sf01):
+    t = Tables(spark, sf01)
+    corpus = ops.searchable(ops.current_vectors(t.event_vectors), "event_id")
+    ids, mat = _brute(spark, sf01)
+    got = {}
+    found = ops.nearest(None, corpus, 5, list_rows=8, part_rows=100)
+    for r in found.collect():
+        got.setdefault(r.query_id, []).append(r.event_id)
+    assert all(len(set(v)) == 5 for v in got.values())
+    assert _recall(got, ids, mat, {e: mat[i] for i, e in enumerate(ids)}, 5, exclude_self=True) >= 0.9

@@ -145,10 +145,14 @@ def exact_top_k(spark: SparkSession, queries: DataFrame, corpus: DataFrame, k: i
 
 def _list_order(centers: np.ndarray, most: int):
     """A column function: the ``most`` lists whose centres are nearest to a vector, nearest first."""
+    def near(vectors: list) -> np.ndarray:
+        score = np.stack(vectors).astype(np.float64) @ centers.T
+        return score.argmax(axis=1)[:, None] if most == 1 else np.argsort(-score, axis=1, kind="stable")[:, :most]
+
     @F.pandas_udf("array<int>")
     def order(vectors: pd.Series) -> pd.Series:
-        near = np.stack(vectors.to_numpy()).astype(np.float64) @ centers.T if len(vectors) else np.empty((0, len(centers)))
-        return pd.Series(list(np.argsort(-near, axis=1, kind="stable")[:, :most].astype(np.int32)))
+        return pd.Series([row for start in range(0, len(vectors), STEP)
+                          for row in near(vectors.iloc[start:start + STEP].to_list()).astype(np.int32)], dtype=object)
     return order
 
 

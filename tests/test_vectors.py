@@ -1,4 +1,7 @@
+import tracemalloc
+
 import numpy as np
+import pandas as pd
 import pytest
 from helpers import assert_same_rows, duck
 
@@ -125,3 +128,14 @@ def test_each_query_goes_once_to_a_part_of_the_corpus(spark, sf01):
         got.setdefault(r.query_id, []).append(r.event_id)
     assert all(len(set(v)) == 5 for v in got.values())
     assert _recall(got, ids, mat, {e: mat[i] for i, e in enumerate(ids)}, 5, exclude_self=True) >= 0.9
+
+
+def test_finding_lists_takes_little_memory(spark):
+    centers = np.random.default_rng(1).normal(size=(2048, 8))
+    rows = pd.Series(list(np.random.default_rng(2).normal(size=(10_000, 8)).astype(np.float32)))
+    tracemalloc.start()
+    nearest = ops._list_order(centers, 1).func(rows)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert [int(x[0]) for x in nearest[:50]] == [int(np.argmax(centers @ v)) for v in rows[:50]]
+    assert peak < 60 << 20

@@ -156,21 +156,26 @@ def upcoming_events_capacity(gatherings: DataFrame, as_of=DEFAULT_AS_OF) -> Data
                     remaining.alias("remaining_seats"), (remaining <= 0).alias("sold_out")))
 
 
-SALTS = 16
+# The tickets of an event that sold at least CROWDED are dealt over SALTS parts.
+SALTS, CROWDED = 16, 1_000_000
 
 
-def event_sales_velocity(gatherings: DataFrame, tickets: DataFrame, days: int = 7) -> DataFrame:
+def event_sales_velocity(gatherings: DataFrame, tickets: DataFrame, days: int = 7, crowded: int = CROWDED) -> DataFrame:
     """Per event: tickets sold in the ``days`` days before it starts, all its tickets, and
     the share of capacity the last stretch sold (percent, NULL without capacity).
 
     Each ticket is tagged with whether it falls in its event's final stretch by a join on the
-    event id, then aggregated per event. The tickets of an event are dealt over ``SALTS`` parts
-    and its start is copied to each, so a hot event's tickets never meet in one task.
+    event id, then aggregated per event. The tickets of an event with ``crowded`` or more are
+    dealt over ``SALTS`` parts and its start is copied to each, so they never meet in one task;
+    these events are few, and the start of every other event stays a single row.
     """
-    starts = gatherings.select(F.col("id").alias("event_id"), "start_time", F.explode(
-        F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
+    hot = F.broadcast(tickets.groupBy("event_id").count().where(F.col("count") >= crowded).select("event_id", F.lit(SALTS).alias("parts")))
+    parts = F.coalesce("parts", F.lit(1))
+    starts = gatherings.select(F.col("id").alias("event_id"), "start_time").join(hot, "event_id", "left").select(
+        "event_id", "start_time", F.explode(F.sequence(F.lit(0), parts - 1)).alias("salt"))
     window_start = F.col("start_time") - F.make_dt_interval(F.lit(days))
-    dealt = tickets.select("event_id", "created_at", F.pmod(F.xxhash64("id"), F.lit(SALTS)).cast("int").alias("salt"))
+    dealt = tickets.select("event_id", "created_at", F.xxhash64("id").alias("hash")).join(hot, "event_id", "left").select(
+        "event_id", "created_at", F.pmod("hash", parts).cast("int").alias("salt"))
     tagged = dealt.join(starts, ["event_id", "salt"]).select(
         "event_id", ((F.col("created_at") >= window_start) & (F.col("created_at") < F.col("start_time")))
         .alias("late_sale"))

@@ -1,3 +1,5 @@
+import datetime as dt
+
 import pytest
 from helpers import assert_same_rows, duck
 from pyspark.sql import functions as F
@@ -113,3 +115,14 @@ def test_rollup_by_month_and_page_matches_day_totals(spark, sf01):
     days = ops.activity_rollup(docs).where("level = 7").first()
     assert months.agg(F.sum("events")).first()[0] == days.events
     assert set(months.columns) == {"level", "month", "page", "events", "users"}
+
+
+def test_sales_velocity_of_crowded_and_quiet_events(spark):
+    start = dt.datetime(2024, 3, 10, tzinfo=dt.timezone.utc)
+    events = spark.createDataFrame([(1, start, 50), (2, start, 10), (3, start, None)], "id long, start_time timestamp, max_attendees int")
+    sold = [(i, 1, start - dt.timedelta(days=i % 10, seconds=1)) for i in range(40)] + [(40, 2, start), (41, 2, start - dt.timedelta(days=7)), (42, None, start)]
+    tickets = spark.createDataFrame(sold, "id long, event_id long, created_at timestamp")
+    for crowded in (2, 3, 1000):
+        got = sales_ops.event_sales_velocity(events, tickets, crowded=crowded).orderBy("event_id").collect()
+        assert [(r.event_id, r.tickets_last_week, r.tickets_total, r.share_of_capacity) for r in got] == [
+            (1, 28, 40, 56.0), (2, 1, 2, 10.0), (3, 0, 0, None)]

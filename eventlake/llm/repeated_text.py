@@ -328,11 +328,12 @@ def without_repeats(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
     # One copy stands for all of a text that is common; the others need no comparison.
     common = F.broadcast(copies.where(F.col("copies") >= COMMON).select("key").checkpoint())
     single, many = rows.join(common, "key", "left_anti"), rows.join(common, "key", "left_semi")
-    texts = single.select("key", "text").union(many.groupBy("key").agg(F.first("text").alias("text")))
+    # The search for repeats and the cut join the same rows by key, so Spark shuffles the texts once for both.
+    texts = single.select("key", "text", "doc_id").union(many.groupBy("key").agg(F.first("text"), F.first("doc_id")))
     found = repeated_spans(texts).groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     whole = F.array(F.struct(F.lit(0).cast("long").alias("start"), F.col("size").alias("end")))
-    spans = found.join(copies.where(f"size >= {LENGTH}"), "key", "full").select("key", F.when(F.col("copies").isNotNull(), whole).otherwise(F.col("spans")).alias("spans"))
-    cut = single.join(spans, "key", "left").select("doc_id", size.alias("n_bytes"), cut_spans(
+    spans = found.join(copies, "key", "full").select("key", "copies", F.when(F.col("size") >= LENGTH, whole).otherwise(F.col("spans")).alias("spans"))
+    cut = texts.join(spans, "key", "left").where(F.coalesce("copies", F.lit(1)) < COMMON).select("doc_id", size.alias("n_bytes"), cut_spans(
         F.col("text"), F.col("spans")).alias("cut")).select("doc_id", "n_bytes", "cut.*")
     gone = size >= LENGTH
     return cut.union(many.select("doc_id", size, F.when(gone, size).otherwise(0), gone.cast("long"), F.when(gone, b"").otherwise(

@@ -68,6 +68,19 @@ def test_shared_passages_and_copies_do_not_meet_in_one_task(spark, monkeypatch):
         assert bytes(got[i].kept) == bytes(b for at, b in enumerate(t) if at not in gone)
 
 
+def test_texts_are_shuffled_once_to_remove_repeats(spark):
+    shared = " ".join(map(str, range(100)))
+    rows = spark.range(4).select(F.col("id").alias("doc_id"), F.concat(F.col("id").cast("string"), F.lit(" begins " + shared)).alias("text"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = repeated_text.without_repeats(rows)
+        assert {(r.doc_id, bytes(r.kept)) for r in found.collect()} == {(i, str(i).encode()) for i in range(4)}
+        assert re.search(r"ReusedExchange \[[^]]*text", found._jdf.queryExecution().executedPlan().toString())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_repeat_groups_hold_all_occurrences(spark):
     draw = random.Random(3)
     passage = prose(draw, 50)

@@ -41,8 +41,8 @@ def _tables(spark: SparkSession, base: str) -> Tables:
 
 def upsert_by_id(spark: SparkSession, extract: DataFrame, table: str) -> int:
     """Upsert an extract into a lake table by ``id``, the newer ``updated_at`` winning;
-    returns the extract's row count."""
-    return lake.upsert(spark, table, extract, ["id"], ["updated_at"])
+    returns the extract's row count. Extracts of consecutive days overlap."""
+    return lake.upsert(spark, table, extract, ["id"], ["updated_at"], overlapping=True)
 
 
 def append_documents(spark: SparkSession, rows: DataFrame, table: str) -> int:

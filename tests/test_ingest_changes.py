@@ -34,6 +34,9 @@ def test_lake_users_after_daily_runs(spark, sf001, tmp_path):
     out = ingest.lake_users_after_daily_runs(spark, sf001, table=table)
     assert assert_same_rows(out, duck(sf001), ingest_ops.LAKE_USERS_AFTER_DAILY_RUNS_SQL) > 0
     assert out.groupBy("id").count().where("count > 1").count() == 0
+    # Later extracts repeat rows of the first: all 93 runs are committed, but only the first writes rows.
+    assert len([c for c in os.listdir(f"{table}/_commits") if c.startswith("c")]) == 93
+    assert [f for f in os.listdir(table) if f.startswith("write=")] == ["write=1"]
 
 
 def test_rerun_leaves_lake_tables_unchanged(spark, sf01, tmp_path):

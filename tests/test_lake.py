@@ -1,5 +1,6 @@
 import datetime as dt
 import os
+from functools import partial
 
 import pytest
 from pyspark.errors import PySparkException
@@ -38,6 +39,26 @@ def test_upsert_replaces_only_touched_buckets(spark, tmp_path):
     assert len(got) == 201 and got[7] == "new" and got[999] == "more" and got[8] == "old"
 
 
+def test_overlapping_batches_write_only_what_changes(spark, tmp_path):
+    table, schema = str(tmp_path / "t"), "id long, name string, nick string, seen timestamp, tags array<string>"
+    batch = spark.createDataFrame([(i, "a", None, at(0), ["x", None]) for i in range(50)]
+                                  + [(None, "n", "m", None, None), (60, "b", "b", at(1), []), (60, "c", "c", at(1), []), (60, "d", "d", at(0), [])], schema)
+    upsert = partial(lake.upsert, spark, table, keys=["id"], order=["seen"], overlapping=True)
+    upsert(batch, buckets=16)
+    live, stored = set(lake.read_lake(spark, table).inputFiles()), rows(lake.read_lake(spark, table))
+    commits = len(os.listdir(f"{table}/_commits"))
+    assert upsert(batch) == 54 and upsert(batch.where("id < 9").withColumn("seen", F.lit(at(-1)))) == 9
+    assert set(lake.read_lake(spark, table).inputFiles()) == live and rows(lake.read_lake(spark, table)) == stored
+    assert len(os.listdir(f"{table}/_commits")) > commits
+
+    # Equal in ``seen``, these differ only in where their NULLs stand; the last one is new.
+    changes = [(3, None, "a", at(0), ["x", None]), (4, "a", None, at(0), [None, "x"]), (99, "z", None, None, None)]
+    assert upsert(batch.where("id IS NULL OR id NOT IN (3, 4)").union(spark.createDataFrame(changes, schema))) == 55
+    expected = {r[0]: r for r in stored} | {r[0]: r for r in changes}
+    assert rows(lake.read_lake(spark, table)) == sorted(expected.values(), key=repr)
+    assert 1 <= len(live - set(lake.read_lake(spark, table).inputFiles())) <= 3
+
+
 def test_ties_nulls_and_replays(spark, tmp_path):
     table = str(tmp_path / "t")
     first = spark.createDataFrame([(1, "a", 1, at(0)), (None, "x", 1, at(3)), (2, "b", None, None)], SCHEMA)

@@ -1,3 +1,5 @@
+import re
+
 import pytest
 from helpers import assert_same_rows, duck
 
@@ -13,6 +15,20 @@ def test_profiles_match_sql(spark, request, sf):
     assert assert_same_rows(df, duck(base), ops.TABLE_PROFILES_SQL) > 60
 
 
+def test_exact_profiles_of_nulls_repeats_and_nested_columns(spark):
+    rows = [("a", None, (1,)), ("A", 5, None), ("a ", 5, (None,)), ("", -7, (1,)), ("a", None, (1,)), (None, None, None)]
+    df = spark.createDataFrame(rows, "`a.b` string, n int, s struct<x:int>")
+    got = [tuple(r)[1:] for r in ops.profile_table(df, "t").collect()]
+    assert got == [("a.b", "string", 6, 1, 4, "", "a "), ("n", "int", 6, 3, 2, "-7", "5"), ("s", "struct<x:int>", 6, 2, None, None, None)]
+    assert [tuple(r)[3:] for r in ops.profile_table(df.limit(0), "t").collect()] == [(0, 0, 0, None, None)] * 2 + [(0, 0, None, None, None)]
+    assert [tuple(r)[3:] for r in ops.profile_table(df.select("s"), "t").collect()] == [(6, 2, None, None, None)]
+
+
+def test_exact_profiles_sort_no_rows(spark, sf01):
+    plan = profiles.table_profiles(spark, sf01)._jdf.queryExecution().sparkPlan().toString()
+    assert "SortAggregate(key=[]" in plan and not re.search(r"SortAggregate\(key=\[\w", plan)
+
+
 def test_approx_profiles_bounds(spark, sf01):
     exact = {(r.table_name, r.column_name): r for r in profiles.table_profiles(spark, sf01).collect()}
     approx = profiles.approx_table_profiles(spark, sf01).collect()

@@ -48,11 +48,7 @@ def erase_accounts(spark: SparkSession, erased: DataFrame, root: str) -> DataFra
         "registrations": ("id", partial(unlinked, F.col("user_id"), ["user_id"])),
         "analytics_events": ("_id", partial(unlinked, user_key("user_id"), ["user_id"])),
     }
-    report = []
-    for name, (key, change) in changes.items():
-        before = lake.read_lake(spark, f"{root}/{name}").count()
-        changed = lake.change_rows(spark, f"{root}/{name}", [key], change)
-        report.append((name, before, lake.read_lake(spark, f"{root}/{name}").count(), changed))
+    report = [(name, *lake.change_rows(spark, f"{root}/{name}", [key], change, totals=True)) for name, (key, change) in changes.items()]
     return spark.createDataFrame(report, "`table` string, rows_before bigint, rows_after bigint, changed_rows bigint")
 
 

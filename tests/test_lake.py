@@ -105,6 +105,21 @@ def test_changed_rows_touch_only_their_buckets(spark, tmp_path):
     assert lake.change_rows(spark, table, ["id"], change) == 0 and files(table) == before
 
 
+def test_changing_rows_counts_the_table_in_the_same_pass(spark, tmp_path):
+    table, passes = str(tmp_path / "t"), []
+    lake.upsert(spark, table, spark.createDataFrame([(i, None, i, None) for i in range(20)] + [(None, "a", 1, None)], SCHEMA), ["id"], ["seen"])
+
+    def change(df):
+        passes.append(df)
+        return df.withColumn("_changed", F.when(F.coalesce("id", F.lit(0)) != 3, F.col("id").isNull() & (F.col("name") == "a"))).withColumn(
+            "name", F.when(F.col("id").isNotNull(), F.col("name")))
+
+    assert lake.change_rows(spark, table, ["id"], change, totals=True) == (21, 20, 2) and len(passes) == 2
+    assert lake.change_rows(spark, table, ["id"], lambda df: change(df).fillna(False, ["_changed"]), totals=True) == (20, 20, 0) and len(passes) == 3
+    assert lake.read_lake(spark, table).count() == 20
+    assert lake.change_rows(spark, str(tmp_path / "none"), ["id"], change, totals=True) == (0, 0, 0)
+
+
 def test_a_failed_write_leaves_the_table(spark, tmp_path):
     table = str(tmp_path / "t")
     assert lake.read_lake(spark, table) is None

@@ -9,6 +9,7 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -85,13 +86,20 @@ def ingest_activity_documents(spark: SparkSession, base: str, table: str | None
 def lake_users_after_daily_runs(spark: SparkSession, base: str, first="2024-01-02", last="2024-04-01",
                                 reruns=("2024-02-15", "2024-03-31"), table: str | None = None) -> DataFrame:
     """Run the daily user extract and its upsert for every day from ``first`` to ``last``
-    in order, then the ``reruns``, all into one lake table; return the table."""
+    in order, then the ``reruns``, all into one lake table; return the table.
+
+    Extracts have no upper bound, so that of the earliest day holds the rows of all others. It is
+    read from the source once and kept on the executors' disks until the last run has ended."""
     accounts = _tables(spark, base).accounts
     table = table or f"{new_run_dir(spark, 'lake')}/users"
     d0, d1 = as_date(first), as_date(last)
     days = [d0 + dt.timedelta(days=i) for i in range((d1 - d0).days + 1)] + [as_date(d) for d in reruns]
-    for ds in days:
-        upsert_by_id(spark, ops.ingest_users(accounts, ds), table)
+    changed = ops.ingest_users(accounts, min(days, default=d0)).persist(StorageLevel.DISK_ONLY)
+    try:
+        for ds in days:
+            upsert_by_id(spark, ops.ingest_users(changed, ds), table)
+    finally:
+        changed.unpersist()
     return lake.read_lake(spark, table)
 
 

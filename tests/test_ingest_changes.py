@@ -39,6 +39,22 @@ def test_lake_users_after_daily_runs(spark, sf001, tmp_path):
     assert [f for f in os.listdir(table) if f.startswith("write=")] == ["write=1"]
 
 
+def test_daily_runs_read_their_source_once(spark, sf001, tmp_path, monkeypatch):
+    upsert, kept = ingest.upsert_by_id, []
+
+    def noted(session, extract, table):
+        kept.append("InMemoryRelation" in extract._jdf.queryExecution().withCachedData().toString())
+        return upsert(session, extract, table)
+
+    monkeypatch.setattr(ingest, "upsert_by_id", noted)
+    before = spark.sparkContext._jsc.getPersistentRDDs().size()
+    out = ingest.lake_users_after_daily_runs(spark, sf001, "2024-02-02", "2024-02-03", reruns=["2024-01-20"], table=str(tmp_path / "users"))
+    assert kept == [True] * 3 and spark.sparkContext._jsc.getPersistentRDDs().size() <= before
+    # The rerun of an earlier day brings rows that the first runs did not have.
+    expected = ingest_ops.ingest_users(Tables(spark, sf001).accounts, "2024-01-20")
+    assert sorted(out.collect()) == sorted(expected.collect()) and out.where("updated_at < '2024-02-01'").count() > 0
+
+
 def test_rerun_leaves_lake_tables_unchanged(spark, sf01, tmp_path):
     root = str(tmp_path / "lake")
     ingest.daily_ingestion(spark, sf01, lake_root=root)
